@@ -77,6 +77,6 @@ def write_violations(rows: DataFrame, key, limits) -> DataFrame:
                                           F.lit("TOO_LONG").alias("violation"))))
     if not checks:
         return rows.select(*key, F.lit(None).cast("string").alias("column_name"),
-                           F.lit(None).cast("string").alias("violation")).limit(0)
+                           F.lit(None).cast("string").alias("violation")).filter(F.lit(False))
     found = rows.select(*key, F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("v"))
     return found.select(*key, "v.column_name", "v.violation")
