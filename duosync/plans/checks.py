@@ -231,7 +231,7 @@ def write_violations_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) stating what the jobs above return.
 
-_BUSINESS_KEYS = {
+BUSINESS_KEY_COLUMNS = {
     "ACCOUNT": ("account", "account_id"),
     "PRODUCT": ("product", "product_id"),
     "PURCHASE": ("purchase", "purchase_id"),
@@ -242,7 +242,7 @@ _BUSINESS_KEYS = {
 def _per_copy(template: str) -> str:
     return "\nUNION ALL\n".join(
         template.format(table=t, file=f, side=s, key=k, lower=s.lower())
-        for t, (f, k) in _BUSINESS_KEYS.items() for s in ("A", "B"))
+        for t, (f, k) in BUSINESS_KEY_COLUMNS.items() for s in ("A", "B"))
 
 
 KEY_UNIQUENESS_SQL = _per_copy(
@@ -289,7 +289,7 @@ QUARANTINE_REPEATED_ROWS_SQL = "\nUNION ALL\n".join(
 FROM (SELECT {k}, count(*) AS copies FROM {f}_{s.lower()} GROUP BY ALL HAVING count(*) > 1) c
 JOIN (SELECT {k}, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM {f}_{s.lower()}) GROUP BY ALL) d
   USING ({k})"""
-    for t, (f, k) in _BUSINESS_KEYS.items() for s in ("A", "B"))
+    for t, (f, k) in BUSINESS_KEY_COLUMNS.items() for s in ("A", "B"))
 
 FK_VIOLATIONS_PURCHASES_SQL = """
 SELECT DISTINCT 'A' AS side, p.purchase_id, p.account_id, 'FK_PURCHASE_ACCOUNT' AS constraint_name
