@@ -53,31 +53,37 @@ def diff_type_expr() -> Column:
             .when(~same, F.lit(CONFLICT_CANDIDATE)))
 
 
-def classify(states: DataFrame, key) -> DataFrame:
+def classify(states: DataFrame, key, keep_repeats: bool = False) -> DataFrame:
     """Keys whose copies are not identical, with their ``diff_type``; equal keys dropped.
 
     Also keeps ``conflicting_a``/``conflicting_b``: the key is held by two
-    different rows on that side.
+    different rows on that side.  With ``keep_repeats``, equal keys held by
+    several rows on a side stay too, with a NULL ``diff_type``, so that one
+    pass also tells whether a side holds exact repeats (``repeated_a``/``_b``).
     """
-    return (states
-            .withColumn("diff_type", diff_type_expr())
-            .filter(F.col("diff_type").isNotNull())
+    out = states.withColumn("diff_type", diff_type_expr())
+    keep = F.col("diff_type").isNotNull()
+    if keep_repeats:
+        keep = keep | (F.col("copies_a") > 1) | (F.col("copies_b") > 1)
+    return (out.filter(keep)
             .select(*key, "diff_type",
                     (F.col("hash_a") != F.col("hash_a_max")).alias("conflicting_a"),
-                    (F.col("hash_b") != F.col("hash_b_max")).alias("conflicting_b")))
+                    (F.col("hash_b") != F.col("hash_b_max")).alias("conflicting_b"),
+                    (F.col("copies_a") > 1).alias("repeated_a"),
+                    (F.col("copies_b") > 1).alias("repeated_b")))
 
 
-def table_diff(a: DataFrame, b: DataFrame, spec: SyncSpec) -> DataFrame:
+def table_diff(a: DataFrame, b: DataFrame, spec: SyncSpec, keep_repeats: bool = False) -> DataFrame:
     """INSERT_TO_B (key only in A), INSERT_TO_A (only in B) or CONFLICT_CANDIDATE."""
-    return classify(key_states(a, b, spec), spec.key)
+    return classify(key_states(a, b, spec), spec.key, keep_repeats)
 
 
 def direction_filter(diff: DataFrame, direction: str) -> DataFrame:
     """A_TO_B drops INSERT_TO_A, B_TO_A drops INSERT_TO_B, BIDIRECTIONAL keeps both."""
     if direction == "A_TO_B":
-        return diff.filter(F.col("diff_type") != INSERT_TO_A)
+        return diff.filter(~F.col("diff_type").eqNullSafe(F.lit(INSERT_TO_A)))
     if direction == "B_TO_A":
-        return diff.filter(F.col("diff_type") != INSERT_TO_B)
+        return diff.filter(~F.col("diff_type").eqNullSafe(F.lit(INSERT_TO_B)))
     if direction == "BIDIRECTIONAL":
         return diff
     raise ValueError(f"cannot sync in direction {direction}")
@@ -106,7 +112,7 @@ def resolve_conflicts(diff: DataFrame, direction: str, strategy: str) -> DataFra
             .withColumn("action", F.when(cand, F.lit(action)).otherwise(F.col("diff_type")))
             .withColumn("logged_strategy", F.when(cand, F.lit(logged)))
             .withColumn("resolved_side", F.when(cand, F.lit(side)).cast("string"))
-            .withColumn("counted_conflict", cand & F.lit(counted)))
+            .withColumn("counted_conflict", F.coalesce(cand & F.lit(counted), F.lit(False))))
 
 
 def mode_actions(mode: str) -> tuple[str, ...]:
@@ -127,9 +133,11 @@ def mode_filter(plan: DataFrame, mode: str) -> DataFrame:
     return plan.filter(F.col("action").isin(*mode_actions(mode)))
 
 
-def plan_table(a: DataFrame, b: DataFrame, spec: SyncSpec, direction: str, strategy: str) -> DataFrame:
+def plan_table(a: DataFrame, b: DataFrame, spec: SyncSpec, direction: str, strategy: str,
+               keep_repeats: bool = False) -> DataFrame:
     """Diff, direction filter and resolution: every planned or standing row of a table."""
-    return resolve_conflicts(direction_filter(table_diff(a, b, spec), direction), direction, strategy)
+    return resolve_conflicts(direction_filter(table_diff(a, b, spec, keep_repeats), direction),
+                             direction, strategy)
 
 
 def counter_columns(mode: str) -> list[Column]:

@@ -55,9 +55,12 @@ def table_compatibility(spark: SparkSession, root: str) -> DataFrame:
                                       non_unique_tables(spark, root))
 
 
-def catalog_issues(spark: SparkSession, root: str) -> DataFrame:
+def catalog_issues(spark: SparkSession, root: str, check_data: bool = True) -> DataFrame:
+    """Every structural issue.  ``check_data`` also scans the business copies
+    for keys held by different rows (KEY_NOT_UNIQUE); a sync skips it because
+    its own diff pass finds those keys."""
     return compat.catalog_issues(catalog_tables(spark, root), catalog_columns(spark, root),
-                                 sync_policies(spark, root), non_unique_tables(spark, root))
+                                 sync_policies(spark, root), non_unique_tables(spark, root) if check_data else None)
 
 
 def run_compatibility_check(spark: SparkSession, root: str, audit: AuditStore | None = None,
