@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from duosync.operators.diff import plan_table
 from duosync.operators.apply import change_set, semi_join
-from duosync.operators.quality import key_uniqueness, repeated_keys, schema_conformance
+from duosync.operators import quality
+from duosync.operators.quality import repeated_keys, schema_conformance
 from duosync.operators.references import ColumnLimit, fk_violations, missing_parents, write_violations
 from duosync.operators.volume import gap_rows, row_counts, table_checksum, volume_verdicts
 from duosync.functions.ranking import global_position
@@ -31,13 +32,13 @@ def business_keys(spark: SparkSession, root: str) -> dict[str, tuple[str, ...]]:
     return {t: table_context(spark, root, t).spec.key for t in BUSINESS_TABLES}
 
 
-def key_uniqueness_report(spark: SparkSession, root: str) -> DataFrame:
+def key_uniqueness(spark: SparkSession, root: str) -> DataFrame:
     """Whether each business table's key is unique on each side (exact repeats allowed)."""
     parts = []
     for t in BUSINESS_TABLES:
         ctx = table_context(spark, root, t)
         for side, df in (("A", ctx.a), ("B", ctx.b)):
-            parts.append(key_uniqueness(df, ctx.spec.key).select(
+            parts.append(quality.key_uniqueness(df, ctx.spec.key).select(
                 F.lit(t).alias("table_name"), F.lit(side).alias("side"), "*"))
     return _union(parts)
 
@@ -337,3 +338,24 @@ SELECT 'PURCHASE' AS table_name, purchase_id AS parent_id, 1 AS level FROM pur
 UNION ALL SELECT 'PRODUCT', product_id, 1 FROM prod
 UNION ALL SELECT 'ACCOUNT', account_id, 2 FROM acc
 """
+
+WRITE_VIOLATIONS_ACCOUNTS_SQL = """
+WITH a AS (SELECT DISTINCT account_id, full_name, email, notes FROM account_a),
+     b AS (SELECT DISTINCT account_id, full_name, email, notes FROM account_b),
+     bound AS (SELECT a.* FROM a LEFT JOIN b USING (account_id)
+               WHERE b.account_id IS NULL OR a.full_name IS DISTINCT FROM b.full_name
+                  OR a.email IS DISTINCT FROM b.email OR a.notes IS DISTINCT FROM b.notes),
+     lim AS (SELECT DISTINCT column_name, data_length, nullable FROM catalog_column
+             WHERE side = 'B' AND table_name = 'ACCOUNT' AND column_name IN ('FULL_NAME', 'EMAIL'))
+SELECT account_id, 'FULL_NAME' AS column_name, 'TOO_LONG' AS violation FROM bound
+WHERE length(full_name) > (SELECT data_length FROM lim WHERE column_name = 'FULL_NAME')
+UNION ALL
+SELECT account_id, 'FULL_NAME', 'NULL_REQUIRED' FROM bound
+WHERE full_name IS NULL AND (SELECT nullable FROM lim WHERE column_name = 'FULL_NAME') = 'N'
+UNION ALL
+SELECT account_id, 'EMAIL', 'TOO_LONG' FROM bound
+WHERE length(email) > (SELECT data_length FROM lim WHERE column_name = 'EMAIL')
+UNION ALL
+SELECT account_id, 'EMAIL', 'NULL_REQUIRED' FROM bound
+WHERE email IS NULL AND (SELECT nullable FROM lim WHERE column_name = 'EMAIL') = 'N'
+"""

@@ -271,3 +271,84 @@ def backfill_account_parents(spark: SparkSession, root: str) -> DataFrame:
         F.lit(now).cast("timestamp_ntz").alias("logged_at")))
     return copy
 
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+
+def _diff_sql(file: str, key: str, cols: str) -> str:
+    on = " AND ".join(f"a.{k} = b.{k}" for k in key.split(", "))
+    differs = " OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in cols.split(", "))
+    first = key.split(", ")[0]
+    keys = ", ".join(f"coalesce(a.{k}, b.{k}) AS {k}" for k in key.split(", "))
+    return f"""SELECT {keys},
+       CASE WHEN b.{first} IS NULL THEN 'INSERT_TO_B' WHEN a.{first} IS NULL THEN 'INSERT_TO_A'
+            ELSE 'CONFLICT_CANDIDATE' END AS diff_type
+FROM (SELECT DISTINCT {key}, {cols} FROM {file}_a) a
+FULL JOIN (SELECT DISTINCT {key}, {cols} FROM {file}_b) b ON {on}
+WHERE a.{first} IS NULL OR b.{first} IS NULL OR {differs}"""
+
+
+_ACCOUNT = _diff_sql("account", "account_id", "full_name, email, notes")
+_PRODUCT = _diff_sql("product", "product_id", "label, unit_price, active")
+_LINE = _diff_sql("purchase_line", "purchase_id, line_no", "product_id, quantity")
+
+SYNC_ACCOUNT_COPIES_SQL = f"""
+SELECT account_id, CASE WHEN diff_type = 'CONFLICT_CANDIDATE' THEN 'UPDATE_TO_B' ELSE diff_type END AS action,
+       CASE WHEN diff_type = 'CONFLICT_CANDIDATE' THEN 'SOURCE_A_WINS' END AS strategy
+FROM ({_ACCOUNT})
+"""
+
+SYNC_PRODUCT_COPIES_SQL = f"""
+SELECT product_id, CASE WHEN diff_type = 'CONFLICT_CANDIDATE' THEN 'CONFLICT' ELSE diff_type END AS action,
+       CASE WHEN diff_type = 'CONFLICT_CANDIDATE' THEN 'ERROR_ON_CONFLICT' END AS strategy
+FROM ({_PRODUCT})
+"""
+
+SYNC_PURCHASE_LINE_COPIES_SQL = f"""
+SELECT purchase_id, line_no,
+       CASE WHEN diff_type = 'CONFLICT_CANDIDATE' THEN 'UPDATE_TO_B' ELSE diff_type END AS action,
+       CASE WHEN diff_type = 'CONFLICT_CANDIDATE' THEN 'SOURCE_A_WINS' END AS strategy
+FROM ({_LINE})
+"""
+
+SYNC_PURCHASE_COPIES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{s}' AS side, purchase_id, count(*) AS distinct_rows
+FROM (SELECT DISTINCT * FROM purchase_{s.lower()}) GROUP BY purchase_id HAVING count(*) > 1"""
+    for s in ("A", "B"))
+
+SYNC_RERUN_PLAN_SQL = f"""
+SELECT 'PRODUCT' AS table_name, 'PRODUCT_ID=' || product_id AS pk_display, 'CONFLICT' AS action
+FROM ({_PRODUCT}) WHERE diff_type = 'CONFLICT_CANDIDATE'
+"""
+
+_PURCHASE_BLOCKED = """EXISTS (SELECT 1 FROM (SELECT DISTINCT * FROM purchase_a) GROUP BY purchase_id HAVING count(*) > 1)
+   OR EXISTS (SELECT 1 FROM (SELECT DISTINCT * FROM purchase_b) GROUP BY purchase_id HAVING count(*) > 1)"""
+_PURCHASE = _diff_sql("purchase", "purchase_id", "account_id, purchased_at, status, channel")
+
+
+def _counters(table: str, diff: str, a_wins: bool) -> str:
+    return f"""SELECT '{table}' AS table_name,
+       count(*) FILTER (WHERE diff_type = 'INSERT_TO_A') AS inserts_to_a,
+       count(*) FILTER (WHERE diff_type = 'INSERT_TO_B') AS inserts_to_b,
+       0 AS updates_to_a,
+       {"count(*) FILTER (WHERE diff_type = 'CONFLICT_CANDIDATE')" if a_wins else "0"} AS updates_to_b,
+       count(*) FILTER (WHERE diff_type = 'CONFLICT_CANDIDATE') AS conflicts
+FROM ({diff})"""
+
+
+DRY_RUN_BUSINESS_TABLES_SQL = f"""
+WITH c AS ({_counters("ACCOUNT", _ACCOUNT, True)}
+           UNION ALL {_counters("PRODUCT", _PRODUCT, False)}
+           UNION ALL SELECT * FROM ({_counters("PURCHASE", _PURCHASE, True)}) WHERE NOT ({_PURCHASE_BLOCKED})
+           UNION ALL {_counters("PURCHASE_LINE", _LINE, True)})
+SELECT *, CASE WHEN conflicts > 0 THEN 'SUCCESS_WITH_CONFLICTS' ELSE 'SUCCESS' END AS status FROM c
+"""
+
+CONFLICT_SUMMARY_SQL = f"""
+WITH c AS ({DRY_RUN_BUSINESS_TABLES_SQL}),
+     s(table_name, strategy) AS (VALUES ('ACCOUNT', 'SOURCE_A_WINS'), ('PRODUCT', 'ERROR_ON_CONFLICT'),
+                                        ('PURCHASE', 'SOURCE_A_WINS'), ('PURCHASE_LINE', 'SOURCE_A_WINS'))
+SELECT c.table_name, s.strategy, c.conflicts,
+       CAST(row_number() OVER (ORDER BY c.conflicts DESC, c.table_name) AS INTEGER) AS rank
+FROM c JOIN s USING (table_name) WHERE c.conflicts > 0
+"""

@@ -4,7 +4,7 @@ from duosync.plans import checks as k
 from tests.conftest import assert_same, duck, store
 
 CASES = [
-    (k.key_uniqueness_report, k.KEY_UNIQUENESS_SQL),
+    (k.key_uniqueness, k.KEY_UNIQUENESS_SQL),
     (k.table_row_counts, k.TABLE_ROW_COUNTS_SQL),
     (k.volume_check_business, k.VOLUME_CHECK_BUSINESS_SQL),
     (k.exact_count_gap_business, k.EXACT_COUNT_GAP_BUSINESS_SQL),
