@@ -65,9 +65,13 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return row_counts(business_frames(spark, root))
 
 
-def volume_check(spark: SparkSession, root: str, tables=BUSINESS_TABLES) -> DataFrame:
-    """Exact sizes of the requested tables on both sides, presence and verdict."""
-    frames = {(t, s): try_read_side(spark, root, t, s) for t in tables for s in ("A", "B")}
+def volume_check(spark: SparkSession, root: str, tables=BUSINESS_TABLES, frames=None) -> DataFrame:
+    """Exact sizes of the requested tables on both sides, presence and verdict.
+
+    ``frames`` may give the copies to count, keyed by (table, side); by
+    default they are read from the store.
+    """
+    frames = frames or {(t, s): try_read_side(spark, root, t, s) for t in tables for s in ("A", "B")}
     present = spark.createDataFrame(
         [(t, frames[(t, "A")] is not None, frames[(t, "B")] is not None) for t in tables],
         "table_name string, in_a boolean, in_b boolean")

@@ -20,7 +20,7 @@ from duosync.operators.diff import plan_table
 from duosync.operators.quality import repeated_keys
 from duosync.operators.volume import count_gap_detail, gap_candidates as pick_gap_candidates
 from duosync.plans.catalog import audit_store
-from duosync.plans.checks import account_backfill
+from duosync.plans.checks import account_backfill, volume_check
 from duosync.plans.context import BUSINESS_TABLES, table_context
 from duosync.plans.gaps import store_gap_report
 from duosync.plans.sync import Copies, sync_all, sync_tables
@@ -273,6 +273,32 @@ def backfill_account_parents(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+
+def volume_around_sync(spark: SparkSession, root: str) -> DataFrame:
+    """Exact business table sizes before and after the business-table sync."""
+    before = volume_check(spark, root)
+    run = sync_tables(spark, root, ["PURCHASE_LINE"], error_mode="CONTINUE")
+    copies = Copies(spark, root, run.out)
+    for (table, side), path in _written(run).items():
+        copies.frames[(table, side)] = spark.read.parquet(path)
+    frames = {(t, s): copies.get(t, s) for t in BUSINESS_TABLES for s in ("A", "B")}
+    after = volume_check(spark, root, frames=frames)
+    return (before.select(F.lit("BEFORE").alias("phase"), "*")
+            .unionByName(after.select(F.lit("AFTER").alias("phase"), "*")))
+
+
+def business_insert_only_dry_run(spark: SparkSession, root: str) -> DataFrame:
+    """Counters of the business tables under a run-level INSERT mode override.
+
+    The override wins over each table's policy for this run only; conflicts
+    are still counted because they are logged before the mode filter.
+    """
+    run = sync_tables(spark, root, list(BUSINESS_TABLES), dry_run=True, mode="INSERT")
+    return (run.tables.filter(~F.col("outcome").isin("BLOCKED", "NO_DATA"))
+            .select("table_name", "inserts_to_a", "inserts_to_b", "updates_to_a", "updates_to_b", "conflicts",
+                    F.col("outcome").alias("status")))
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return.
 
 def _diff_sql(file: str, key: str, cols: str) -> str:
@@ -352,3 +378,8 @@ SELECT c.table_name, s.strategy, c.conflicts,
        CAST(row_number() OVER (ORDER BY c.conflicts DESC, c.table_name) AS INTEGER) AS rank
 FROM c JOIN s USING (table_name) WHERE c.conflicts > 0
 """
+
+BUSINESS_INSERT_ONLY_DRY_RUN_SQL = f"""
+SELECT table_name, inserts_to_a, inserts_to_b, 0 AS updates_to_a, 0 AS updates_to_b, conflicts, status
+FROM ({DRY_RUN_BUSINESS_TABLES_SQL})
+"""
