@@ -117,3 +117,22 @@ def row_hash(df: DataFrame, cols: Iterable[str], lobs: Iterable[str] = ()) -> Co
     column order in a file never changes it."""
     ordered = sorted(set(cols), key=lambda c: c.upper())
     return digest(canonical_text(df, ordered, lobs))
+
+
+# Text mixed into the second comparison hash so that it is independent of the first.
+SECOND_HASH_PREFIX = "duosync-second-hash"
+
+
+def comparison_hashes(df: DataFrame, cols: Iterable[str], lobs: Iterable[str] = ()) -> tuple[Column, Column]:
+    """Two independent 64-bit hashes of a row's canonical text (columns in name order).
+
+    Diffs compare rows of the same key only, so 128 bits make a false match
+    negligible; being fixed-width longs, they aggregate in a hash aggregate
+    and cost far less than SHA-256.  Large texts are hashed in full; binary
+    large objects enter through their own digest.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    ordered = sorted(set(cols), key=lambda c: c.upper())
+    binary_lobs = [c for c in lobs if isinstance(types.get(c), T.BinaryType)]
+    text = canonical_text(df, ordered, binary_lobs)
+    return F.xxhash64(text), F.xxhash64(F.lit(SECOND_HASH_PREFIX), text)

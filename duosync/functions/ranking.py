@@ -11,15 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duosync.session import checkpoint_dir
+from duosync.session import cut_lineage
 
 
 def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """``df`` with ``name`` = 1.. in the given order (ties broken by the order only)."""
-    checkpoint_dir(df.sparkSession)
     tagged = df.orderBy(*order).withColumn("__pid", F.spark_partition_id())
     # Pin the partition layout: counts and rows must see the same partitions.
-    tagged = tagged.checkpoint(eager=True)
+    tagged = cut_lineage(tagged)
     local = tagged.withColumn(
         "__rn", F.row_number().over(Window.partitionBy("__pid").orderBy(*order)))
     counts = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))

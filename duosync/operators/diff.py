@@ -1,6 +1,6 @@
 """Diff of two copies, its resolution under a policy, and the dry-run counters.
 
-The diff runs in one shuffle: both sides' (key, row hash) pairs are unioned
+The diff runs in one shuffle: both sides' (key, row hashes) are unioned
 and grouped by the real key columns.  Grouping is null-safe by nature (a NULL
 key part is a value), exact repeated rows collapse in the map-side partial
 aggregate before the shuffle, and the same pass tells whether a key is held
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duosync.functions.canonical import row_hash
+from duosync.functions.canonical import comparison_hashes
 from duosync.operators.fingerprint import SyncSpec
 from duosync.policy import (
     CONFLICT, CONFLICT_CANDIDATE, DIRECTION_FORCED, INSERT_TO_A, INSERT_TO_B,
@@ -23,31 +23,37 @@ from duosync.policy import (
 def key_states(a: DataFrame, b: DataFrame, spec: SyncSpec) -> DataFrame:
     """One row per key present on either side.
 
-    ``copies_a``/``copies_b`` count the rows holding the key, repeats included;
-    ``hash_a``/``hash_a_max`` (and B's) bound the distinct row hashes, so a key
-    with ``hash_a <> hash_a_max`` is held by two different rows on A.
+    ``copies_a``/``copies_b`` count the rows holding the key, repeats
+    included.  ``a1``..``a2x`` (and B's) are the minimum and maximum of the
+    two 64-bit comparison hashes of the side's rows: a key whose minimum and
+    maximum differ is held by two different rows on that side.  All buffers
+    are fixed-width, so the grouping runs as a hash aggregate with a partial
+    (map-side) step.
     """
     key = list(spec.key)
-    fa = a.select(*key, row_hash(a, spec.synced, spec.lobs).alias("row_hash"), F.lit(True).alias("on_a"))
-    fb = b.select(*key, row_hash(b, spec.synced, spec.lobs).alias("row_hash"), F.lit(False).alias("on_a"))
+    ha1, ha2 = comparison_hashes(a, spec.synced, spec.lobs)
+    hb1, hb2 = comparison_hashes(b, spec.synced, spec.lobs)
+    fa = a.select(*key, ha1.alias("h1"), ha2.alias("h2"), F.lit(True).alias("on_a"))
+    fb = b.select(*key, hb1.alias("h1"), hb2.alias("h2"), F.lit(False).alias("on_a"))
     u = fa.unionByName(fb)
     on_a, on_b = F.col("on_a"), ~F.col("on_a")
-    h = F.col("row_hash")
-    return u.groupBy(*key).agg(
-        F.count_if(on_a).alias("copies_a"),
-        F.count_if(on_b).alias("copies_b"),
-        F.min(F.when(on_a, h)).alias("hash_a"),
-        F.max(F.when(on_a, h)).alias("hash_a_max"),
-        F.min(F.when(on_b, h)).alias("hash_b"),
-        F.max(F.when(on_b, h)).alias("hash_b_max"),
-    )
+    aggs = [F.count_if(on_a).alias("copies_a"), F.count_if(on_b).alias("copies_b")]
+    for side, cond in (("a", on_a), ("b", on_b)):
+        for h in ("h1", "h2"):
+            n = h[1]
+            aggs.append(F.min(F.when(cond, F.col(h))).alias(f"{side}{n}"))
+            aggs.append(F.max(F.when(cond, F.col(h))).alias(f"{side}{n}x"))
+    return u.groupBy(*key).agg(*aggs)
+
+
+def _varies(side: str) -> Column:
+    return (F.col(f"{side}1") != F.col(f"{side}1x")) | (F.col(f"{side}2") != F.col(f"{side}2x"))
 
 
 def diff_type_expr() -> Column:
     in_a = F.col("copies_a") > 0
     in_b = F.col("copies_b") > 0
-    same = ((F.col("hash_a") == F.col("hash_a_max")) & (F.col("hash_b") == F.col("hash_b_max"))
-            & (F.col("hash_a") == F.col("hash_b")))
+    same = ~_varies("a") & ~_varies("b") & (F.col("a1") == F.col("b1")) & (F.col("a2") == F.col("b2"))
     return (F.when(in_a & ~in_b, F.lit(INSERT_TO_B))
             .when(~in_a & in_b, F.lit(INSERT_TO_A))
             .when(~same, F.lit(CONFLICT_CANDIDATE)))
@@ -67,8 +73,8 @@ def classify(states: DataFrame, key, keep_repeats: bool = False) -> DataFrame:
         keep = keep | (F.col("copies_a") > 1) | (F.col("copies_b") > 1)
     return (out.filter(keep)
             .select(*key, "diff_type",
-                    (F.col("hash_a") != F.col("hash_a_max")).alias("conflicting_a"),
-                    (F.col("hash_b") != F.col("hash_b_max")).alias("conflicting_b"),
+                    _varies("a").alias("conflicting_a"),
+                    _varies("b").alias("conflicting_b"),
                     (F.col("copies_a") > 1).alias("repeated_a"),
                     (F.col("copies_b") > 1).alias("repeated_b")))
 

@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duosync.functions.ranking import global_position
-from duosync.session import checkpoint_dir
+from duosync.session import cut_lineage
 
 MAX_ROUNDS = 50
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return cut_lineage(df)
 
 
 def edge_pairs(fks: DataFrame) -> DataFrame:
@@ -30,22 +29,24 @@ def edge_pairs(fks: DataFrame) -> DataFrame:
 def ancestor_closure(edges: DataFrame, seeds: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Seeds (``table_name``) and every table reachable by child-to-parent edges,
     with ``depth`` = fewest edges from a seed.  Cycles end the walk; a chain
-    deeper than ``max_rounds`` raises."""
-    e = edges.filter(F.col("child") != F.col("parent"))
+    deeper than ``max_rounds`` raises.
+
+    One state DataFrame (table, depth) is extended and checkpointed per round.
+    """
+    e = edges.filter(F.col("child") != F.col("parent")).select("child", "parent")
     visited = _cut(seeds.select("table_name").distinct().withColumn("depth", F.lit(0)))
-    frontier = visited
     for depth in range(1, max_rounds + 2):
+        frontier = visited.filter(F.col("depth") == depth - 1)
         nxt = (frontier.join(e, frontier["table_name"] == e["child"])
                .select(F.col("parent").alias("table_name")).distinct()
-               .join(visited, "table_name", "left_anti")
+               .join(visited.select("table_name"), "table_name", "left_anti")
                .withColumn("depth", F.lit(depth)))
-        nxt = _cut(nxt)
-        if nxt.isEmpty():
+        grown = _cut(visited.unionByName(nxt))
+        if grown.filter(F.col("depth") == depth).isEmpty():
             break
         if depth > max_rounds:
             raise RuntimeError(f"ancestor chain deeper than {max_rounds} levels")
-        visited = _cut(visited.unionByName(nxt))
-        frontier = nxt
+        visited = grown
     return visited.withColumn("depth", F.col("depth").cast("int"))
 
 
@@ -110,20 +111,22 @@ def dependency_components(edges: DataFrame, nodes: DataFrame, max_rounds: int =
 
     ``nodes`` has ``table_name, priority``.  ``component`` is the smallest
     name of the component; ``mean_priority`` the average priority of its nodes.
+    Each round keeps the old label beside the new one, so the change test
+    reads the checkpointed state only.
     """
     e = node_edges(edges, nodes)
-    und = e.select(F.col("child").alias("src"), F.col("parent").alias("dst")).unionByName(
-        e.select(F.col("parent").alias("src"), F.col("child").alias("dst"))).distinct()
-    und = _cut(und)
-    labels = _cut(nodes.select("table_name", F.col("table_name").alias("component")).distinct())
+    und = _cut(e.select(F.col("child").alias("src"), F.col("parent").alias("dst")).unionByName(
+        e.select(F.col("parent").alias("src"), F.col("child").alias("dst"))).distinct())
+    labels = nodes.select("table_name", F.col("table_name").alias("component")).distinct()
     for _ in range(max_rounds):
         prop = und.join(labels, und["src"] == labels["table_name"]).select(
-            F.col("dst").alias("table_name"), "component")
-        new = _cut(labels.unionByName(prop).groupBy("table_name").agg(F.min("component").alias("component")))
-        changed = new.join(labels.withColumnRenamed("component", "old"), "table_name") \
-                     .filter(F.col("component") != F.col("old"))
-        labels = new
-        if changed.isEmpty():
+            F.col("dst").alias("table_name"), F.col("component").alias("offer"))
+        best = prop.groupBy("table_name").agg(F.min("offer").alias("offer"))
+        new = _cut(labels.join(best, "table_name", "left").select(
+            "table_name", F.least("component", F.coalesce("offer", "component")).alias("component"),
+            F.col("component").alias("old")))
+        labels = new.select("table_name", "component")
+        if new.filter(F.col("component") != F.col("old")).isEmpty():
             break
     means = labels.join(nodes.select("table_name", "priority"), "table_name").groupBy("component").agg(
         F.avg("priority").cast("double").alias("mean_priority"))
@@ -133,25 +136,25 @@ def dependency_components(edges: DataFrame, nodes: DataFrame, max_rounds: int =
 def dependency_levels(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Parents-first levels by peeling; a self reference counts as a parent, so cycle
     members and everything downstream of them keep level NULL.  ``position``
-    numbers all nodes by level (NULL last), then name."""
+    numbers all nodes by level (NULL last), then name.
+
+    One state DataFrame (table, level) is updated and checkpointed per round.
+    """
     e = _cut(node_edges(edges, nodes).select("child", "parent").distinct())
-    remaining = _cut(nodes.select("table_name").distinct())
-    leveled = None
+    state = nodes.select("table_name").distinct().withColumn("level", F.lit(None).cast("int"))
     level = 0
     while True:
-        blocked = e.join(remaining.withColumnRenamed("table_name", "parent"), "parent", "left_semi") \
-                   .select(F.col("child").alias("table_name")).distinct()
-        free = _cut(remaining.join(blocked, "table_name", "left_anti").withColumn("level", F.lit(level)))
-        if free.isEmpty():
+        remaining = state.filter(F.col("level").isNull()).select("table_name")
+        blocked = (e.join(remaining.withColumnRenamed("table_name", "parent"), "parent", "left_semi")
+                   .select(F.col("child").alias("table_name")).distinct().withColumn("__blocked", F.lit(True)))
+        new = _cut(state.join(blocked, "table_name", "left").select(
+            "table_name", F.when(F.col("level").isNull() & F.col("__blocked").isNull(), F.lit(level))
+            .otherwise(F.col("level")).cast("int").alias("level")))
+        state = new
+        if new.filter(F.col("level") == level).isEmpty():
             break
-        leveled = free if leveled is None else _cut(leveled.unionByName(free))
-        remaining = _cut(remaining.join(free, "table_name", "left_anti"))
         level += 1
-    out = remaining.withColumn("level", F.lit(None).cast("int"))
-    if leveled is not None:
-        out = leveled.unionByName(out)
-    out = out.withColumn("level", F.col("level").cast("int"))
-    return global_position(out, [F.col("level").asc_nulls_last(), F.col("table_name").asc()], "position")
+    return global_position(state, [F.col("level").asc_nulls_last(), F.col("table_name").asc()], "position")
 
 
 def cycle_report(fks: DataFrame, nodes: DataFrame, levels: DataFrame, components: DataFrame,

@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from duosync.functions.canonical import row_hash
+from duosync.functions.canonical import comparison_hashes
 from duosync.operators.apply import pk_display
 
 
 def key_copies(df: DataFrame, key) -> DataFrame:
     """Per key: ``copies`` (rows holding it) and ``distinct_rows`` (different whole rows).
 
-    Two aggregations on narrow data: (key, row digest) first, whose partial
+    Two aggregations on narrow data: (key, row hashes) first, whose partial
     aggregate collapses a hot group of copies inside each task, then key.
     """
     key = list(key)
-    h = row_hash(df, df.columns)
-    per_row = df.select(*key, h.alias("__h")).groupBy(*key, "__h").agg(F.count(F.lit(1)).alias("__n"))
+    h1, h2 = comparison_hashes(df, df.columns)
+    per_row = (df.select(*key, h1.alias("__h1"), h2.alias("__h2")).groupBy(*key, "__h1", "__h2")
+               .agg(F.count(F.lit(1)).alias("__n")))
     return per_row.groupBy(*key).agg(
         F.sum("__n").cast("bigint").alias("copies"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duosync.functions.canonical import row_hash
+from duosync.functions.canonical import comparison_hashes
 from duosync.functions.ranking import global_position
 
 
@@ -130,12 +130,13 @@ def volume_verdicts(counts: DataFrame, present: DataFrame) -> DataFrame:
 def table_checksum(df: DataFrame) -> DataFrame:
     """Order-independent (row_count, checksum) of a table over all its columns.
 
-    The checksum sums the first 15 hex digits (60 bits) of each row's digest
-    as a DECIMAL(38,0): a partial aggregate, insensitive to row and file
-    order, sensitive to every value and to repeated rows.
+    The checksum sums a 64-bit hash of each row's canonical text as a
+    DECIMAL(38,0) (no overflow below 10^19 rows): a partial aggregate,
+    insensitive to row and file order, sensitive to every value and to
+    repeated rows.
     """
-    h = row_hash(df, df.columns)
-    part = F.conv(F.substring(h, 1, 15), 16, 10).cast("decimal(38,0)")
+    h, _ = comparison_hashes(df, df.columns)
+    part = h.cast("decimal(38,0)")
     return df.select(part.alias("__h")).agg(
         F.count(F.lit(1)).cast("bigint").alias("row_count"),
         F.coalesce(F.sum("__h"), F.lit(0)).cast("decimal(38,0)").alias("checksum"))

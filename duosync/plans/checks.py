@@ -17,7 +17,7 @@ from duosync.operators.volume import gap_rows, row_counts, table_checksum, volum
 from duosync.functions.ranking import global_position
 from duosync.plans.context import BUSINESS_TABLES, table_context
 from duosync.policy import INSERT_TO_B, UPDATE_TO_B
-from duosync.sources.catalog import catalog_columns, fk_constraints
+from duosync.sources.catalog import catalog_columns, fk_constraints, remembered
 from duosync.sources.files import column_map, read_side, try_read_side
 
 
@@ -133,11 +133,13 @@ class ForeignKey:
 
 def foreign_keys(spark: SparkSession, root: str, child: str | None = None) -> list[ForeignKey]:
     """Side A's declared foreign keys (constraint metadata), optionally of one child table."""
-    f = fk_constraints(spark, root)
-    if child is not None:
-        f = f.filter(F.col("child_table") == child)
-    return [ForeignKey(r["constraint_name"], r["child_table"], r["parent_table"], tuple(r["child_columns"]),
-                       tuple(r["parent_columns"]), bool(r["deferrable"])) for r in f.collect()]
+    def fetch():
+        f = fk_constraints(spark, root)
+        if child is not None:
+            f = f.filter(F.col("child_table") == child)
+        return [ForeignKey(r["constraint_name"], r["child_table"], r["parent_table"], tuple(r["child_columns"]),
+                           tuple(r["parent_columns"]), bool(r["deferrable"])) for r in f.collect()]
+    return remembered(spark, root, "foreign_keys", child or "", fetch)
 
 
 def fk_violation_rows(spark: SparkSession, root: str, table: str, extra=()) -> DataFrame:
@@ -212,8 +214,8 @@ def multi_level_backfill_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def declared_limits(spark: SparkSession, root: str, table: str, side: str, df: DataFrame) -> list[ColumnLimit]:
     """Length and NOT NULL limits of a side's declared columns that the file has."""
-    rows = (catalog_columns(spark, root)
-            .filter((F.col("table_name") == table) & (F.col("side") == side)).collect())
+    rows = remembered(spark, root, f"columns_{side}", table, lambda: (
+        catalog_columns(spark, root).filter((F.col("table_name") == table) & (F.col("side") == side)).collect()))
     by_upper = {c.upper(): c for c in df.columns}
     out = []
     for r in rows:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from duosync.operators.compat import LOB_CATALOG_TYPES
 from duosync.operators.fingerprint import SyncSpec, sync_projection
 from duosync.policy import TablePolicy, lookup_policy
-from duosync.sources.catalog import catalog_columns, catalog_tables, sync_policies
+from duosync.sources.catalog import catalog_columns, catalog_tables, remembered, sync_policies
 from duosync.sources.files import paired_scan
 
 # The business tables of a store, parents before children.
@@ -32,18 +32,22 @@ class TableContext:
 
 
 def declared_key(spark: SparkSession, root: str, table: str) -> tuple[str, ...] | None:
-    rows = (catalog_tables(spark, root)
-            .filter((F.col("side") == "A") & (F.col("table_name") == table) & F.col("key_columns").isNotNull())
-            .select("key_columns").limit(1).collect())
-    return tuple(rows[0][0]) if rows else None
+    def fetch():
+        rows = (catalog_tables(spark, root)
+                .filter((F.col("side") == "A") & (F.col("table_name") == table) & F.col("key_columns").isNotNull())
+                .select("key_columns").collect())
+        return tuple(rows[0][0]) if rows else None
+    return remembered(spark, root, "declared_key", table, fetch)
 
 
 def lob_columns(spark: SparkSession, root: str, table: str) -> tuple[str, ...]:
-    rows = (catalog_columns(spark, root)
-            .filter((F.col("side") == "A") & (F.col("table_name") == table)
-                    & F.col("data_type").isin(*LOB_CATALOG_TYPES))
-            .select("column_name").collect())
-    return tuple(r[0] for r in rows)
+    def fetch():
+        rows = (catalog_columns(spark, root)
+                .filter((F.col("side") == "A") & (F.col("table_name") == table)
+                        & F.col("data_type").isin(*LOB_CATALOG_TYPES))
+                .select("column_name").collect())
+        return tuple(r[0] for r in rows)
+    return remembered(spark, root, "lob_columns", table, fetch)
 
 
 def table_context(spark: SparkSession, root: str, table: str, policy: TablePolicy | None = None,

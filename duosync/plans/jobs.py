@@ -25,7 +25,7 @@ from duosync.plans.context import BUSINESS_TABLES, table_context
 from duosync.plans.gaps import store_gap_report
 from duosync.plans.sync import Copies, sync_all, sync_tables
 from duosync.policy import INSERT_TO_A, INSERT_TO_B, UPDATE_TO_A, UPDATE_TO_B
-from duosync.session import workspace_dir
+from duosync.session import cut_lineage, workspace_dir
 from duosync.sources.audit import KINDS, AuditStore, new_id, utc_now
 from duosync.sources.catalog import active_policies, catalog_columns, catalog_tables, sync_policies
 
@@ -68,7 +68,7 @@ def sync_purchase_copies(spark: SparkSession, root: str) -> DataFrame:
         parts.append(repeated_keys(df.select(*ctx.spec.synced), ctx.spec.key)
                      .filter(F.col("reason") == "KEY_NOT_UNIQUE")
                      .select(F.lit(side).alias("side"), "purchase_id", "distinct_rows"))
-    conflicting = parts[0].unionByName(parts[1]).checkpoint(eager=True)
+    conflicting = cut_lineage(parts[0].unionByName(parts[1]))
     sync_one(spark, root, "PURCHASE")
     return conflicting
 
@@ -120,7 +120,7 @@ def sync_rerun_plan(spark: SparkSession, root: str) -> DataFrame:
     for table in ("ACCOUNT", "PRODUCT"):
         ctx = table_context(spark, root, table)
         p = ctx.policy
-        plan = plan_table(ctx.a, ctx.b, ctx.spec, p.direction, p.conflict_strategy).checkpoint(eager=True)
+        plan = cut_lineage(plan_table(ctx.a, ctx.b, ctx.spec, p.direction, p.conflict_strategy))
         new_b = apply_changes(ctx.b, change_set(ctx.a, plan, ctx.spec, [INSERT_TO_B, UPDATE_TO_B]), ctx.spec,
                               INSERT_TO_B, UPDATE_TO_B)
         new_a = apply_changes(ctx.a, change_set(ctx.b, plan, ctx.spec, [INSERT_TO_A, UPDATE_TO_A]), ctx.spec,
@@ -255,7 +255,7 @@ def backfill_account_parents(spark: SparkSession, root: str) -> DataFrame:
     """Accounts B must receive from A for the purchases bound for B; copies and
     failures are logged as PARENT_BACKFILLED and PARENT_BACKFILL_FAILED events."""
     copy, failed = account_backfill(spark, root)
-    copy = copy.checkpoint(eager=True)
+    copy = cut_lineage(copy)
     now = utc_now()
     run_id = new_id("backfill", now)
     audit = audit_store(spark)

@@ -29,7 +29,7 @@ from duosync.plans.catalog import audit_store, catalog_issues
 from duosync.plans.checks import declared_limits, foreign_keys
 from duosync.plans.context import TableContext, table_context
 from duosync.policy import INSERT_TO_A, INSERT_TO_B, UPDATE_TO_A, UPDATE_TO_B, policy_from_row
-from duosync.session import checkpoint_dir, workspace_dir
+from duosync.session import cut_lineage, workspace_dir
 from duosync.sources.audit import AuditStore, new_id, utc_now
 from duosync.sources.catalog import active_policies, catalog_tables, fk_constraints, sync_policies
 from duosync.sources.files import column_map, side_file, try_read_side
@@ -94,8 +94,7 @@ class TableOutcome:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return cut_lineage(df)
 
 
 def _align(rows: DataFrame, target: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ def local_session(app: str = "duosync", cores: int | str = "*",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "16g")
         .getOrCreate()
     )
@@ -66,3 +67,17 @@ def workspace_dir(spark: SparkSession) -> str:
     path = os.path.join(base, "duosync-workspace") if "://" not in base else base.rstrip("/") + "/duosync-workspace"
     spark.conf.set(WORKSPACE_CONF, path)
     return path
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` into the shared checkpoint folder and return the result.
+
+    The data is persisted first so that writing the checkpoint reads the
+    computed partitions instead of recomputing the plan, then released.
+    """
+    from pyspark import StorageLevel
+    checkpoint_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out

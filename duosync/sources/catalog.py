@@ -12,6 +12,18 @@ from pyspark.sql import functions as F
 
 from duosync.sources.files import read_table
 
+# Per-table catalog metadata already fetched in this application: the sync path
+# asks for the same table's keys, foreign keys and limits several times.
+_LOOKUPS: dict = {}
+
+
+def remembered(spark: SparkSession, root: str, what: str, table: str, fetch):
+    """``fetch()`` once per application, store folder, kind of lookup and table."""
+    k = (spark.sparkContext.applicationId, root, what, table)
+    if k not in _LOOKUPS:
+        _LOOKUPS[k] = fetch()
+    return _LOOKUPS[k]
+
 
 def normalize_name(c) -> F.Column:
     return F.upper(F.trim(c))

@@ -25,7 +25,9 @@ def conflict_stream(spark: SparkSession, audit: AuditStore, max_files_per_trigge
 def conflicts_per_window(stream: DataFrame, window: str = "1 day", watermark: str = "7 days") -> DataFrame:
     """Conflicts per event-time window, table and strategy, with a watermark on the
     record time so that state for closed windows is dropped."""
-    return (stream.withWatermark("logged_at", watermark)
-            .groupBy(F.window(F.col("logged_at").cast("timestamp"), window).alias("window"),
-                     "table_name", "strategy", "dry_run")
+    # Watermarks need an instant; record times are wall-clock UTC.
+    utc_text = F.concat(F.date_format("logged_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("Z"))
+    timed = stream.withColumn("event_time", utc_text.cast("timestamp"))
+    return (timed.withWatermark("event_time", watermark)
+            .groupBy(F.window("event_time", window).alias("window"), "table_name", "strategy", "dry_run")
             .agg(F.count(F.lit(1)).alias("conflicts")))
