@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duosync.functions.canonical import key_hash
+from duosync.functions.sizing import broadcast_if_small, key_row_bytes
 from duosync.operators.fingerprint import SyncSpec
 from duosync.policy import CONFLICT_CANDIDATE
 
@@ -27,13 +28,16 @@ def null_safe_on(left: DataFrame, right: DataFrame, key) -> Column:
     return cond
 
 
-def semi_join(df: DataFrame, keys: DataFrame, key, how: str = "left_semi") -> DataFrame:
+def semi_join(df: DataFrame, keys: DataFrame, key, how: str = "left_semi",
+              key_rows: int | None = None) -> DataFrame:
     """``left_semi``/``left_anti`` join on the key columns, NULL matching NULL.
 
     The right side's columns are renamed so that a key set derived from the
     same scan never resolves to the left side's own attributes.
     """
     k = keys.select(*[F.col(c).alias(f"__k_{i}") for i, c in enumerate(key)])
+    if key_rows is not None:
+        k = broadcast_if_small(k, key_rows * key_row_bytes(keys, key))
     cond = None
     for i, c in enumerate(key):
         e = df[c].eqNullSafe(k[f"__k_{i}"])
@@ -46,44 +50,50 @@ def dedupe(df: DataFrame, known_unique: bool = False) -> DataFrame:
     return df if known_unique else df.dropDuplicates()
 
 
-def change_set(source: DataFrame, plan: DataFrame, spec: SyncSpec, actions) -> DataFrame:
+def change_set(source: DataFrame, plan: DataFrame, spec: SyncSpec, actions,
+               planned_rows: int | None = None, source_unique: bool = False) -> DataFrame:
     """The source's synced rows behind the planned operations of the given actions,
     with the planned ``action``.
 
-    The plan is narrowed first and the source is joined to it on the key.
-    The source holds one synced row per planned key (tables with conflicting
-    rows are blocked before this point), so repeats are dropped on the key,
-    which reuses the join's key partitioning.
+    The plan is narrowed first and the source is joined to it on the key;
+    with ``planned_rows`` known, the planned keys are broadcast when their
+    size is under the limit.  The source holds one synced row per planned key
+    (tables with conflicting rows are blocked before this point), so repeats
+    are dropped on the key, unless the caller knows the source has none.
     """
     key = list(spec.key)
     planned = plan.filter(F.col("action").isin(*actions)).select(
         *[F.col(k).alias(f"__p_{k}") for k in key], "action")
+    if planned_rows is not None:
+        planned = broadcast_if_small(planned, planned_rows * (key_row_bytes(plan, key) + 32))
     rows = source.select(*spec.synced)
     cond = None
     for k in key:
         c = rows[k].eqNullSafe(planned[f"__p_{k}"])
         cond = c if cond is None else cond & c
-    return (rows.join(planned, cond, "inner")
-            .select(*spec.synced, "action")
-            .dropDuplicates(key))
+    out = rows.join(planned, cond, "inner").select(*spec.synced, "action")
+    return out if source_unique else out.dropDuplicates(key)
 
 
 def apply_changes(target: DataFrame, changes: DataFrame, spec: SyncSpec,
                   insert_action: str, update_action: str,
-                  target_unique: bool = False) -> DataFrame:
+                  target_unique: bool = False, changes_bytes: int | None = None) -> DataFrame:
     """New copy of a target after its planned inserts and updates.
 
     ``changes`` holds the source's synced columns and ``action``.  Updated
     keys take every synced non-key column from the source, NULLs included;
     columns the target has but does not sync keep their values.  Inserted
     rows carry the synced columns and NULL elsewhere.  Repeated target rows
-    are kept once.
+    are kept once.  With ``changes_bytes`` known and under the broadcast
+    limit, the updates are broadcast and the target is never shuffled;
+    otherwise both sides shuffle on the key.
     """
     t = dedupe(target, target_unique)
     upd = changes.filter(F.col("action") == update_action).drop("action")
     ins = changes.filter(F.col("action") == insert_action).drop("action")
     synced = {c.upper() for c in spec.columns}
     u = upd.select(*[F.col(c).alias(f"__src_{c}") for c in spec.synced]).withColumn("__matched", F.lit(True))
+    u = broadcast_if_small(u, changes_bytes)
     cond = None
     for k in spec.key:
         c = t[k].eqNullSafe(u[f"__src_{k}"])
@@ -147,7 +157,8 @@ def row_json(df: DataFrame, cols) -> Column:
     return F.to_json(F.struct(*[df[c].alias(c.upper()) for c in cols]), {"ignoreNullFields": "false"})
 
 
-def conflict_log(a: DataFrame, b: DataFrame, plan: DataFrame, spec: SyncSpec) -> DataFrame:
+def conflict_log(a: DataFrame, b: DataFrame, plan: DataFrame, spec: SyncSpec,
+                 conflict_rows: int | None = None) -> DataFrame:
     """One record per differing key, resolved or not, with both rows before any write.
 
     Both copies are narrowed to the differing keys with semi-joins before the
@@ -157,8 +168,8 @@ def conflict_log(a: DataFrame, b: DataFrame, plan: DataFrame, spec: SyncSpec) ->
     conflicts = plan.filter(F.col("diff_type") == CONFLICT_CANDIDATE).select(
         *key, "logged_strategy", "resolved_side")
     cols = spec.plain_columns
-    ra = semi_join(a.select(*spec.synced), conflicts, key).dropDuplicates(key)
-    rb = semi_join(b.select(*spec.synced), conflicts, key).dropDuplicates(key)
+    ra = semi_join(a.select(*spec.synced), conflicts, key, key_rows=conflict_rows).dropDuplicates(key)
+    rb = semi_join(b.select(*spec.synced), conflicts, key, key_rows=conflict_rows).dropDuplicates(key)
     ja = ra.select(*[F.col(k).alias(f"__a_{k}") for k in key], row_json(ra, cols).alias("value_a"))
     jb = rb.select(*[F.col(k).alias(f"__b_{k}") for k in key], row_json(rb, cols).alias("value_b"))
     ca = None

@@ -28,7 +28,10 @@ from duosync.operators.references import fk_violations, missing_parents, write_v
 from duosync.plans.catalog import audit_store, catalog_issues
 from duosync.plans.checks import declared_limits, foreign_keys
 from duosync.plans.context import TableContext, table_context
-from duosync.policy import INSERT_TO_A, INSERT_TO_B, UPDATE_TO_A, UPDATE_TO_B, policy_from_row
+from duosync.functions.sizing import measured_bytes
+from duosync.policy import (
+    CONFLICT_CANDIDATE, INSERT_TO_A, INSERT_TO_B, UPDATE_TO_A, UPDATE_TO_B, policy_from_row,
+)
 from duosync.session import cut_lineage, workspace_dir
 from duosync.sources.audit import AuditStore, new_id, utc_now
 from duosync.sources.catalog import active_policies, catalog_tables, fk_constraints, sync_policies
@@ -141,6 +144,7 @@ def sync_table(spark: SparkSession, root: str, ctx: TableContext, *, copies: Cop
                    | F.coalesce(F.col("conflicting_b"), F.lit(False))).alias("non_unique"),
         F.count_if(F.coalesce(F.col("repeated_a"), F.lit(False))).alias("repeated_a"),
         F.count_if(F.coalesce(F.col("repeated_b"), F.lit(False))).alias("repeated_b"),
+        F.count_if(F.col("diff_type") == CONFLICT_CANDIDATE).alias("conflict_candidates"),
     ).first().asDict()
     counters = {k: stats[k] for k in ("inserts_to_a", "inserts_to_b", "updates_to_a", "updates_to_b", "conflicts")}
     plan_rows = plan.filter(F.col("action").isNotNull())
@@ -150,7 +154,8 @@ def sync_table(spark: SparkSession, root: str, ctx: TableContext, *, copies: Cop
             "detail": f"{stats['non_unique']} keys held by different rows", "logged_at": now}])
         return TableOutcome(ctx.name, BLOCKED, counters, plan_rows, "key held by two different rows")
 
-    audit.append("conflict", conflict_log(a, b, plan_rows, spec).select(
+    candidates = stats["conflict_candidates"]
+    audit.append("conflict", conflict_log(a, b, plan_rows, spec, conflict_rows=candidates).select(
         F.lit(run_id).alias("run_id"), F.lit(ctx.name).alias("table_name"), "pk_hash_key", "pk_display",
         "value_a", "value_b", "strategy", "resolved_side", F.lit(dry_run).alias("dry_run"),
         F.lit(now).cast("timestamp_ntz").alias("logged_at")))
@@ -159,10 +164,12 @@ def sync_table(spark: SparkSession, root: str, ctx: TableContext, *, copies: Cop
         return TableOutcome(ctx.name, status, counters, plan_rows, "dry run")
 
     ops = mode_filter(plan_rows, policy.sync_mode)
-    to_b = _cut(change_set(a, ops, spec, [INSERT_TO_B, UPDATE_TO_B])) \
-        if counters["inserts_to_b"] + counters["updates_to_b"] else None
-    to_a = _cut(change_set(b, ops, spec, [INSERT_TO_A, UPDATE_TO_A])) \
-        if counters["inserts_to_a"] + counters["updates_to_a"] else None
+    n_to_b = counters["inserts_to_b"] + counters["updates_to_b"]
+    n_to_a = counters["inserts_to_a"] + counters["updates_to_a"]
+    to_b = _cut(change_set(a, ops, spec, [INSERT_TO_B, UPDATE_TO_B], planned_rows=n_to_b,
+                           source_unique=stats["repeated_a"] == 0)) if n_to_b else None
+    to_a = _cut(change_set(b, ops, spec, [INSERT_TO_A, UPDATE_TO_A], planned_rows=n_to_a,
+                           source_unique=stats["repeated_b"] == 0)) if n_to_a else None
 
     problems = []
     parent_rows: dict[str, DataFrame] = {}
@@ -221,10 +228,12 @@ def sync_table(spark: SparkSession, root: str, ctx: TableContext, *, copies: Cop
                 F.lit(f"for {ctx.name}").alias("detail"), F.lit(now).cast("timestamp_ntz").alias("logged_at")))
             paths[(parent, "B")] = copies.put(parent, "B", new_pb)
     if to_a is not None:
-        new_a = apply_changes(a, to_a, spec, INSERT_TO_A, UPDATE_TO_A, target_unique=stats["repeated_a"] == 0)
+        new_a = apply_changes(a, to_a, spec, INSERT_TO_A, UPDATE_TO_A, target_unique=stats["repeated_a"] == 0,
+                              changes_bytes=measured_bytes(to_a))
         paths[(ctx.name, "A")] = copies.put(ctx.name, "A", new_a)
     if to_b is not None:
-        new_b = apply_changes(b, to_b, spec, INSERT_TO_B, UPDATE_TO_B, target_unique=stats["repeated_b"] == 0)
+        new_b = apply_changes(b, to_b, spec, INSERT_TO_B, UPDATE_TO_B, target_unique=stats["repeated_b"] == 0,
+                              changes_bytes=measured_bytes(to_b))
         paths[(ctx.name, "B")] = copies.put(ctx.name, "B", new_b)
     return TableOutcome(ctx.name, status, counters, plan_rows, "written" if paths else "nothing to write", paths)
 
