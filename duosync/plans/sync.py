@@ -291,8 +291,8 @@ def sync_tables(spark: SparkSession, root: str, tables, *, dry_run: bool = False
     copies = copies or Copies(spark, root, out)
     policies = policies if policies is not None else sync_policies(spark, root)
     requested = [t.strip().upper() for t in tables]
-    act = {r["table_name"] for r in active_policies(policies).select("table_name").collect()
-           if r["table_name"] in set(requested)}
+    act = {r["table_name"] for r in active_policies(policies)
+           .filter(F.col("table_name").isin(*requested)).select("table_name").distinct().collect()}
     missing = [t for t in requested if t not in act]
     if missing:
         raise ValueError(f"tables without an active policy: {missing}")
