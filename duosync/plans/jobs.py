@@ -18,6 +18,7 @@ from duosync.operators.apply import apply_changes, change_set, pk_display
 from duosync.operators.compat import extend_policies
 from duosync.operators.diff import plan_table
 from duosync.operators.quality import repeated_keys
+from duosync.operators.runs import run_rollup
 from duosync.operators.volume import count_gap_detail, gap_candidates as pick_gap_candidates
 from duosync.plans.catalog import audit_store
 from duosync.plans.checks import account_backfill, volume_check
@@ -109,9 +110,7 @@ def conflict_summary(spark: SparkSession, root: str) -> DataFrame:
 def business_run_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Run status of the business-table sync from its table outcomes."""
     run = sync_tables(spark, root, ["PURCHASE_LINE"], error_mode="CONTINUE")
-    header = audit_store(spark).read(spark, "run").filter(
-        (F.col("run_id") == run.run_id) & (F.col("status") != "RUNNING"))
-    return header.select("total_tables", "excluded_tables", "failed_tables", F.col("status").alias("run_status"))
+    return run_rollup(run.tables).select("total_tables", "excluded_tables", "failed_tables", "run_status")
 
 
 def sync_rerun_plan(spark: SparkSession, root: str) -> DataFrame:

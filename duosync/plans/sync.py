@@ -24,6 +24,7 @@ from duosync.operators import graph
 from duosync.operators.apply import apply_changes, change_set, conflict_log, pk_display
 from duosync.operators.compat import BLOCKING, discover_tables
 from duosync.operators.diff import counter_columns, mode_filter, plan_table
+from duosync.operators.runs import run_rollup
 from duosync.operators.references import fk_violations, missing_parents, write_violations
 from duosync.plans.catalog import audit_store, catalog_issues
 from duosync.plans.checks import declared_limits, foreign_keys
@@ -247,20 +248,6 @@ class RunResult:
     out: str
 
 
-def run_status(outcomes: list[TableOutcome], total: int) -> tuple[str, int, int]:
-    """(status, excluded, failed) of a run from its table outcomes."""
-    excluded = sum(1 for o in outcomes if o.outcome in (BLOCKED, NO_DATA))
-    failed = sum(1 for o in outcomes if o.outcome == FAILED)
-    processed = total - excluded
-    if processed > 0 and failed == processed:
-        return "FAILED", excluded, failed
-    if failed > 0:
-        return "PARTIAL", excluded, failed
-    if any(o.outcome == SUCCESS_WITH_CONFLICTS for o in outcomes):
-        return SUCCESS_WITH_CONFLICTS, excluded, failed
-    return SUCCESS, excluded, failed
-
-
 def run_scope(spark: SparkSession, root: str, tables, expand: bool = True) -> DataFrame:
     """Requested tables plus, when ``expand``, their transitive FK parents."""
     seeds = spark.createDataFrame([(t.strip().upper(),) for t in tables], "table_name string")
@@ -348,16 +335,12 @@ def sync_tables(spark: SparkSession, root: str, tables, *, dry_run: bool = False
              "dry_run": dry_run, "logged_at": now,
              "errors": 1 if o.outcome == FAILED else 0} for o in outcomes]
     audit.append_rows(spark, "table_log", rows)
-    counted = [o for o in outcomes if o.outcome not in (NOT_RUN, "DONE_EARLIER")]
-    status, excluded, failed = run_status(counted, len(counted))
-    sums = {k: sum((o.counters.get(k) or 0) for o in outcomes)
-            for k in ("inserts_to_a", "inserts_to_b", "updates_to_a", "updates_to_b", "conflicts")}
-    audit.append_rows(spark, "run", [{"run_id": run_id, "started_at": now, "ended_at": utc_now(),
-                                      "dry_run": dry_run, "error_mode": error_mode, "sync_mode": mode,
-                                      "status": status, "total_tables": len(counted),
-                                      "excluded_tables": excluded, "failed_tables": failed, **sums}])
     table_df = audit.read(spark, "table_log").filter(F.col("run_id") == run_id)
-    return RunResult(run_id, status, table_df, outcomes, out)
+    header = run_rollup(table_df).first().asDict()
+    audit.append_rows(spark, "run", [{**header, "started_at": now, "ended_at": utc_now(), "dry_run": dry_run,
+                                      "error_mode": error_mode, "sync_mode": mode,
+                                      "status": header["run_status"]}])
+    return RunResult(run_id, header["run_status"], table_df, outcomes, out)
 
 
 def sync_all(spark: SparkSession, root: str, **kw) -> RunResult:
