@@ -12,7 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duosync.functions.sizing import broadcast_if_small, key_row_bytes
 from duosync.operators.apply import semi_join
+from duosync.session import cut_lineage
 
 
 def references(children: DataFrame, child_cols, parent_cols) -> DataFrame:
@@ -40,14 +42,26 @@ def missing_parents(children: DataFrame, child_cols, parent_src: DataFrame, pare
 
 
 def fk_violations(child: DataFrame, parent: DataFrame, child_cols, parent_cols) -> DataFrame:
-    """Child rows whose non-NULL reference has no parent row (a NULL part is no violation)."""
-    c = child.dropna(subset=list(child_cols))
-    p = parent.select(*[F.col(pc).alias(f"__fk_{i}") for i, pc in enumerate(parent_cols)]).dropDuplicates()
+    """Child rows whose non-NULL reference has no parent row (a NULL part is no violation).
+
+    The references are de-duplicated first (a partial aggregate, so a parent
+    referenced by a third of all children costs one row per task), the
+    distinct references are anti-joined to the parent keys, and only then
+    are the children holding a missing reference fetched, broadcasting the
+    missing set when its counted size is under the limit.
+    """
+    child_cols, parent_cols = list(child_cols), list(parent_cols)
+    c = child.dropna(subset=child_cols)
+    refs = references(c, child_cols, parent_cols)
+    missing = cut_lineage(semi_join(refs, parent.select(*parent_cols), parent_cols, "left_anti"))
+    n = missing.count()
+    m = missing.select(*[F.col(pc).alias(f"__fk_{i}") for i, pc in enumerate(parent_cols)])
+    m = broadcast_if_small(m, n * key_row_bytes(missing, parent_cols))
     cond = None
     for i, cc in enumerate(child_cols):
-        e = c[cc] == p[f"__fk_{i}"]
+        e = c[cc] == m[f"__fk_{i}"]
         cond = e if cond is None else cond & e
-    return c.join(p, cond, "left_anti")
+    return c.join(m, cond, "left_semi")
 
 
 @dataclass(frozen=True)
