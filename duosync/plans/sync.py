@@ -260,7 +260,7 @@ def sync_tables(spark: SparkSession, root: str, tables, *, dry_run: bool = False
                 mode: str | None = None, expand: bool = True, out: str | None = None,
                 audit: AuditStore | None = None, run_id: str | None = None, now: datetime | None = None,
                 done: frozenset = frozenset(), copies: Copies | None = None,
-                policies: DataFrame | None = None) -> RunResult:
+                policies: DataFrame | None = None, cycle_handling: str = "DISABLE_FK") -> RunResult:
     """Sync the listed tables and their ancestors, parents first.
 
     Each requested table must have an active policy.  Ancestors without one
@@ -268,7 +268,12 @@ def sync_tables(spark: SparkSession, root: str, tables, *, dry_run: bool = False
     out.  Tables with a BLOCKING compatibility issue are BLOCKED.  A FAILED
     table writes nothing; CONTINUE goes on and STOP ends the run, keeping the
     tables already synced.  ``done`` names tables a resumed run skips.
+    ``cycle_handling`` DISABLE_FK syncs FK cycles and relies on the write
+    checks; BLOCK excludes every table of a component holding a cycle that
+    is not deferrable.
     """
+    if cycle_handling not in ("DISABLE_FK", "BLOCK"):
+        raise ValueError("cycle_handling is DISABLE_FK or BLOCK")
     if error_mode not in ("CONTINUE", "STOP"):
         raise ValueError("error_mode is CONTINUE or STOP")
     now = now or utc_now()
@@ -295,12 +300,20 @@ def sync_tables(spark: SparkSession, root: str, tables, *, dry_run: bool = False
                 "priority"), allowMissingColumns=True)
     run_policies = _cut(run_policies)
     nodes = run_policies.groupBy("table_name").agg(F.min("priority").alias("priority"))
+    cycle_blocked: set = set()
     if len(requested) == 1 and not expand:
         ordered = [(requested[0], requested[0])]
     else:
-        order = graph.run_order(graph.dependency_components(edges, nodes), graph.dependency_levels(edges, nodes))
+        comps = graph.dependency_components(edges, nodes)
+        levels = graph.dependency_levels(edges, nodes)
+        order = graph.run_order(comps, levels)
         ordered = [(r["table_name"], r["component"]) for r in
                    order.orderBy("cluster_rank", "order_in_cluster").select("table_name", "component").collect()]
+        if cycle_handling == "BLOCK":
+            report = graph.cycle_report(fk_constraints(spark, root), nodes, levels, comps, handlings=("BLOCK",))
+            hit = report.filter(F.col("excluded")).join(comps, "table_name").select("component").distinct()
+            cycle_blocked = {r["table_name"] for r in comps.join(hit, "component", "left_semi")
+                             .select("table_name").collect()}
     # Keys held by different rows are found by each table's own diff pass.
     issues = catalog_issues(spark, root, check_data=False).join(nodes.select("table_name"), "table_name", "left_semi")
     blocked = {r["table_name"] for r in issues.filter(F.col("severity") == BLOCKING)
@@ -319,6 +332,8 @@ def sync_tables(spark: SparkSession, root: str, tables, *, dry_run: bool = False
             o = TableOutcome(name, "DONE_EARLIER", {}, None, "synced by the resumed run")
         elif name in blocked:
             o = TableOutcome(name, BLOCKED, {}, None, "blocking compatibility issue")
+        elif name in cycle_blocked:
+            o = TableOutcome(name, BLOCKED, {}, None, "FK cycle that is not deferrable")
         elif copies.get(name, "A") is None or copies.get(name, "B") is None:
             o = TableOutcome(name, NO_DATA, {}, None, "no copy of the table in the store")
         else:

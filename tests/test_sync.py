@@ -131,3 +131,22 @@ def test_odd_values_null_keys_separators_and_empty_strings(spark, tmp_path):
     _, out, _ = _run(spark, root, ["ACCOUNT"], tmp_path, expand=False)
     new_b = {r.account_id: r.email for r in spark.read.parquet(out["ACCOUNT"].paths[("ACCOUNT", "B")]).collect()}
     assert new_b[3] == "" and new_b[1] == "c" and None in new_b
+
+
+def test_block_handling_excludes_the_whole_cycle_component(spark, tmp_path):
+    import os
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from tests.fixtures import FKS
+    root = make_store(accounts=([acc(1)], [acc(1)]), purchases=([pur(1, 1)], [pur(1, 1)]))
+    # Made-up constraint closing a cycle ACCOUNT -> PURCHASE -> ACCOUNT, not deferrable.
+    fks = [(*f, False, "ENABLED") for f in FKS] + [
+        ("FK_ACCOUNT_LAST_PURCHASE", "ACCOUNT", "PURCHASE", ["ACCOUNT_ID"], ["PURCHASE_ID"], False, "ENABLED")]
+    schema = pq.read_schema(os.path.join(root, "fk_constraint.parquet"))
+    cols = list(zip(*fks))
+    pq.write_table(pa.table([pa.array(list(c), type=f.type) for c, f in zip(cols, schema)], schema=schema),
+                   os.path.join(root, "fk_constraint.parquet"))
+    run, out, _ = _run(spark, root, ["PURCHASE"], tmp_path, dry_run=True, cycle_handling="BLOCK")
+    assert out["PURCHASE"].outcome == "BLOCKED" and out["ACCOUNT"].outcome == "BLOCKED"
+    run2, out2, _ = _run(spark, root, ["PURCHASE"], tmp_path / "disable", dry_run=True)
+    assert out2["PURCHASE"].outcome == "SUCCESS" and out2["ACCOUNT"].outcome == "SUCCESS"
