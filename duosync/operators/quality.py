@@ -101,3 +101,24 @@ def schema_conformance(df: DataFrame, declared: list[dict]) -> DataFrame:
             for i, (n, p, _) in enumerate(checks)])).alias("s")).select("s.*").filter(F.col("bad_rows") > 0)
         out = out.unionByName(stacked)
     return out
+
+
+def offending_rows(df: DataFrame, declared: list[dict]) -> DataFrame:
+    """Rows of one file a target would reject: NULL in a required column or a
+    text longer than its declared length, with the list of problems found."""
+    by_upper = {f.name.upper(): f for f in df.schema.fields}
+    tags = []
+    for d in sorted(declared, key=lambda r: r["column_id"]):
+        f = by_upper.get(d["column_name"].upper())
+        if f is None:
+            continue
+        col = F.col(f.name)
+        if d["nullable"] == "N":
+            tags.append(F.when(col.isNull(), F.lit(f"NULL_IN_REQUIRED:{d['column_name']}")))
+        if (d["data_type"].upper() in _BOUNDED_TEXT and d["data_length"] is not None
+                and isinstance(f.dataType, T.StringType)):
+            tags.append(F.when(F.length(col) > d["data_length"], F.lit(f"TOO_LONG:{d['column_name']}")))
+    if not tags:
+        return df.withColumn("problems", F.array().cast("array<string>")).filter(F.lit(False))
+    found = F.filter(F.array(*tags), lambda x: x.isNotNull())
+    return df.withColumn("problems", found).filter(F.size("problems") > 0)

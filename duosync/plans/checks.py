@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from duosync.operators.diff import plan_table
 from duosync.operators.apply import change_set, semi_join
 from duosync.operators import quality
-from duosync.operators.quality import repeated_keys, schema_conformance
+from duosync.operators.quality import offending_rows, repeated_keys, schema_conformance
 from duosync.operators.references import ColumnLimit, fk_violations, missing_parents, write_violations
 from duosync.operators.volume import gap_rows, row_counts, table_checksum, volume_verdicts
 from duosync.functions.ranking import global_position
 from duosync.plans.context import BUSINESS_TABLES, table_context
 from duosync.policy import INSERT_TO_B, UPDATE_TO_B
 from duosync.sources.catalog import catalog_columns, fk_constraints, remembered
-from duosync.sources.files import column_map, read_side, try_read_side
+from duosync.session import workspace_dir
+from duosync.sources.audit import new_id
+from duosync.sources.files import column_map, read_side, side_file, try_read_side
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -106,9 +108,16 @@ def exact_count_gap_business(spark: SparkSession, root: str) -> DataFrame:
         "table_name", "rows_a", "rows_b", "diff", "diff_pct", "rank")
 
 
-def export_schema_conformance(spark: SparkSession, root: str) -> DataFrame:
-    """Each business file against its side's catalog declaration."""
+def export_schema_conformance(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Each business file against its side's catalog declaration.
+
+    Rows with a missing required value or a too-long text are also written
+    to a quarantine folder (``<workspace>/quarantine/<id>`` unless given),
+    one dataset per file, with the problems found, so that a sync can leave
+    them out or a team can repair them.
+    """
     cols = catalog_columns(spark, root).filter(F.col("table_name").isin(*BUSINESS_TABLES)).collect()
+    quarantine = quarantine or f"{workspace_dir(spark)}/quarantine/{new_id('conformance')}"
     parts = []
     for t in BUSINESS_TABLES:
         for s in ("A", "B"):
@@ -116,6 +125,8 @@ def export_schema_conformance(spark: SparkSession, root: str) -> DataFrame:
             declared = [r.asDict() for r in cols if r["table_name"] == t and r["side"] == s]
             if df is None:
                 continue
+            offending_rows(df, declared).write.mode("errorifexists").parquet(
+                f"{quarantine}/{side_file(t, s)}.parquet")
             parts.append(schema_conformance(df, declared).select(
                 F.lit(t).alias("table_name"), F.lit(s).alias("side"), "column_name", "problem", "bad_rows"))
     return _union(parts)

@@ -35,7 +35,9 @@ from duosync.policy import (
 )
 from duosync.session import cut_lineage, workspace_dir
 from duosync.sources.audit import AuditStore, new_id, utc_now
-from duosync.sources.catalog import active_policies, catalog_tables, fk_constraints, sync_policies
+from duosync.sources.catalog import (
+    active_policies, catalog_tables, fk_constraints, forget_lookups, sync_policies,
+)
 from duosync.sources.files import column_map, side_file, try_read_side
 
 SUCCESS = "SUCCESS"
@@ -274,6 +276,8 @@ def sync_tables(spark: SparkSession, root: str, tables, *, dry_run: bool = False
     """
     if cycle_handling not in ("DISABLE_FK", "BLOCK"):
         raise ValueError("cycle_handling is DISABLE_FK or BLOCK")
+    # A run reads the control tables afresh, then reuses per-table metadata.
+    forget_lookups()
     if error_mode not in ("CONTINUE", "STOP"):
         raise ValueError("error_mode is CONTINUE or STOP")
     now = now or utc_now()

@@ -17,6 +17,11 @@ from duosync.sources.files import read_table
 _LOOKUPS: dict = {}
 
 
+def forget_lookups() -> None:
+    """Drop remembered metadata, so the next lookups read the control tables again."""
+    _LOOKUPS.clear()
+
+
 def remembered(spark: SparkSession, root: str, what: str, table: str, fetch):
     """``fetch()`` once per application, store folder, kind of lookup and table."""
     k = (spark.sparkContext.applicationId, root, what, table)

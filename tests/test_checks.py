@@ -35,3 +35,15 @@ def test_checksum_ignores_order_and_sees_edits(spark):
                            .otherwise(F.col("notes")))
     assert table_checksum(edited).first()["checksum"] != base["checksum"]
     assert table_checksum(df.union(df.limit(1))).first()["checksum"] != base["checksum"]
+
+
+def test_export_conformance_quarantines_offending_rows(spark, tmp_path):
+    from tests.fixtures import acc, make_store
+    # Made-up rows: one name over the declared 100 characters, one missing required name.
+    root = make_store(accounts=([acc(1, "N" * 101), acc(2, None), acc(3, "ok")], [acc(3, "ok")]))
+    out = k.export_schema_conformance(spark, root, quarantine=str(tmp_path / "q"))
+    got = {(r.side, r.column_name, r.problem): r.bad_rows for r in out.collect()}
+    assert got[("A", "FULL_NAME", "TOO_LONG")] == 1 and got[("A", "FULL_NAME", "NULL_IN_REQUIRED")] == 1
+    q = spark.read.parquet(str(tmp_path / "q" / "account_a.parquet"))
+    assert sorted(r.account_id for r in q.collect()) == [1, 2]
+    assert spark.read.parquet(str(tmp_path / "q" / "account_b.parquet")).count() == 0
