@@ -20,14 +20,6 @@ DISPLAY_VALUE_CHARS = 200
 DISPLAY_TOTAL_CHARS = 4000
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, key) -> Column:
-    cond = None
-    for k in key:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def semi_join(df: DataFrame, keys: DataFrame, key, how: str = "left_semi",
               key_rows: int | None = None) -> DataFrame:
     """``left_semi``/``left_anti`` join on the key columns, NULL matching NULL.

@@ -30,10 +30,6 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def business_keys(spark: SparkSession, root: str) -> dict[str, tuple[str, ...]]:
-    return {t: table_context(spark, root, t).spec.key for t in BUSINESS_TABLES}
-
-
 def key_uniqueness(spark: SparkSession, root: str) -> DataFrame:
     """Whether each business table's key is unique on each side (exact repeats allowed)."""
     parts = []

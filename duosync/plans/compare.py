@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duosync.operators.apply import apply_changes, apply_upsert, change_set, conflict_log, pk_display
+from duosync.operators.apply import (
+    apply_inserts, apply_updates, apply_upsert, change_set, conflict_log, pk_display,
+)
 from duosync.operators.diff import (
     counter_columns, plan_table, resolution, resolve_conflicts, sync_counters, table_diff,
 )
@@ -175,16 +177,14 @@ def apply_inserts_products_b(spark: SparkSession, root: str) -> DataFrame:
     """New B product copy after adding the products only A has; B's rows unchanged."""
     ctx = table_context(spark, root, "PRODUCT")
     plan = resolve_conflicts(table_diff(ctx.a, ctx.b, ctx.spec), "BIDIRECTIONAL", "ERROR_ON_CONFLICT")
-    changes = change_set(ctx.a, plan, ctx.spec, [INSERT_TO_B])
-    return apply_changes(ctx.b, changes, ctx.spec, INSERT_TO_B, UPDATE_TO_B)
+    return apply_inserts(ctx.b, ctx.a, plan, ctx.spec, INSERT_TO_B)
 
 
 def apply_updates_accounts_b(spark: SparkSession, root: str) -> DataFrame:
     """New B account copy after overwriting differing accounts with A's synced values."""
     ctx = table_context(spark, root, "ACCOUNT")
     plan = plan_table(ctx.a, ctx.b, ctx.spec, "BIDIRECTIONAL", "SOURCE_A_WINS")
-    changes = change_set(ctx.a, plan, ctx.spec, [UPDATE_TO_B])
-    return apply_changes(ctx.b, changes, ctx.spec, INSERT_TO_B, UPDATE_TO_B)
+    return apply_updates(ctx.b, ctx.a, plan, ctx.spec, UPDATE_TO_B)
 
 
 def apply_upsert_purchase_lines_a(spark: SparkSession, root: str) -> DataFrame:
