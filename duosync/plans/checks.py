@@ -372,3 +372,52 @@ UNION ALL
 SELECT account_id, 'EMAIL', 'NULL_REQUIRED' FROM bound
 WHERE email IS NULL AND (SELECT nullable FROM lim WHERE column_name = 'EMAIL') = 'N'
 """
+
+
+def _conformance_sql() -> str:
+    parts = []
+    for t, (f, _) in BUSINESS_KEY_COLUMNS.items():
+        for s in ("A", "B"):
+            v = f"{f}_{s.lower()}"
+            parts.append(f"""
+SELECT '{t}' AS table_name, '{s}' AS side, upper(column_name) AS file_col, data_type AS file_type
+FROM information_schema.columns WHERE table_name = '{v}'""")
+    files = "UNION ALL".join(parts)
+    values = "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, '{s}' AS side, upper(col) AS file_col, val "
+        f"FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM {f}_{s.lower()}) ON COLUMNS(*) INTO NAME col VALUE val) u"
+        for t, (f, _) in BUSINESS_KEY_COLUMNS.items() for s in ("A", "B"))
+    return f"""
+WITH files AS ({files}),
+     decl AS (SELECT DISTINCT side, table_name, column_name, column_id, data_type, data_length, nullable
+              FROM catalog_column
+              WHERE table_name IN ('ACCOUNT', 'PRODUCT', 'PURCHASE', 'PURCHASE_LINE')),
+     pairs AS (SELECT d.*, f.file_type FROM decl d
+               JOIN files f ON f.table_name = d.table_name AND f.side = d.side AND f.file_col = upper(d.column_name)),
+     vals AS ({values})
+SELECT d.table_name, d.side, d.column_name, 'MISSING_IN_FILE' AS problem, 0 AS bad_rows FROM decl d
+WHERE NOT EXISTS (SELECT 1 FROM files f WHERE f.table_name = d.table_name AND f.side = d.side
+                  AND f.file_col = upper(d.column_name))
+UNION ALL
+SELECT f.table_name, f.side, f.file_col, 'EXTRA_IN_FILE', 0 FROM files f
+WHERE NOT EXISTS (SELECT 1 FROM decl d WHERE d.table_name = f.table_name AND d.side = f.side
+                  AND upper(d.column_name) = f.file_col)
+UNION ALL
+SELECT table_name, side, column_name, 'TYPE_INCOMPATIBLE', 0 FROM pairs
+WHERE (data_type = 'NUMBER' AND NOT (file_type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT')
+                                     OR file_type LIKE 'DECIMAL%'))
+   OR (data_type IN ('VARCHAR2', 'NVARCHAR2', 'CHAR', 'CLOB') AND file_type <> 'VARCHAR')
+   OR ((data_type = 'DATE' OR data_type LIKE 'TIMESTAMP%') AND file_type NOT LIKE 'TIMESTAMP%')
+UNION ALL
+SELECT p.table_name, p.side, p.column_name, 'NULL_IN_REQUIRED', count(*) FROM pairs p
+JOIN vals v ON v.table_name = p.table_name AND v.side = p.side AND v.file_col = upper(p.column_name)
+WHERE p.nullable = 'N' AND v.val IS NULL GROUP BY ALL
+UNION ALL
+SELECT p.table_name, p.side, p.column_name, 'TOO_LONG', count(*) FROM pairs p
+JOIN vals v ON v.table_name = p.table_name AND v.side = p.side AND v.file_col = upper(p.column_name)
+WHERE p.data_type IN ('VARCHAR2', 'NVARCHAR2', 'CHAR') AND p.file_type = 'VARCHAR'
+  AND length(v.val) > p.data_length GROUP BY ALL
+"""
+
+
+EXPORT_SCHEMA_CONFORMANCE_SQL = _conformance_sql()

@@ -13,6 +13,7 @@ CASES = [
     (k.fk_violations_purchase_lines, k.FK_VIOLATIONS_PURCHASE_LINES_SQL),
     (k.backfill_account_parents, k.BACKFILL_ACCOUNT_PARENTS_SQL),
     (k.multi_level_backfill_lines, k.MULTI_LEVEL_BACKFILL_LINES_SQL),
+    (k.export_schema_conformance, k.EXPORT_SCHEMA_CONFORMANCE_SQL),
 ]
 
 
