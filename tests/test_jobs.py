@@ -15,6 +15,7 @@ CASES = [
     (j.account_conflict_log, __import__("duosync.plans.compare", fromlist=["x"]).ACCOUNT_CONFLICT_LOG_SQL),
     (j.backfill_account_parents, k.BACKFILL_ACCOUNT_PARENTS_SQL),
     (k.write_violations_accounts, k.WRITE_VIOLATIONS_ACCOUNTS_SQL),
+    (j.business_insert_only_dry_run, j.BUSINESS_INSERT_ONLY_DRY_RUN_SQL),
 ]
 
 
@@ -34,3 +35,11 @@ def test_business_run_outcomes(spark):
     blocked = sum(1 for _, o in out.values() if o == "BLOCKED")
     failed = sum(1 for _, o in out.values() if o == "FAILED")
     assert (roll.total_tables, roll.excluded_tables, roll.failed_tables) == (4, blocked, failed)
+
+
+def test_volume_around_sync_reports_both_phases(spark):
+    rows = j.volume_around_sync(spark, store("sf0.001")).collect()
+    phases = {(r.phase, r.table_name): r for r in rows}
+    assert {p for p, _ in phases} == {"BEFORE", "AFTER"} and len(rows) == 8
+    # The account sync succeeds and inserts both ways, so both sides end with the same keys.
+    assert phases[("AFTER", "ACCOUNT")].verdict == "ALIGNED"
