@@ -2,7 +2,7 @@
 
 The key is the table's declared key on side A, else the policy's configured
 key; exclusions come from the policy and large objects from A's catalog
-types.  Only catalog metadata of the one table reaches the driver.
+types.  Only catalog metadata of the one table reaches the Spark driver.
 """
 
 from __future__ import annotations

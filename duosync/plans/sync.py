@@ -1,12 +1,12 @@
 """End-to-end sync jobs: one table, a list of tables with their FK ancestors, or
 every enabled table.
 
-Per table the driver runs a fixed sequence of distributed steps: plan
+Per table the Spark driver runs a fixed sequence of distributed steps: plan
 (diff + resolution, checkpointed once), counters and blocking check (one
 aggregate over the plan), conflict records, change sets, write checks
 (declared lengths, required columns, parent references with parent
 backfill), new copies of both sides and audit records.  Only counters and
-outcomes reach the driver.  Parquet has no in-place update: new copies are
+outcomes reach the Spark driver.  Parquet has no in-place update: new copies are
 written to new locations, and both sides are written only after every check
 of the table passed.  A run over several tables visits them parents first
 and reads the copies earlier tables wrote.
