@@ -18,6 +18,7 @@ CASES = [
     (c.apply_inserts_products_b, c.APPLY_INSERTS_PRODUCTS_B_SQL),
     (c.apply_updates_accounts_b, c.APPLY_UPDATES_ACCOUNTS_B_SQL),
     (c.apply_upsert_purchase_lines_a, c.APPLY_UPSERT_PURCHASE_LINES_A_SQL),
+    (c.lob_only_account_changes, c.LOB_ONLY_ACCOUNT_CHANGES_SQL),
 ]
 
 
