@@ -85,14 +85,25 @@ def table_diff(a: DataFrame, b: DataFrame, spec: SyncSpec, keep_repeats: bool =
 
 
 def direction_filter(diff: DataFrame, direction: str) -> DataFrame:
-    """A_TO_B drops INSERT_TO_A, B_TO_A drops INSERT_TO_B, BIDIRECTIONAL keeps both."""
-    if direction == "A_TO_B":
-        return diff.filter(~F.col("diff_type").eqNullSafe(F.lit(INSERT_TO_A)))
-    if direction == "B_TO_A":
-        return diff.filter(~F.col("diff_type").eqNullSafe(F.lit(INSERT_TO_B)))
+    """A_TO_B drops INSERT_TO_A, B_TO_A drops INSERT_TO_B, BIDIRECTIONAL keeps both.
+
+    When the diff carries the repeat and conflict flags, a dropped key that
+    is repeated or held by different rows stays as a marker with a NULL
+    ``diff_type``: the table's blocking and dedupe decisions still see it.
+    """
     if direction == "BIDIRECTIONAL":
         return diff
-    raise ValueError(f"cannot sync in direction {direction}")
+    if direction not in ("A_TO_B", "B_TO_A"):
+        raise ValueError(f"cannot sync in direction {direction}")
+    dropped = F.col("diff_type").eqNullSafe(F.lit(INSERT_TO_A if direction == "A_TO_B" else INSERT_TO_B))
+    flags = [c for c in ("conflicting_a", "conflicting_b", "repeated_a", "repeated_b") if c in diff.columns]
+    if not flags:
+        return diff.filter(~dropped)
+    marked = F.lit(False)
+    for c in flags:
+        marked = marked | F.coalesce(F.col(c), F.lit(False))
+    return (diff.withColumn("diff_type", F.when(dropped, F.lit(None).cast("string")).otherwise(F.col("diff_type")))
+            .filter(F.col("diff_type").isNotNull() | marked))
 
 
 def resolution(direction: str, strategy: str) -> tuple[str, str, str | None, bool]:
@@ -141,9 +152,15 @@ def mode_filter(plan: DataFrame, mode: str) -> DataFrame:
 
 def plan_table(a: DataFrame, b: DataFrame, spec: SyncSpec, direction: str, strategy: str,
                keep_repeats: bool = False) -> DataFrame:
-    """Diff, direction filter and resolution: every planned or standing row of a table."""
-    return resolve_conflicts(direction_filter(table_diff(a, b, spec, keep_repeats), direction),
-                             direction, strategy)
+    """Diff, direction filter and resolution: every planned or standing row of a table.
+
+    With ``keep_repeats`` the plan also keeps marker rows (NULL ``diff_type``
+    and ``action``) for repeated or conflicting keys that need no operation.
+    """
+    kept = direction_filter(table_diff(a, b, spec, keep_repeats), direction)
+    if not keep_repeats:
+        kept = kept.filter(F.col("diff_type").isNotNull())
+    return resolve_conflicts(kept, direction, strategy)
 
 
 def counter_columns(mode: str) -> list[Column]:

@@ -150,3 +150,12 @@ def test_block_handling_excludes_the_whole_cycle_component(spark, tmp_path):
     assert out["PURCHASE"].outcome == "BLOCKED" and out["ACCOUNT"].outcome == "BLOCKED"
     run2, out2, _ = _run(spark, root, ["PURCHASE"], tmp_path / "disable", dry_run=True)
     assert out2["PURCHASE"].outcome == "SUCCESS" and out2["ACCOUNT"].outcome == "SUCCESS"
+
+
+def test_one_way_sync_still_blocks_on_conflicting_rows_of_the_other_side(spark, tmp_path):
+    # Key 2 lives only on B, held by two different rows; A_TO_B never inserts it into A.
+    root = make_store(accounts=([acc(1)], [acc(1), acc(2, "X"), acc(2, "Y")]),
+                      policy_rows=__import__("tests.fixtures", fromlist=["x"]).policies(
+                          account_direction="A_TO_B"))
+    _, out, _ = _run(spark, root, ["ACCOUNT"], tmp_path, expand=False)
+    assert out["ACCOUNT"].outcome == "BLOCKED"
