@@ -111,13 +111,19 @@ def _align(rows: DataFrame, target: DataFrame) -> DataFrame:
         for f in target.schema.fields])
 
 
+def _carries(rows: DataFrame, columns) -> bool:
+    """Whether the rows hold every given column (an FK column left out of sync is not checked)."""
+    have = {c.upper() for c in rows.columns}
+    return all(c.upper() in have for c in columns)
+
+
 def _backfill(spark, root, copies: Copies, table: str, bound_for_b: DataFrame, seen: frozenset,
               depth: int, out: dict, failures: list):
     """Parents B lacks for rows bound for B, copied from A, repeated up the FK chain."""
     if depth > MAX_BACKFILL_DEPTH:
         raise RuntimeError(f"parent backfill deeper than {MAX_BACKFILL_DEPTH} levels")
     for fk in foreign_keys(spark, root, table):
-        if fk.parent == table or fk.parent in seen:
+        if fk.parent == table or fk.parent in seen or not _carries(bound_for_b, fk.child_columns):
             continue
         pa, pb = copies.get(fk.parent, "A"), copies.get(fk.parent, "B")
         if pa is None or pb is None:
@@ -188,7 +194,8 @@ def sync_table(spark: SparkSession, root: str, ctx: TableContext, *, copies: Cop
         # checked by the data check of the table, not row by row here.
         for fk in foreign_keys(spark, root, ctx.name):
             pa = copies.get(fk.parent, "A")
-            if to_a is not None and pa is not None and fk.parent != ctx.name:
+            if (to_a is not None and pa is not None and fk.parent != ctx.name
+                    and _carries(to_a, fk.child_columns)):
                 cc = column_map(to_a, fk.child_columns)
                 problems.append(fk_violations(to_a, pa, cc, column_map(pa, fk.parent_columns))
                                 .select(F.lit(f"A:FK:{fk.name}").alias("p")))
@@ -199,7 +206,7 @@ def sync_table(spark: SparkSession, root: str, ctx: TableContext, *, copies: Cop
             else:
                 for fk in foreign_keys(spark, root, ctx.name):
                     pb = copies.get(fk.parent, "B")
-                    if pb is not None and fk.parent != ctx.name:
+                    if pb is not None and fk.parent != ctx.name and _carries(to_b, fk.child_columns):
                         cc = column_map(to_b, fk.child_columns)
                         failures.append((fk, fk_violations(to_b, pb, cc, column_map(pb, fk.parent_columns))
                                          .select(*cc)))
