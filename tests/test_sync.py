@@ -159,3 +159,28 @@ def test_one_way_sync_still_blocks_on_conflicting_rows_of_the_other_side(spark,
                           account_direction="A_TO_B"))
     _, out, _ = _run(spark, root, ["ACCOUNT"], tmp_path, expand=False)
     assert out["ACCOUNT"].outcome == "BLOCKED"
+
+
+def test_gap_driven_sync_dry_runs_then_writes_only_gap_tables(spark, tmp_path):
+    import os
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from tests.fixtures import CATALOG_COLUMNS, KEYS, T0
+    from duosync.plans import jobs
+    root = make_store(accounts=([acc(1), acc(2)], [acc(1)]), products=([prod(1)], [prod(1)]))
+    # Made-up estimates: only ACCOUNT shows a gap (2 against 1 rows).
+    rows = [(side, t, "TABLE", KEYS[t], (2 if side == "A" else 1) if t == "ACCOUNT" else 10, T0)
+            for side in ("A", "B") for t in CATALOG_COLUMNS]
+    path = os.path.join(root, "catalog_table.parquet")
+    schema = pq.read_schema(path)
+    cols = list(zip(*rows))
+    pq.write_table(pa.table([pa.array(list(c), type=f.type) for c, f in zip(cols, schema)], schema=schema), path)
+    before = spark.conf.get("spark.duosync.workspace", None)
+    spark.conf.set("spark.duosync.workspace", str(tmp_path / "ws"))
+    try:
+        out = {(r.phase, r.table_name): r for r in jobs.gap_driven_sync(spark, root, real=True).collect()}
+    finally:
+        if before is not None:
+            spark.conf.set("spark.duosync.workspace", before)
+    assert set(out) == {("DRY_RUN", "ACCOUNT"), ("REAL", "ACCOUNT")}
+    assert out[("DRY_RUN", "ACCOUNT")].inserts_to_b == out[("REAL", "ACCOUNT")].inserts_to_b == 1
