@@ -184,3 +184,14 @@ def test_gap_driven_sync_dry_runs_then_writes_only_gap_tables(spark, tmp_path):
             spark.conf.set("spark.duosync.workspace", before)
     assert set(out) == {("DRY_RUN", "ACCOUNT"), ("REAL", "ACCOUNT")}
     assert out[("DRY_RUN", "ACCOUNT")].inserts_to_b == out[("REAL", "ACCOUNT")].inserts_to_b == 1
+
+
+def test_resume_after_stop_keeps_tables_already_synced(spark, tmp_path):
+    from duosync.plans import jobs
+    # Made-up rows: the product label bound for B exceeds its declared 200 characters.
+    root = make_store(accounts=([acc(1), acc(2)], [acc(1)]), products=([prod(1, "L" * 201)], []),
+                      purchases=([pur(1, 1)], [pur(1, 1)]), lines=([(1, 1, 1, 1)], []))
+    rows = {(r.attempt, r.table_name): r.outcome for r in jobs.resume_after_stop(spark, root).collect()}
+    assert rows[(1, "ACCOUNT")] == "SUCCESS" and rows[(1, "PRODUCT")] == "FAILED"
+    assert rows[(1, "PURCHASE")] == rows[(1, "PURCHASE_LINE")] == "NOT_RUN"
+    assert rows[(2, "ACCOUNT")] == "DONE_EARLIER" and rows[(2, "PRODUCT")] == "FAILED"
