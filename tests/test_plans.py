@@ -63,3 +63,20 @@ def test_hot_key_collapses_before_the_shuffle(spark):
     assert text.index("HashAggregate") < text.index("Exchange")
     hot = st.filter("k = 0").first()
     assert hot.copies_a == n // 3 and hot.a1 == hot.a1x
+
+
+def test_small_measured_change_set_is_broadcast_into_the_target(spark):
+    import re
+    from duosync.functions.sizing import measured_bytes
+    from duosync.operators.apply import apply_changes, change_set
+    from duosync.operators.diff import plan_table
+    from duosync.plans.context import table_context
+    from duosync.policy import INSERT_TO_B, UPDATE_TO_B
+    ctx = table_context(spark, store("sf0.001"), "PURCHASE_LINE")
+    plan = plan_table(ctx.a, ctx.b, ctx.spec, "BIDIRECTIONAL", "SOURCE_A_WINS").checkpoint(eager=True)
+    to_b = change_set(ctx.a, plan, ctx.spec, [INSERT_TO_B, UPDATE_TO_B]).checkpoint(eager=True)
+    new_b = apply_changes(ctx.b, to_b, ctx.spec, INSERT_TO_B, UPDATE_TO_B, target_unique=True,
+                          changes_bytes=measured_bytes(to_b))
+    text = plan_text(new_b)
+    assert "BroadcastHashJoin LeftOuter BuildRight" in text
+    assert not re.findall(r"^\(\d+\) Exchange", text, re.M)
