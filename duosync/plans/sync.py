@@ -309,7 +309,7 @@ def sync_tables(spark: SparkSession, root: str, tables, *, dry_run: bool = False
             enrolled.filter(F.col("action") == "FK_PARENT_ENROLLED").select(
                 "table_name", F.lit("Y").alias("enabled"), "direction", "sync_mode", "conflict_strategy",
                 "priority"), allowMissingColumns=True)
-    run_policies = _cut(run_policies)
+    run_policies = run_policies.persist()
     nodes = run_policies.groupBy("table_name").agg(F.min("priority").alias("priority"))
     cycle_blocked: set = set()
     if len(requested) == 1 and not expand:
@@ -330,6 +330,7 @@ def sync_tables(spark: SparkSession, root: str, tables, *, dry_run: bool = False
     blocked = {r["table_name"] for r in issues.filter(F.col("severity") == BLOCKING)
                .select("table_name").distinct().collect()}
     pol_by_name = {r["table_name"]: policy_from_row(r) for r in run_policies.collect()}
+    run_policies.unpersist()
 
     audit.append_rows(spark, "run", [{"run_id": run_id, "started_at": now, "dry_run": dry_run,
                                       "error_mode": error_mode, "sync_mode": mode, "status": "RUNNING",
