@@ -15,7 +15,8 @@ def sample_per_label(rows: DataFrame, label: str, size: int) -> DataFrame:
     """About ``size`` rows of each label, or all where there are fewer; rows without a label are left out.
 
     A row is taken by the hash of its ``doc_id`` alone, so the sample is the same in every run.
+    There are few labels, hence their counts are sent to all tasks and no other row moves.
     """
     counts = rows.where(F.col(label).isNotNull()).groupBy(label).agg(F.count(F.lit(1)).alias("in_all"))
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("sample")), 33) / F.lit(float(1 << 31))
-    return rows.join(counts, label).where(draw * F.col("in_all") < size).drop("in_all")
+    return rows.join(F.broadcast(counts), label).where(draw * F.col("in_all") < size).drop("in_all")

@@ -33,11 +33,11 @@ from duosync.session import cut_lineage
 from duosync.sources.files import read_table
 
 IN_WORD = bytes_outside((0x09, 0x0D), (0x20, 0x20))
-MISSED_LINKS = 1e-9
+MISSED_LINKS = 1e-6
 
 
 def sketch_size(percent: int) -> int:
-    """How many values to retain so that similar sets share half of them, but for one pair in 10^9.
+    """How many values to retain so that similar sets share half of them, but for one pair in a million.
 
     Each value of the union's sketch is shared with the probability of the similarity; this is
     the Chernoff bound for less than half being so.
@@ -63,22 +63,22 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
 
 
 def _with_sets(docs: DataFrame, words: int, keep: int | None) -> DataFrame:
-    """``doc_id, n_shingles, class, shingles`` with the ``keep`` least shingles, or all; no class without words."""
+    """``doc_id, n_shingles, digest, shingles`` with the ``keep`` least shingles, or all; no digest without words."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for batch in batches:
-            sizes, classes, kept = [], [], []
+            sizes, digests, kept = [], [], []
             for one in _shingle_sets(batch.column(1), words, powers):
                 sizes.append(len(one))
-                classes.append(blake2b(one.tobytes(), digest_size=16).digest() if len(one) else None)
+                digests.append(blake2b(one.tobytes(), digest_size=16).digest() if len(one) else None)
                 kept.append(one[:keep])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(classes, pa.binary()), _lists(kept)],
-                ["doc_id", "n_shingles", "class", "shingles"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), _lists(kept)],
+                ["doc_id", "n_shingles", "digest", "shingles"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        read, "doc_id long, n_shingles long, class binary, shingles array<long>")
+        read, "doc_id long, n_shingles long, digest binary, shingles array<long>")
 
 
 def _possible_classes(sketches: DataFrame) -> DataFrame:
@@ -167,17 +167,19 @@ def mark_near_duplicates(docs: DataFrame, words: int, percent: int) -> DataFrame
     """
     keep = sketch_size(percent)
     read = cut_lineage(_with_sets(docs, words, keep))
-    classes = cut_lineage(read.where(F.col("class").isNotNull()).groupBy("class").agg(F.min("doc_id").alias("doc_id")))
-    sketches = read.join(classes, ["class", "doc_id"], "left_semi")
+    # Short numbers for the classes keep the lists small; the checkpoint makes them final.
+    classes = cut_lineage(read.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+                          .withColumn("class", F.monotonically_increasing_id()))
+    sketches = read.select("digest", "doc_id", "shingles").join(classes, ["digest", "doc_id"]).select("class", "shingles")
     possible = cut_lineage(classes.join(_possible_classes(sketches), "class", "left_semi"))
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(possible.select("doc_id"), "doc_id", "left_semi")
-    sets = cut_lineage(_with_sets(texts, words, None).join(possible.select("class"), "class", "left_semi")
+    sets = cut_lineage(_with_sets(texts, words, None).join(possible.select("digest", "class"), "digest")
                        .select("class", "shingles").dropDuplicates(["class"]))
 
     groups = classes.join(_connected_classes(sets, percent, keep), "class", "left").withColumn("component", F.coalesce("component", "class"))
     first = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    labels = groups.join(first, "component").select("class", "component_id")
-    return (read.select("doc_id", "n_shingles", "class").join(labels, "class", "left")
+    labels = groups.join(first, "component").select("digest", "component_id")
+    return (read.select("doc_id", "n_shingles", "digest").join(labels, "digest", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 

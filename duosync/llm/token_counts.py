@@ -44,7 +44,7 @@ class PrefixCounts:
 
     def __init__(self, pieces: dict[str, float]) -> None:
         self.pieces = pieces
-        self.longest = max(map(len, pieces), default=1)
+        self.endings = {piece[i:]: False for piece in pieces for i in range(len(piece))} | dict.fromkeys(pieces, True)
         self.merges = _Remembered(self._merges)
         self.fitting = _Remembered(self._fit)
         self.words: dict[str, int] = {}
@@ -94,16 +94,22 @@ class PrefixCounts:
             shared += 1
         self.text, counts, last = text, self.upto, self.last
         del counts[shared + 1:], last[shared + 1:]
+        endings, fitting = self.endings, self.fitting
         for end in range(shared + 1, len(text) + 1):
-            for start in range(max(0, end - self.longest), end):
+            start = end - 1
+            token = text[start:end]
+            whole = endings.get(token)
+            # Only one piece fits; longer ones are tried while some piece ends like this.
+            while whole is not None and not (whole and (not start or fitting[last[start], token])):
+                start -= 1
                 token = text[start:end]
-                if token in self.pieces and (not start or self.fitting[last[start], token]):
-                    counts.append(counts[start] + 1)
-                    break
-            else:
+                whole = endings.get(token) if start >= 0 else None
+            if whole is None:
                 # A character the vocabulary lacks becomes its bytes and merges with nothing.
-                token = text[end - 1]
-                counts.append(counts[-1] + len(token.encode("utf-8", "surrogatepass")))
+                start, token = end - 1, text[end - 1]
+                counts.append(counts[start] + len(token.encode("utf-8", "surrogatepass")))
+            else:
+                counts.append(counts[start] + 1)
             last.append(token)
         return counts
 

@@ -180,15 +180,17 @@ def fit_scale(weights: np.ndarray, n_words: np.ndarray, toxic: np.ndarray) -> li
     return factors.tolist()
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The probability that each text is toxic.
 
-    ``docs`` needs ``doc_id`` and ``text``, ``labelled`` also ``toxic`` (0, 1 or null for unknown);
-    other columns are not read.  At most about 2,000 texts of each label are learned from.  Null and
+    ``docs`` needs ``doc_id`` and ``text``, ``labels`` has ``toxic`` (0, 1 or null for unknown) for
+    some ``doc_id``; other columns are not read.  At most about 2,000 texts of each label are learned from.  Null and
     empty texts get the score of a text without a matching clause; without labels of both kinds
     every score is 0.5.  Returns ``doc_id, score, predicted`` (1 from a score of 0.7 on).
     """
-    sample = cut_lineage(sample_per_label(labelled, "toxic", TEXTS_PER_LABEL).select("doc_id", "text", F.col("toxic").cast("long")))
+    # About 4,000 rows at most, whatever the number of labels.
+    chosen = sample_per_label(labels.select("doc_id", F.col("toxic").cast("long")), "toxic", TEXTS_PER_LABEL)
+    sample = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     grammar = Grammar(learn_insults(sample))
     known = clause_weights(sample, grammar).join(sample.select("doc_id", "toxic"), "doc_id").orderBy("doc_id").toPandas()
     factors = fit_scale(*(known[c].to_numpy(float) for c in ("weight", "n_words", "toxic"))) if known["toxic"].nunique() > 1 else [0.0] * 3
@@ -201,6 +203,5 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """The toxicity of every one of ``documents``; a third of the labels is held out to measure it."""
     docs = read_table(spark, root, "documents")
-    labelled = (docs.where(~held_out()).select("doc_id", "text")
-                .join(read_table(spark, root, "labels").select("doc_id", "toxic"), "doc_id"))
-    return score_toxicity(docs, labelled).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+    labels = read_table(spark, root, "labels").where(~held_out())
+    return score_toxicity(docs, labels).select("doc_id", held_out().alias("held_out"), "score", "predicted")
