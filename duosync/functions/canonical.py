@@ -28,6 +28,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from duosync.functions.times import time_text, utc
+
 NULL_TEXT = "<NULL>"
 SEPARATOR = "~~"
 
@@ -70,11 +72,11 @@ def value_text(c: Column, dtype: T.DataType, lob: bool = False) -> Column:
     if isinstance(dtype, T.BooleanType):
         return F.when(c, F.lit("1")).when(~c, F.lit("0"))
     if isinstance(dtype, T.TimestampNTZType):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        return time_text(c)
     if isinstance(dtype, T.TimestampType):
-        return F.date_format(F.to_utc_timestamp(c, F.current_timezone()), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        return time_text(utc(c))
     if isinstance(dtype, T.DateType):
-        return F.date_format(c.cast("timestamp_ntz"), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        return F.concat(c.cast("string"), F.lit(" 00:00:00.000000"))
     if isinstance(dtype, T.BinaryType):
         return F.upper(F.sha2(c, 256)) if lob else F.upper(F.hex(c))
     if isinstance(dtype, T.StringType):

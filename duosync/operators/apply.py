@@ -15,10 +15,6 @@ from duosync.functions.sizing import broadcast_if_small, key_row_bytes
 from duosync.operators.fingerprint import SyncSpec
 from duosync.policy import CONFLICT_CANDIDATE
 
-# Limits of the readable key text in conflict records: per value, and overall.
-DISPLAY_VALUE_CHARS = 200
-DISPLAY_TOTAL_CHARS = 4000
-
 
 def semi_join(df: DataFrame, keys: DataFrame, key, how: str = "left_semi",
               key_rows: int | None = None) -> DataFrame:
@@ -136,12 +132,8 @@ def apply_upsert(target: DataFrame, source: DataFrame, plan: DataFrame, spec: Sy
 
 
 def pk_display(df: DataFrame, key) -> Column:
-    """Readable key ``K1=v1, K2=v2``: upper-case names, each value cut to 200
-    characters and the whole text to 4,000."""
-    parts = [F.concat(F.lit(f"{k.upper()}="),
-                      F.coalesce(F.substring(df[k].cast("string"), 1, DISPLAY_VALUE_CHARS), F.lit("NULL")))
-             for k in key]
-    return F.substring(F.concat_ws(", ", *parts), 1, DISPLAY_TOTAL_CHARS)
+    """Readable key ``K1=v1, K2=v2`` with upper-case names and whole values."""
+    return F.concat_ws(", ", *[F.concat(F.lit(f"{k.upper()}="), F.coalesce(df[k].cast("string"), F.lit("NULL"))) for k in key])
 
 
 def row_json(df: DataFrame, cols) -> Column:

@@ -106,7 +106,7 @@ def node_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             .join(n.withColumnRenamed("table_name", "parent"), "parent", "left_semi"))
 
 
-def dependency_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def dependency_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Undirected connected components by minimum-label propagation.
 
     ``nodes`` has ``table_name, priority``.  ``component`` is the smallest
@@ -118,7 +118,7 @@ def dependency_components(edges: DataFrame, nodes: DataFrame, max_rounds: int =
     und = _cut(e.select(F.col("child").alias("src"), F.col("parent").alias("dst")).unionByName(
         e.select(F.col("parent").alias("src"), F.col("child").alias("dst"))).distinct())
     labels = nodes.select("table_name", F.col("table_name").alias("component")).distinct()
-    for _ in range(max_rounds):
+    while True:
         prop = und.join(labels, und["src"] == labels["table_name"]).select(
             F.col("dst").alias("table_name"), F.col("component").alias("offer"))
         best = prop.groupBy("table_name").agg(F.min("offer").alias("offer"))

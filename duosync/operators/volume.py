@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from duosync.functions.times import wall_clock
 
 from duosync.functions.canonical import comparison_hashes
 from duosync.functions.ranking import global_position
@@ -35,17 +36,15 @@ def row_counts(frames: dict[tuple[str, str], DataFrame | None]) -> DataFrame:
 
 
 def gap_rows(counts: DataFrame) -> DataFrame:
-    """From (table_name, rows_a, rows_b): diff = b - a and its percentage of the larger side."""
-    diff = F.col("rows_b") - F.col("rows_a")
-    return counts.withColumn("diff", diff.cast("bigint")).withColumn(
-        "diff_pct", F.when(F.col("diff").isNotNull(),
-                           F.try_divide(F.abs(F.col("diff")) * F.lit(100).cast("decimal(20,0)"),
-                                        F.greatest("rows_a", "rows_b").cast("decimal(20,0)"))))
+    """From (table_name, rows_a, rows_b): diff = b - a and its percentage of the larger side.
 
-
-def _round_pct(df: DataFrame) -> DataFrame:
-    # Decimal arithmetic then HALF_UP rounding: "half away from zero" on exact values.
-    return df.withColumn("diff_pct", F.round(F.col("diff_pct"), 2).cast("double"))
+    The percentage is rounded once, half away from zero, to 2 decimals: in hundredths, twice the
+    share plus one is halved in whole numbers.  It is NULL if both sides are empty.
+    """
+    larger = "cast(greatest(rows_a, rows_b) as decimal(25,0))"
+    hundredths = F.expr(f"(cast(abs(diff) as decimal(25,0)) * 20000 + {larger}) div (2 * {larger})")
+    return (counts.withColumn("diff", (F.col("rows_b") - F.col("rows_a")).cast("bigint"))
+            .withColumn("diff_pct", F.when(F.greatest("rows_a", "rows_b") > 0, hundredths.cast("double") / 100)))
 
 
 def count_gap_base(tables: DataFrame) -> DataFrame:
@@ -57,7 +56,7 @@ def count_gap_base(tables: DataFrame) -> DataFrame:
 
 def count_gap_detail(tables: DataFrame) -> DataFrame:
     """Common tables whose estimates differ or are missing, largest absolute gap first."""
-    g = _round_pct(gap_rows(count_gap_base(tables)))
+    g = gap_rows(count_gap_base(tables))
     g = g.filter(~(F.col("rows_a").isNotNull() & F.col("rows_b").isNotNull()
                    & (F.col("rows_a") == F.col("rows_b"))))
     flag = (F.when(F.col("rows_a").isNotNull() & F.col("rows_b").isNotNull(), F.lit("DIFF"))
@@ -85,7 +84,7 @@ def stats_freshness(tables: DataFrame, now: datetime, max_age_hours: int) -> Dat
     newest = tables.agg(
         F.max(F.when(F.col("side") == "A", F.col("last_analyzed"))).alias("newest_a"),
         F.max(F.when(F.col("side") == "B", F.col("last_analyzed"))).alias("newest_b"))
-    cutoff = F.lit(now).cast("timestamp_ntz") - F.make_dt_interval(hours=F.lit(max_age_hours))
+    cutoff = wall_clock(now) - F.make_dt_interval(hours=F.lit(max_age_hours))
 
     def recent(c):
         return F.col(c).isNotNull() & (F.col(c) >= cutoff)

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duosync.functions.times import wall_clock
 from duosync.operators import compat
 from duosync.operators.quality import repeated_keys
 from duosync.plans.context import BUSINESS_TABLES, table_context
@@ -72,7 +73,7 @@ def run_compatibility_check(spark: SparkSession, root: str, audit: AuditStore |
     now = now or utc_now()
     check_id = check_id or new_id("check", now)
     issues = catalog_issues(spark, root).withColumn("check_id", F.lit(check_id)).withColumn(
-        "logged_at", F.lit(now).cast("timestamp_ntz"))
+        "logged_at", wall_clock(now))
     audit.append("issue", issues)
     stored = audit.read(spark, "issue").filter(F.col("check_id") == check_id)
     blocked = not stored.filter(F.col("severity") == compat.BLOCKING).isEmpty()

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duosync.functions.times import wall_clock
 from duosync.operators import volume
 from duosync.plans.catalog import audit_store
 from duosync.sources.audit import AuditStore, new_id, utc_now
@@ -32,9 +33,9 @@ def store_gap_report(spark: SparkSession, root: str, audit: AuditStore | None =
     tables = catalog_tables(spark, root)
     detail = volume.count_gap_detail(tables)
     audit.append("gap_detail", detail.withColumn("report_id", F.lit(report_id))
-                 .withColumn("created_at", F.lit(now).cast("timestamp_ntz")))
+                 .withColumn("created_at", wall_clock(now)))
     audit.append("gap_report", volume.count_gap_summary(tables).withColumn("report_id", F.lit(report_id))
-                 .withColumn("created_at", F.lit(now).cast("timestamp_ntz")))
+                 .withColumn("created_at", wall_clock(now)))
     return report_id, audit.read(spark, "gap_detail").filter(F.col("report_id") == report_id)
 
 

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duosync.functions.ranking import global_position
+from duosync.functions.times import wall_clock
 from duosync.operators import retention
 from duosync.operators.apply import apply_changes, change_set, pk_display
 from duosync.operators.compat import extend_policies
 from duosync.operators.diff import plan_table
 from duosync.operators.quality import repeated_keys
 from duosync.operators.runs import run_rollup
-from duosync.operators.volume import count_gap_detail, gap_candidates as pick_gap_candidates
+from duosync.operators.volume import count_gap_detail
 from duosync.plans.catalog import audit_store
 from duosync.plans.checks import account_backfill, volume_check
 from duosync.plans.context import BUSINESS_TABLES, table_context
@@ -138,13 +139,13 @@ def sync_all_enabled_tables(spark: SparkSession, root: str) -> DataFrame:
 def gap_driven_sync(spark: SparkSession, root: str, real: bool = False) -> DataFrame:
     """Sync only the tables whose row estimates differ between sides.
 
-    Candidates come from the count-gap filters; tables without a policy get
+    Every table with differing estimates is taken, whatever its size; tables without a policy get
     the gap profile (BIDIRECTIONAL, INSERT, ERROR_ON_CONFLICT, priority 10).
     The candidates are always dry-run first; they are written only with
     ``real``.  One row per table and phase.
     """
     tables = catalog_tables(spark, root)
-    candidates = pick_gap_candidates(count_gap_detail(tables)).select("table_name")
+    candidates = count_gap_detail(tables).where("flag = 'DIFF'").select("table_name")
     policies = sync_policies(spark, root)
     profile = extend_policies(policies, tables, catalog_columns(spark, root)).filter(F.col("is_new"))
     new = profile.join(candidates, "table_name", "left_semi").select(
@@ -262,12 +263,12 @@ def backfill_account_parents(spark: SparkSession, root: str) -> DataFrame:
         F.lit(run_id).alias("run_id"), F.lit("ACCOUNT").alias("table_name"),
         F.lit("PARENT_BACKFILLED").alias("event_type"), F.lit("INFO").alias("severity"),
         pk_display(copy, ["account_id"]).alias("reference"), F.lit("for PURCHASE").alias("detail"),
-        F.lit(now).cast("timestamp_ntz").alias("logged_at")))
+        wall_clock(now).alias("logged_at")))
     audit.append("event", failed.select(
         F.lit(run_id).alias("run_id"), F.lit("PURCHASE").alias("table_name"),
         F.lit("PARENT_BACKFILL_FAILED").alias("event_type"), F.lit("ERROR").alias("severity"),
         pk_display(failed, ["account_id"]).alias("reference"), F.lit("parent missing on A").alias("detail"),
-        F.lit(now).cast("timestamp_ntz").alias("logged_at")))
+        wall_clock(now).alias("logged_at")))
     return copy
 
 

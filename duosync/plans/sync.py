@@ -20,6 +20,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duosync.functions.times import wall_clock
 from duosync.operators import graph
 from duosync.operators.apply import apply_changes, change_set, conflict_log, pk_display
 from duosync.operators.compat import BLOCKING, discover_tables
@@ -46,7 +47,6 @@ FAILED = "FAILED"
 BLOCKED = "BLOCKED"
 NO_DATA = "NO_DATA"
 NOT_RUN = "NOT_RUN"
-MAX_BACKFILL_DEPTH = 50
 
 
 class Copies:
@@ -118,10 +118,8 @@ def _carries(rows: DataFrame, columns) -> bool:
 
 
 def _backfill(spark, root, copies: Copies, table: str, bound_for_b: DataFrame, seen: frozenset,
-              depth: int, out: dict, failures: list):
+              out: dict, failures: list):
     """Parents B lacks for rows bound for B, copied from A, repeated up the FK chain."""
-    if depth > MAX_BACKFILL_DEPTH:
-        raise RuntimeError(f"parent backfill deeper than {MAX_BACKFILL_DEPTH} levels")
     for fk in foreign_keys(spark, root, table):
         if fk.parent == table or fk.parent in seen or not _carries(bound_for_b, fk.child_columns):
             continue
@@ -136,7 +134,7 @@ def _backfill(spark, root, copies: Copies, table: str, bound_for_b: DataFrame, s
         copy = _cut(copy)
         failures.append((fk, failed))
         out[fk.parent] = copy if already is None else already.unionByName(copy)
-        _backfill(spark, root, copies, fk.parent, copy, seen | {table}, depth + 1, out, failures)
+        _backfill(spark, root, copies, fk.parent, copy, seen | {table}, out, failures)
 
 
 def sync_table(spark: SparkSession, root: str, ctx: TableContext, *, copies: Copies, audit: AuditStore,
@@ -167,7 +165,7 @@ def sync_table(spark: SparkSession, root: str, ctx: TableContext, *, copies: Cop
     audit.append("conflict", conflict_log(a, b, plan_rows, spec, conflict_rows=candidates).select(
         F.lit(run_id).alias("run_id"), F.lit(ctx.name).alias("table_name"), "pk_hash_key", "pk_display",
         "value_a", "value_b", "strategy", "resolved_side", F.lit(dry_run).alias("dry_run"),
-        F.lit(now).cast("timestamp_ntz").alias("logged_at")))
+        wall_clock(now).alias("logged_at")))
     status = SUCCESS_WITH_CONFLICTS if counters["conflicts"] > 0 else SUCCESS
     if dry_run:
         return TableOutcome(ctx.name, status, counters, plan_rows, "dry run")
@@ -202,7 +200,7 @@ def sync_table(spark: SparkSession, root: str, ctx: TableContext, *, copies: Cop
         if to_b is not None:
             failures: list = []
             if backfill:
-                _backfill(spark, root, copies, ctx.name, to_b, frozenset(), 1, parent_rows, failures)
+                _backfill(spark, root, copies, ctx.name, to_b, frozenset(), parent_rows, failures)
             else:
                 for fk in foreign_keys(spark, root, ctx.name):
                     pb = copies.get(fk.parent, "B")
@@ -235,7 +233,7 @@ def sync_table(spark: SparkSession, root: str, ctx: TableContext, *, copies: Cop
                 F.lit(run_id).alias("run_id"), F.lit(parent).alias("table_name"),
                 F.lit("PARENT_BACKFILLED").alias("event_type"), F.lit("INFO").alias("severity"),
                 pk_display(rows, list(pspec.key)).alias("reference"),
-                F.lit(f"for {ctx.name}").alias("detail"), F.lit(now).cast("timestamp_ntz").alias("logged_at")))
+                F.lit(f"for {ctx.name}").alias("detail"), wall_clock(now).alias("logged_at")))
             paths[(parent, "B")] = copies.put(parent, "B", new_pb)
     if to_a is not None:
         new_a = apply_changes(a, to_a, spec, INSERT_TO_A, UPDATE_TO_A, target_unique=stats["repeated_a"] == 0,

@@ -22,12 +22,14 @@ def conflict_stream(spark: SparkSession, audit: AuditStore, max_files_per_trigge
             .parquet(audit.path("conflict")))
 
 
-def conflicts_per_window(stream: DataFrame, window: str = "1 day", watermark: str = "7 days") -> DataFrame:
-    """Conflicts per event-time window, table and strategy, with a watermark on the
-    record time so that state for closed windows is dropped."""
+def conflicts_per_window(stream: DataFrame, window: str = "1 day", watermark: str | None = None) -> DataFrame:
+    """Conflicts per event-time window, table and strategy, on the record time.
+
+    Every record counts, however late.  Give a ``watermark`` to drop the state of old windows,
+    and with it records that arrive later than that."""
     # Watermarks need an instant; record times are wall-clock UTC.
     utc_text = F.concat(F.date_format("logged_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("Z"))
     timed = stream.withColumn("event_time", utc_text.cast("timestamp"))
-    return (timed.withWatermark("event_time", watermark)
-            .groupBy(F.window("event_time", window).alias("window"), "table_name", "strategy", "dry_run")
+    timed = timed.withWatermark("event_time", watermark) if watermark else timed
+    return (timed.groupBy(F.window("event_time", window).alias("window"), "table_name", "strategy", "dry_run")
             .agg(F.count(F.lit(1)).alias("conflicts")))
