@@ -56,8 +56,9 @@ def lineage_enrollment(edges: DataFrame, closure: DataFrame, policies: DataFrame
     A table with an inactive policy stays disabled (FK_PARENT_DISABLED).  A
     table with none is enrolled (FK_PARENT_ENROLLED) with the one direction
     all its active children share, else BIDIRECTIONAL; children are settled
-    before their parents, and tables on a cycle of unconfigured tables are
-    settled together once nothing else can progress.
+    before their parents.  When a cycle of unconfigured tables leaves none to
+    settle that way, those with an active child take its direction, so that it
+    passes through the cycle; without any, the rest become BIDIRECTIONAL.
     """
     active = policies.filter((F.col("enabled") == "Y") & (F.col("direction") != "DISABLED"))
     active_dirs = active.groupBy("table_name").agg(F.first("direction").alias("direction"))
@@ -74,6 +75,10 @@ def lineage_enrollment(edges: DataFrame, closure: DataFrame, policies: DataFrame
         waiting = e.join(remaining.withColumnRenamed("table_name", "child"), "child", "left_semi") \
                    .select(F.col("parent").alias("table_name")).distinct()
         ready = remaining.join(waiting, "table_name", "left_anti")
+        if ready.isEmpty():
+            ready = remaining.join(
+                e.join(dirs.withColumnRenamed("table_name", "child"), "child", "left_semi")
+                .select(F.col("parent").alias("table_name")), "table_name", "left_semi")
         if ready.isEmpty():
             ready = remaining
         child_dirs = (e.join(ready.withColumnRenamed("table_name", "parent"), "parent", "left_semi")

@@ -13,6 +13,7 @@ RECORD_TIME = {
     "table_log": "logged_at",
     "conflict": "logged_at",
     "event": "logged_at",
+    "copy": "logged_at",
     "issue": "logged_at",
     "gap_report": "created_at",
 }

@@ -86,17 +86,10 @@ def check_catalog_compatibility(spark: SparkSession, root: str) -> DataFrame:
     return stored.select("table_name", "column_name", "issue_type", "severity")
 
 
-def latest_check(spark: SparkSession, audit: AuditStore) -> DataFrame:
-    issues = audit.read(spark, "issue")
-    last = issues.agg(F.max(F.struct("logged_at", "check_id")).alias("m")).select("m.check_id")
-    return issues.join(last, "check_id", "left_semi")
-
-
 def blocking_summary(spark: SparkSession, root: str) -> DataFrame:
-    """BLOCKING issues of the latest catalog check, per table and issue type."""
-    audit = audit_store(spark)
-    run_compatibility_check(spark, root, audit)
-    return compat.blocking_summary(latest_check(spark, audit))
+    """BLOCKING issues of a new catalog check, per table and issue type."""
+    _, stored, _ = run_compatibility_check(spark, root)
+    return compat.blocking_summary(stored)
 
 
 def eligible_tables(spark: SparkSession, root: str) -> DataFrame:

@@ -25,7 +25,7 @@ from duosync.plans.catalog import audit_store
 from duosync.plans.checks import account_backfill, volume_check
 from duosync.plans.context import BUSINESS_TABLES, table_context
 from duosync.plans.gaps import store_gap_report
-from duosync.plans.sync import Copies, sync_all, sync_tables
+from duosync.plans.sync import resume_run, sync_all, sync_tables
 from duosync.policy import INSERT_TO_A, INSERT_TO_B, UPDATE_TO_A, UPDATE_TO_B
 from duosync.session import cut_lineage, workspace_dir
 from duosync.sources.audit import KINDS, AuditStore, new_id, utc_now
@@ -35,8 +35,14 @@ TABLE_LOG_COLUMNS = ("table_name", "load_order", "outcome", "inserts_to_a", "ins
                      "updates_to_b", "conflicts")
 
 
-def _plan_rows(outcome, key) -> DataFrame:
-    return outcome.plan.select(*key, "action", F.col("logged_strategy").alias("strategy"))
+def _plan_rows(spark: SparkSession, root: str, outcome, key) -> DataFrame:
+    """Every differing key with its planned action, also of a table that the catalog blocks."""
+    plan = outcome.plan
+    if plan is None:
+        ctx = table_context(spark, root, outcome.table_name)
+        plan = plan_table(ctx.a, ctx.b, ctx.spec, ctx.policy.direction, ctx.policy.conflict_strategy).filter(
+            F.col("action").isNotNull())
+    return plan.select(*key, "action", F.col("logged_strategy").alias("strategy"))
 
 
 def sync_one(spark: SparkSession, root: str, table: str, **kw):
@@ -49,13 +55,13 @@ def sync_account_copies(spark: SparkSession, root: str) -> DataFrame:
     """Reconcile the account copies under their policy and write both new sides;
     one row per differing account with the action taken."""
     _, o = sync_one(spark, root, "ACCOUNT")
-    return _plan_rows(o, ["account_id"])
+    return _plan_rows(spark, root, o, ["account_id"])
 
 
 def sync_product_copies(spark: SparkSession, root: str) -> DataFrame:
     """Reconcile the product copies; differing products stay as standing conflicts."""
     _, o = sync_one(spark, root, "PRODUCT")
-    return _plan_rows(o, ["product_id"])
+    return _plan_rows(spark, root, o, ["product_id"])
 
 
 def sync_purchase_copies(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +84,7 @@ def sync_purchase_copies(spark: SparkSession, root: str) -> DataFrame:
 def sync_purchase_line_copies(spark: SparkSession, root: str) -> DataFrame:
     """Reconcile purchase lines on their composite key, copying missing parents into B first."""
     _, o = sync_one(spark, root, "PURCHASE_LINE")
-    return _plan_rows(o, ["purchase_id", "line_no"])
+    return _plan_rows(spark, root, o, ["purchase_id", "line_no"])
 
 
 def _table_log(run) -> DataFrame:
@@ -167,26 +173,15 @@ def gap_driven_sync(spark: SparkSession, root: str, real: bool = False) -> DataF
 
 
 def resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
-    """Run the business-table sync in STOP mode, then resume it: tables synced
-    before the stop are kept (their new copies are read, not rewritten) and
-    the rest run.  One row per table and attempt."""
+    """Run the business-table sync in STOP mode, then resume it by its run id: tables
+    synced before the stop are kept (their new copies are read, not rewritten)
+    and all others run.  One row per table and attempt."""
     first = sync_tables(spark, root, ["PURCHASE_LINE"], error_mode="STOP")
-    done = frozenset(o.table_name for o in first.outcomes if o.outcome in ("SUCCESS", "SUCCESS_WITH_CONFLICTS"))
-    copies = Copies(spark, root, first.out)
-    for (table, side), path in _written(first).items():
-        copies.frames[(table, side)] = spark.read.parquet(path)
-    second = sync_tables(spark, root, ["PURCHASE_LINE"], error_mode="STOP", done=done, copies=copies)
+    second = resume_run(spark, root, first.run_id)
     return (first.tables.select(F.lit(1).alias("attempt"), "run_id", *TABLE_LOG_COLUMNS)
             .unionByName(second.tables.select(F.lit(2).alias("attempt"), "run_id", *TABLE_LOG_COLUMNS)))
 
 
-def _written(run) -> dict:
-    paths = {}
-    for o in run.outcomes:
-        paths.update(o.paths)
-    return paths
-
-
 def run_history_of(spark: SparkSession, audit: AuditStore, run_id: str, n: int = 10) -> DataFrame:
     """One run's header and table rows (by component, NULLs first, then load order),
     the last ``n`` runs, and the latest count-gap report id, as tagged records."""
@@ -272,16 +267,11 @@ def backfill_account_parents(spark: SparkSession, root: str) -> DataFrame:
     return copy
 
 
-
-
 def volume_around_sync(spark: SparkSession, root: str) -> DataFrame:
     """Exact business table sizes before and after the business-table sync."""
     before = volume_check(spark, root)
     run = sync_tables(spark, root, ["PURCHASE_LINE"], error_mode="CONTINUE")
-    copies = Copies(spark, root, run.out)
-    for (table, side), path in _written(run).items():
-        copies.frames[(table, side)] = spark.read.parquet(path)
-    frames = {(t, s): copies.get(t, s) for t in BUSINESS_TABLES for s in ("A", "B")}
+    frames = {(t, s): run.copies.get(t, s) for t in BUSINESS_TABLES for s in ("A", "B")}
     after = volume_check(spark, root, frames=frames)
     return (before.select(F.lit("BEFORE").alias("phase"), "*")
             .unionByName(after.select(F.lit("AFTER").alias("phase"), "*")))

@@ -39,7 +39,7 @@ from duosync.sources.audit import AuditStore, new_id, utc_now
 from duosync.sources.catalog import (
     active_policies, catalog_tables, fk_constraints, forget_lookups, sync_policies,
 )
-from duosync.sources.files import column_map, side_file, try_read_side
+from duosync.sources.files import column_map, read_copy, side_file, table_path, try_read_side
 
 SUCCESS = "SUCCESS"
 SUCCESS_WITH_CONFLICTS = "SUCCESS_WITH_CONFLICTS"
@@ -47,20 +47,22 @@ FAILED = "FAILED"
 BLOCKED = "BLOCKED"
 NO_DATA = "NO_DATA"
 NOT_RUN = "NOT_RUN"
+DONE_EARLIER = "DONE_EARLIER"
 
 
 class Copies:
     """The current copies of the tables of a run.
 
-    Reads come from the store folder until a job writes a new copy; new
-    copies go to the run's output folder, one dataset per write, and later
-    tables of the run read them.
+    A copy is one or more datasets read together: the store's own until a job
+    writes.  Updates write a whole new copy; rows that are only added go into
+    a dataset beside those already there.  A write counts once ``use`` names
+    its datasets, so a table that fails half-way leaves both sides as they were.
     """
 
     def __init__(self, spark: SparkSession, root: str, out: str):
         self.spark, self.root, self.out = spark, root, out
         self.frames: dict[tuple[str, str], DataFrame | None] = {}
-        self.paths: dict[tuple[str, str], str] = {}
+        self.paths: dict[tuple[str, str], tuple[str, ...]] = {}
         self.writes: dict[tuple[str, str], int] = {}
 
     def get(self, table: str, side: str) -> DataFrame | None:
@@ -69,16 +71,19 @@ class Copies:
             self.frames[k] = try_read_side(self.spark, self.root, table, side)
         return self.frames[k]
 
-    def put(self, table: str, side: str, df: DataFrame) -> str:
+    def use(self, table: str, side: str, paths) -> None:
+        self.paths[(table, side)] = tuple(paths)
+        self.frames[(table, side)] = read_copy(self.spark, paths)
+
+    def write(self, table: str, side: str, df: DataFrame, added: bool = False) -> tuple[str, ...]:
+        """Write a whole copy, or rows ``added`` to the current one; returns the datasets of the new copy."""
         k = (table, side)
-        n = self.writes.get(k, 0)
-        name = side_file(table, side) + ("" if n == 0 else f".{n}")
-        path = f"{self.out}/{name}.parquet"
+        n = self.writes[k] = self.writes.get(k, 0) + 1
+        path = f"{self.out}/{side_file(table, side)}" + ("" if n == 1 else f".{n - 1}") + ".parquet"
         df.write.mode("errorifexists").parquet(path)
-        self.writes[k] = n + 1
-        self.paths[k] = path
-        self.frames[k] = self.spark.read.parquet(path)
-        return path
+        if not added:
+            return (path,)
+        return (*self.paths.get(k, (table_path(self.root, side_file(table, side)),)), path)
 
 
 @dataclass
@@ -117,9 +122,14 @@ def _carries(rows: DataFrame, columns) -> bool:
     return all(c.upper() in have for c in columns)
 
 
-def _backfill(spark, root, copies: Copies, table: str, bound_for_b: DataFrame, seen: frozenset,
-              out: dict, failures: list):
-    """Parents B lacks for rows bound for B, copied from A, repeated up the FK chain."""
+def _backfill(spark, root, copies: Copies, table: str, bound_for_b: DataFrame, closed, seen: frozenset,
+              out: dict, problems: list):
+    """Parents B lacks for rows bound for B, copied from A, repeated up the FK chain.
+
+    ``out`` collects the rows per parent, ``problems`` one row per reference or value that forbids
+    the write: a parent on neither side, a missing row of a ``closed`` table (one that failed or is
+    blocked in this run), or a parent row that B's declarations reject.
+    """
     for fk in foreign_keys(spark, root, table):
         if fk.parent == table or fk.parent in seen or not _carries(bound_for_b, fk.child_columns):
             continue
@@ -131,16 +141,27 @@ def _backfill(spark, root, copies: Copies, table: str, bound_for_b: DataFrame, s
         already = out.get(fk.parent)
         known_b = pb if already is None else pb.select(*pc).unionByName(already.select(*pc))
         copy, failed = missing_parents(bound_for_b, cc, pa, known_b, pc)
+        problems.append(failed.select(F.lit(f"B:FK:{fk.name}").alias("p")))
+        if fk.parent in closed:
+            problems.append(copy.select(F.lit(f"B:FK:{fk.name}").alias("p")))
+            continue
         copy = _cut(copy)
-        failures.append((fk, failed))
+        spec = table_context(spark, root, fk.parent, a=pa, b=pb).spec
+        limits = [x for x in declared_limits(spark, root, fk.parent, "B", pb) if x.column in spec.synced]
+        problems.append(write_violations(copy, list(spec.key), limits).select(
+            F.concat(F.lit(f"B:{fk.parent}:"), F.col("violation"), F.lit(":"), F.col("column_name")).alias("p")))
         out[fk.parent] = copy if already is None else already.unionByName(copy)
-        _backfill(spark, root, copies, fk.parent, copy, seen | {table}, out, failures)
+        _backfill(spark, root, copies, fk.parent, copy, closed, seen | {table}, out, problems)
 
 
 def sync_table(spark: SparkSession, root: str, ctx: TableContext, *, copies: Copies, audit: AuditStore,
                run_id: str, now: datetime, dry_run: bool = False, mode: str | None = None,
-               backfill: bool = True, check_writes: bool = True, check_keys: bool = True) -> TableOutcome:
-    """Sync one table in both directions under its policy (mode override allowed)."""
+               backfill: bool = True, check_writes: bool = True, check_keys: bool = True,
+               closed=frozenset()) -> TableOutcome:
+    """Sync one table in both directions under its policy (mode override allowed).
+
+    ``closed`` names tables that may not be written; a row that needs a missing parent from one fails.
+    """
     policy = ctx.policy.with_mode(mode)
     spec, a, b = ctx.spec, ctx.a, ctx.b
     key = list(spec.key)
@@ -156,10 +177,10 @@ def sync_table(spark: SparkSession, root: str, ctx: TableContext, *, copies: Cop
     counters = {k: stats[k] for k in ("inserts_to_a", "inserts_to_b", "updates_to_a", "updates_to_b", "conflicts")}
     plan_rows = plan.filter(F.col("action").isNotNull())
     if check_keys and stats["non_unique"] > 0:
-        audit.append_rows(spark, "event", [{
-            "run_id": run_id, "table_name": ctx.name, "event_type": "KEY_NOT_UNIQUE", "severity": BLOCKING,
-            "detail": f"{stats['non_unique']} keys held by different rows", "logged_at": now}])
-        return TableOutcome(ctx.name, BLOCKED, counters, plan_rows, "key held by two different rows")
+        audit.append_rows(spark, "issue", [{
+            "check_id": run_id, "table_name": ctx.name, "issue_type": "KEY_NOT_UNIQUE", "severity": BLOCKING,
+            "logged_at": now}])
+        return TableOutcome(ctx.name, BLOCKED, counters, plan_rows, f"{stats['non_unique']} keys held by different rows")
 
     candidates = stats["conflict_candidates"]
     audit.append("conflict", conflict_log(a, b, plan_rows, spec, conflict_rows=candidates).select(
@@ -198,18 +219,15 @@ def sync_table(spark: SparkSession, root: str, ctx: TableContext, *, copies: Cop
                 problems.append(fk_violations(to_a, pa, cc, column_map(pa, fk.parent_columns))
                                 .select(F.lit(f"A:FK:{fk.name}").alias("p")))
         if to_b is not None:
-            failures: list = []
             if backfill:
-                _backfill(spark, root, copies, ctx.name, to_b, frozenset(), parent_rows, failures)
+                _backfill(spark, root, copies, ctx.name, to_b, closed, frozenset(), parent_rows, problems)
             else:
                 for fk in foreign_keys(spark, root, ctx.name):
                     pb = copies.get(fk.parent, "B")
                     if pb is not None and fk.parent != ctx.name and _carries(to_b, fk.child_columns):
                         cc = column_map(to_b, fk.child_columns)
-                        failures.append((fk, fk_violations(to_b, pb, cc, column_map(pb, fk.parent_columns))
-                                         .select(*cc)))
-            for fk, failed in failures:
-                problems.append(failed.select(F.lit(f"B:FK:{fk.name}").alias("p")))
+                        problems.append(fk_violations(to_b, pb, cc, column_map(pb, fk.parent_columns))
+                                        .select(F.lit(f"B:FK:{fk.name}").alias("p")))
     found = {}
     if problems:
         u = problems[0]
@@ -217,32 +235,41 @@ def sync_table(spark: SparkSession, root: str, ctx: TableContext, *, copies: Cop
             u = u.unionByName(p)
         found = {r["p"]: r["n"] for r in u.groupBy("p").agg(F.count(F.lit(1)).alias("n")).collect()}
     if found:
-        events = [{"run_id": run_id, "table_name": ctx.name, "event_type": "WRITE_CHECK_FAILED",
+        events = [{"run_id": run_id, "table_name": ctx.name,
+                   "event_type": "PARENT_BACKFILL_FAILED" if p.startswith("B:FK:") else "WRITE_CHECK_FAILED",
                    "severity": BLOCKING, "reference": p, "detail": f"{n} rows", "logged_at": now}
                   for p, n in sorted(found.items())]
         audit.append_rows(spark, "event", events)
         return TableOutcome(ctx.name, FAILED, counters, plan_rows, "; ".join(sorted(found)))
 
     paths = {}
+    copied = []
     for parent, rows in parent_rows.items():
+        if rows.isEmpty():
+            continue
         pb = copies.get(parent, "B")
         pspec = table_context(spark, root, parent, a=copies.get(parent, "A"), b=pb).spec
-        new_pb = pb.unionByName(_align(rows, pb))
-        if not rows.isEmpty():
-            audit.append("event", rows.select(
-                F.lit(run_id).alias("run_id"), F.lit(parent).alias("table_name"),
-                F.lit("PARENT_BACKFILLED").alias("event_type"), F.lit("INFO").alias("severity"),
-                pk_display(rows, list(pspec.key)).alias("reference"),
-                F.lit(f"for {ctx.name}").alias("detail"), wall_clock(now).alias("logged_at")))
-            paths[(parent, "B")] = copies.put(parent, "B", new_pb)
-    if to_a is not None:
-        new_a = apply_changes(a, to_a, spec, INSERT_TO_A, UPDATE_TO_A, target_unique=stats["repeated_a"] == 0,
-                              changes_bytes=measured_bytes(to_a))
-        paths[(ctx.name, "A")] = copies.put(ctx.name, "A", new_a)
-    if to_b is not None:
-        new_b = apply_changes(b, to_b, spec, INSERT_TO_B, UPDATE_TO_B, target_unique=stats["repeated_b"] == 0,
-                              changes_bytes=measured_bytes(to_b))
-        paths[(ctx.name, "B")] = copies.put(ctx.name, "B", new_b)
+        paths[(parent, "B")] = copies.write(parent, "B", _align(rows.select(*pspec.synced), pb), added=True)
+        copied.append(rows.select(
+            F.lit(run_id).alias("run_id"), F.lit(parent).alias("table_name"),
+            F.lit("PARENT_BACKFILLED").alias("event_type"), F.lit("INFO").alias("severity"),
+            pk_display(rows, list(pspec.key)).alias("reference"),
+            F.lit(f"for {ctx.name}").alias("detail"), wall_clock(now).alias("logged_at")))
+    for side, target, rows, insert, update in (("A", a, to_a, INSERT_TO_A, UPDATE_TO_A),
+                                               ("B", b, to_b, INSERT_TO_B, UPDATE_TO_B)):
+        if rows is None:
+            continue
+        unique = stats[f"repeated_{side.lower()}"] == 0
+        if unique and counters[f"updates_to_{side.lower()}"] == 0:
+            paths[(ctx.name, side)] = copies.write(ctx.name, side, _align(rows.drop("action"), target), added=True)
+        else:
+            new = apply_changes(target, rows, spec, insert, update, target_unique=unique,
+                                changes_bytes=measured_bytes(rows))
+            paths[(ctx.name, side)] = copies.write(ctx.name, side, new)
+    for events in copied:
+        audit.append("event", events)
+    for (table, side), datasets in paths.items():
+        copies.use(table, side, datasets)
     return TableOutcome(ctx.name, status, counters, plan_rows, "written" if paths else "nothing to write", paths)
 
 
@@ -252,7 +279,7 @@ class RunResult:
     status: str
     tables: DataFrame
     outcomes: list
-    out: str
+    copies: Copies
 
 
 def run_scope(spark: SparkSession, root: str, tables, expand: bool = True) -> DataFrame:
@@ -263,18 +290,28 @@ def run_scope(spark: SparkSession, root: str, tables, expand: bool = True) -> Da
     return graph.ancestor_closure(graph.edge_pairs(fk_constraints(spark, root)), seeds)
 
 
+def _sync_named(spark: SparkSession, root: str, name: str, policy, *, copies: Copies, **kw) -> TableOutcome:
+    a, b = copies.get(name, "A"), copies.get(name, "B")
+    if a is None or b is None:
+        return TableOutcome(name, NO_DATA, {}, None, "no copy of the table in the store")
+    return sync_table(spark, root, table_context(spark, root, name, policy, a, b), copies=copies, **kw)
+
+
 def sync_tables(spark: SparkSession, root: str, tables, *, dry_run: bool = False, error_mode: str = "CONTINUE",
                 mode: str | None = None, expand: bool = True, out: str | None = None,
                 audit: AuditStore | None = None, run_id: str | None = None, now: datetime | None = None,
                 done: frozenset = frozenset(), copies: Copies | None = None,
-                policies: DataFrame | None = None, cycle_handling: str = "DISABLE_FK") -> RunResult:
+                policies: DataFrame | None = None, cycle_handling: str = "DISABLE_FK",
+                resumes: str | None = None) -> RunResult:
     """Sync the listed tables and their ancestors, parents first.
 
     Each requested table must have an active policy.  Ancestors without one
     are enrolled for the run (inherited direction); disabled ones are left
-    out.  Tables with a BLOCKING compatibility issue are BLOCKED.  A FAILED
-    table writes nothing; CONTINUE goes on and STOP ends the run, keeping the
-    tables already synced.  ``done`` names tables a resumed run skips.
+    out.  Tables with a BLOCKING compatibility issue are BLOCKED, though a dry
+    run still previews them.  A table whose rows are rejected, or whose sync
+    raises an error, is FAILED and leaves both its sides as they were;
+    CONTINUE goes on and STOP ends the run, keeping the tables already
+    synced.  ``done`` names the tables that the run it ``resumes`` has synced.
     ``cycle_handling`` DISABLE_FK syncs FK cycles and relies on the write
     checks; BLOCK excludes every table of a component holding a cycle that
     is not deferrable.
@@ -331,27 +368,31 @@ def sync_tables(spark: SparkSession, root: str, tables, *, dry_run: bool = False
     run_policies.unpersist()
 
     audit.append_rows(spark, "run", [{"run_id": run_id, "started_at": now, "dry_run": dry_run,
+                                      "requested": requested, "expanded": expand, "resumed_run_id": resumes,
                                       "error_mode": error_mode, "sync_mode": mode, "status": "RUNNING",
                                       "total_tables": len(ordered)}])
     outcomes: list[TableOutcome] = []
     stopped = False
+    closed: set = set()
     for load_order, (name, component) in enumerate(ordered, start=1):
         if stopped:
             o = TableOutcome(name, NOT_RUN, {}, None, "run stopped")
         elif name in done:
-            o = TableOutcome(name, "DONE_EARLIER", {}, None, "synced by the resumed run")
-        elif name in blocked:
+            o = TableOutcome(name, DONE_EARLIER, {}, None, "synced by the resumed run")
+        elif name in blocked and not dry_run:
             o = TableOutcome(name, BLOCKED, {}, None, "blocking compatibility issue")
         elif name in cycle_blocked:
             o = TableOutcome(name, BLOCKED, {}, None, "FK cycle that is not deferrable")
-        elif copies.get(name, "A") is None or copies.get(name, "B") is None:
-            o = TableOutcome(name, NO_DATA, {}, None, "no copy of the table in the store")
         else:
-            ctx = table_context(spark, root, name, pol_by_name[name], copies.get(name, "A"), copies.get(name, "B"))
-            o = sync_table(spark, root, ctx, copies=copies, audit=audit, run_id=run_id, now=now,
-                           dry_run=dry_run, mode=mode)
-            if o.outcome == FAILED and error_mode == "STOP":
-                stopped = True
+            try:
+                o = _sync_named(spark, root, name, pol_by_name[name], copies=copies, audit=audit, run_id=run_id,
+                                now=now, dry_run=dry_run, mode=mode, closed=frozenset(closed))
+            except Exception as e:
+                message = f"{type(e).__name__}: {str(e).partition(chr(10))[0]}"
+                o = TableOutcome(name, BLOCKED if name in blocked else FAILED, {}, None, message)
+        stopped = stopped or (o.outcome == FAILED and error_mode == "STOP")
+        if o.outcome in (FAILED, BLOCKED):
+            closed.add(name)
         o.component = component
         o.load_order = load_order
         outcomes.append(o)
@@ -360,12 +401,37 @@ def sync_tables(spark: SparkSession, root: str, tables, *, dry_run: bool = False
              "dry_run": dry_run, "logged_at": now,
              "errors": 1 if o.outcome == FAILED else 0} for o in outcomes]
     audit.append_rows(spark, "table_log", rows)
+    audit.append_rows(spark, "copy", [
+        {"run_id": run_id, "table_name": table, "side": side, "part": i, "path": path, "logged_at": now}
+        for (table, side), paths in copies.paths.items() for i, path in enumerate(paths)])
     table_df = audit.read(spark, "table_log").filter(F.col("run_id") == run_id)
     header = run_rollup(table_df).first().asDict()
     audit.append_rows(spark, "run", [{**header, "started_at": now, "ended_at": utc_now(), "dry_run": dry_run,
+                                      "requested": requested, "expanded": expand, "resumed_run_id": resumes,
                                       "error_mode": error_mode, "sync_mode": mode,
                                       "status": header["run_status"]}])
-    return RunResult(run_id, header["run_status"], table_df, outcomes, out)
+    return RunResult(run_id, header["run_status"], table_df, outcomes, copies)
+
+
+def resume_run(spark: SparkSession, root: str, run_id: str, *, audit: AuditStore | None = None,
+               error_mode: str = "CONTINUE", policies: DataFrame | None = None) -> RunResult:
+    """Finish a recorded run: tables it synced keep the copies it wrote, the others are synced from the store."""
+    audit = audit or audit_store(spark)
+    header = audit.read(spark, "run").filter((F.col("run_id") == run_id) & F.col("requested").isNotNull()).first()
+    if header is None:
+        raise ValueError(f"unknown run {run_id}")
+    done = {r["table_name"] for r in audit.read(spark, "table_log").filter(
+        (F.col("run_id") == run_id) & F.col("outcome").isin(SUCCESS, SUCCESS_WITH_CONFLICTS, DONE_EARLIER))
+        .select("table_name").collect()}
+    new_run = new_id("run")
+    copies = Copies(spark, root, f"{workspace_dir(spark)}/tables/{new_run}")
+    parts = audit.read(spark, "copy").filter(F.col("run_id") == run_id).groupBy("table_name", "side").agg(
+        F.array_sort(F.collect_list(F.struct("part", "path"))).alias("parts"))
+    for r in parts.collect():
+        copies.use(r["table_name"], r["side"], [p["path"] for p in r["parts"]])
+    return sync_tables(spark, root, header["requested"], dry_run=header["dry_run"], error_mode=error_mode,
+                       mode=header["sync_mode"], expand=header["expanded"], audit=audit, run_id=new_run,
+                       done=frozenset(done), copies=copies, policies=policies, resumes=run_id)
 
 
 def sync_all(spark: SparkSession, root: str, **kw) -> RunResult:

@@ -1,4 +1,4 @@
-"""Append-only audit trail: run headers, table logs, conflicts, issues, events and gap reports.
+"""Append-only audit trail: run headers, table logs, written copies, conflicts, issues, events and gap reports.
 
 Each kind of record is a Parquet dataset under the store's folder,
 partitioned by its run (or check, or report) id, so appends never rewrite
@@ -22,6 +22,7 @@ KINDS = {
     "table_log": "run_id",
     "conflict": "run_id",
     "event": "run_id",
+    "copy": "run_id",
     "issue": "check_id",
     "gap_report": "report_id",
     "gap_detail": "report_id",
@@ -29,6 +30,7 @@ KINDS = {
 
 SCHEMAS = {
     "run": ("run_id string, started_at timestamp_ntz, ended_at timestamp_ntz, dry_run boolean, "
+            "requested array<string>, expanded boolean, resumed_run_id string, "
             "error_mode string, sync_mode string, status string, total_tables bigint, "
             "excluded_tables bigint, failed_tables bigint, inserts_to_a bigint, inserts_to_b bigint, "
             "updates_to_a bigint, updates_to_b bigint, conflicts bigint"),
@@ -40,6 +42,7 @@ SCHEMAS = {
                  "logged_at timestamp_ntz"),
     "event": ("run_id string, table_name string, event_type string, severity string, reference string, "
               "detail string, logged_at timestamp_ntz"),
+    "copy": "run_id string, table_name string, side string, part int, path string, logged_at timestamp_ntz",
     "issue": ("check_id string, table_name string, column_name string, issue_type string, severity string, "
               "logged_at timestamp_ntz"),
     "gap_report": ("report_id string, created_at timestamp_ntz, total_tables bigint, equal_tables bigint, "

@@ -45,6 +45,15 @@ def try_read_side(spark: SparkSession, root: str, table_name: str, side: str) ->
         return None
 
 
+def read_copy(spark: SparkSession, paths) -> DataFrame:
+    """One copy of a table kept in several datasets: a whole copy and the rows added to it since."""
+    parts = [spark.read.parquet(p) for p in paths]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def column_map(df: DataFrame, names) -> list[str]:
     """Map catalog column names to the DataFrame's own names, case-insensitively."""
     by_upper = {c.upper(): c for c in df.columns}

@@ -79,3 +79,11 @@ def test_closure_depth_limit(spark):
     assert graph.ancestor_closure(chain, seeds).agg(F.max("depth")).first()[0] == 6
     with pytest.raises(RuntimeError):
         graph.ancestor_closure(chain, seeds, max_rounds=3)
+
+
+def test_direction_passes_through_a_cycle_of_unconfigured_tables(spark):
+    edges = spark.createDataFrame([("X", "C1"), ("C1", "C2"), ("C2", "C1"), ("C2", "P")], "child string, parent string")
+    closure = spark.createDataFrame([(t,) for t in ("X", "C1", "C2", "P")], "table_name string")
+    policies = spark.createDataFrame([("X", "Y", "A_TO_B")], "table_name string, enabled string, direction string")
+    out = graph.lineage_enrollment(edges, closure, policies).collect()
+    assert {r.table_name: r.direction for r in out} == {"C1": "A_TO_B", "C2": "A_TO_B", "P": "A_TO_B"}

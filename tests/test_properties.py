@@ -8,6 +8,7 @@ from duosync.operators.diff import table_diff
 from duosync.plans.context import table_context
 from duosync.plans.sync import Copies, sync_tables
 from duosync.sources.audit import AuditStore
+from duosync.sources.files import read_copy
 from tests.conftest import store
 
 SWAP = {"INSERT_TO_A": "INSERT_TO_B", "INSERT_TO_B": "INSERT_TO_A", "CONFLICT_CANDIDATE": "CONFLICT_CANDIDATE"}
@@ -29,8 +30,8 @@ def test_winner_sync_converges_and_no_key_disappears(spark):
     real = sync_tables(spark, root, ["ACCOUNT"], expand=False, audit=audit, out=out + "/real")
     o = real.outcomes[0]
     assert dry.outcomes[0].counters == o.counters
-    new_a = spark.read.parquet(o.paths[("ACCOUNT", "A")])
-    new_b = spark.read.parquet(o.paths[("ACCOUNT", "B")])
+    new_a = read_copy(spark, o.paths[("ACCOUNT", "A")])
+    new_b = read_copy(spark, o.paths[("ACCOUNT", "B")])
     ctx = table_context(spark, root, "ACCOUNT")
     # No key of either old copy disappears.
     for old, new in ((ctx.a, new_a), (ctx.b, new_b)):
@@ -39,8 +40,8 @@ def test_winner_sync_converges_and_no_key_disappears(spark):
     after = table_context(spark, root, "ACCOUNT", a=new_a, b=new_b)
     assert table_diff(after.a, after.b, after.spec).count() == 0
     copies = Copies(spark, root, out + "/again")
-    copies.frames[("ACCOUNT", "A")] = new_a
-    copies.frames[("ACCOUNT", "B")] = new_b
+    copies.use("ACCOUNT", "A", o.paths[("ACCOUNT", "A")])
+    copies.use("ACCOUNT", "B", o.paths[("ACCOUNT", "B")])
     again = sync_tables(spark, root, ["ACCOUNT"], expand=False, audit=audit, copies=copies)
     assert not again.outcomes[0].paths
     assert audit.read(spark, "conflict").filter(F.col("run_id") == again.run_id).count() == 0
