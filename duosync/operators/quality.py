@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,9 +103,8 @@ def schema_conformance(df: DataFrame, declared: list[dict]) -> DataFrame:
     return out
 
 
-def offending_rows(df: DataFrame, declared: list[dict]) -> DataFrame:
-    """Rows of one file a target would reject: NULL in a required column or a
-    text longer than its declared length, with the list of problems found."""
+def row_problems(df: DataFrame, declared: list[dict]) -> Column:
+    """What a target would reject a row for: NULL in a required column or a text longer than declared."""
     by_upper = {f.name.upper(): f for f in df.schema.fields}
     tags = []
     for d in sorted(declared, key=lambda r: r["column_id"]):
@@ -118,7 +117,9 @@ def offending_rows(df: DataFrame, declared: list[dict]) -> DataFrame:
         if (d["data_type"].upper() in _BOUNDED_TEXT and d["data_length"] is not None
                 and isinstance(f.dataType, T.StringType)):
             tags.append(F.when(F.length(col) > d["data_length"], F.lit(f"TOO_LONG:{d['column_name']}")))
-    if not tags:
-        return df.withColumn("problems", F.array().cast("array<string>")).filter(F.lit(False))
-    found = F.filter(F.array(*tags), lambda x: x.isNotNull())
-    return df.withColumn("problems", found).filter(F.size("problems") > 0)
+    return F.array_compact(F.array(*tags).cast("array<string>"))
+
+
+def offending_rows(df: DataFrame, declared: list[dict]) -> DataFrame:
+    """The rows a target would reject, with the list of ``problems`` found."""
+    return df.withColumn("problems", row_problems(df, declared)).filter(F.size("problems") > 0)

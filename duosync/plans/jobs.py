@@ -17,22 +17,24 @@ from duosync.functions.times import wall_clock
 from duosync.operators import retention
 from duosync.operators.apply import apply_changes, change_set, pk_display
 from duosync.operators.compat import extend_policies
-from duosync.operators.diff import plan_table
+from duosync.operators.diff import plan_table, sync_counters
 from duosync.operators.quality import repeated_keys
 from duosync.operators.runs import run_rollup
 from duosync.operators.volume import count_gap_detail
-from duosync.plans.catalog import audit_store
+from duosync.plans.catalog import audit_store, catalog_issues
 from duosync.plans.checks import account_backfill, volume_check
 from duosync.plans.context import BUSINESS_TABLES, table_context
-from duosync.plans.gaps import store_gap_report
-from duosync.plans.sync import resume_run, sync_all, sync_tables
+from duosync.plans.gaps import FRESHNESS_MAX_AGE_HOURS, FRESHNESS_NOW, stats_freshness, store_gap_report
+from duosync.plans.sync import FAILED, Copies, resume_run, sync_all, sync_table, sync_tables
 from duosync.policy import INSERT_TO_A, INSERT_TO_B, UPDATE_TO_A, UPDATE_TO_B
 from duosync.session import cut_lineage, workspace_dir
 from duosync.sources.audit import KINDS, AuditStore, new_id, utc_now
 from duosync.sources.catalog import active_policies, catalog_columns, catalog_tables, sync_policies
+from duosync.sources.files import read_table, try_read_side
 
 TABLE_LOG_COLUMNS = ("table_name", "load_order", "outcome", "inserts_to_a", "inserts_to_b", "updates_to_a",
                      "updates_to_b", "conflicts")
+RESUMED_COLUMNS = "resumed_run_id bigint, table_name string, action string, outcome string"
 
 
 def _plan_rows(spark: SparkSession, root: str, outcome, key) -> DataFrame:
@@ -137,11 +139,33 @@ def sync_rerun_plan(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def account_second_run_counters(spark: SparkSession, root: str) -> DataFrame:
+    """What a second account sync would do to the copies that the first one wrote: nothing."""
+    run_id = new_id("run")
+    copies = Copies(spark, root, f"{workspace_dir(spark)}/tables/{run_id}")
+    sync_table(spark, root, table_context(spark, root, "ACCOUNT"), copies=copies, audit=audit_store(spark),
+               run_id=run_id, now=utc_now(), check_writes=False, check_keys=False)
+    again = table_context(spark, root, "ACCOUNT", a=copies.get("ACCOUNT", "A"), b=copies.get("ACCOUNT", "B"))
+    policy = again.policy
+    return sync_counters(plan_table(again.a, again.b, again.spec, policy.direction, policy.conflict_strategy),
+                         policy.sync_mode)
+
+
 def sync_all_enabled_tables(spark: SparkSession, root: str) -> DataFrame:
     """Sync every enabled configured table with its ancestors, parents first; one outcome per table."""
     return _table_log(sync_all(spark, root))
 
 
+def _with_gap_profile(spark: SparkSession, root: str, candidates: DataFrame) -> DataFrame:
+    """The stored policies and the default one for each candidate table without any."""
+    policies = sync_policies(spark, root)
+    profile = extend_policies(policies, catalog_tables(spark, root), catalog_columns(spark, root)).filter(F.col("is_new"))
+    new = profile.join(candidates, "table_name", "left_semi").select(
+        "table_name", F.lit("Y").alias("enabled"), "direction", "sync_mode", "conflict_strategy", "priority",
+        "excluded_columns", F.col("table_name").alias("raw_name"))
+    return policies.unionByName(new, allowMissingColumns=True)
+
+
 def gap_driven_sync(spark: SparkSession, root: str, real: bool = False) -> DataFrame:
     """Sync only the tables whose row estimates differ between sides.
 
@@ -150,14 +174,8 @@ def gap_driven_sync(spark: SparkSession, root: str, real: bool = False) -> DataF
     The candidates are always dry-run first; they are written only with
     ``real``.  One row per table and phase.
     """
-    tables = catalog_tables(spark, root)
-    candidates = count_gap_detail(tables).where("flag = 'DIFF'").select("table_name")
-    policies = sync_policies(spark, root)
-    profile = extend_policies(policies, tables, catalog_columns(spark, root)).filter(F.col("is_new"))
-    new = profile.join(candidates, "table_name", "left_semi").select(
-        "table_name", F.lit("Y").alias("enabled"), "direction", "sync_mode", "conflict_strategy", "priority",
-        "excluded_columns", F.col("table_name").alias("raw_name"))
-    run_policies = policies.unionByName(new, allowMissingColumns=True)
+    candidates = count_gap_detail(catalog_tables(spark, root)).where("flag = 'DIFF'").select("table_name")
+    run_policies = _with_gap_profile(spark, root, candidates)
     names = [r["table_name"] for r in active_policies(run_policies).join(candidates, "table_name", "left_semi")
              .select("table_name").collect()]
     if not names:
@@ -172,6 +190,71 @@ def gap_driven_sync(spark: SparkSession, root: str, real: bool = False) -> DataF
     return out
 
 
+def fresh_gap_sync(spark: SparkSession, root: str, now: datetime = FRESHNESS_NOW,
+                   max_age_hours: int = FRESHNESS_MAX_AGE_HOURS) -> DataFrame:
+    """Dry-run every table whose row estimates differ, provided that the estimates are recent.
+
+    Refused statistics are logged and give no rows.  Otherwise each such table gets one row with its
+    gap and outcome: DISABLED by its policies, BLOCKED by the catalog or by conflicting keys, FAILED
+    without readable data, else the status of its dry run.  Missing policies are added beside the
+    run's tables; no business rows are written.
+    """
+    audit, run_id, logged = audit_store(spark), new_id("gap-sync"), utc_now()
+    fresh = stats_freshness(spark, root, now, max_age_hours).first()
+    if not fresh["accepted"]:
+        audit.append_rows(spark, "event", [{
+            "run_id": run_id, "event_type": "STATISTICS_REFUSED", "severity": "ERROR", "logged_at": logged,
+            "detail": f"newest on A {fresh['newest_a']}, on B {fresh['newest_b']}; oldest allowed {max_age_hours} hours"}])
+        return spark.createDataFrame([], "table_name string, diff bigint, outcome string")
+    gaps = count_gap_detail(catalog_tables(spark, root)).where("flag = 'DIFF'").select("table_name", "diff")
+    policies = _with_gap_profile(spark, root, gaps)
+    policies.write.mode("errorifexists").parquet(f"{workspace_dir(spark)}/tables/{run_id}/sync_policy.parquet")
+    known = sync_policies(spark, root).groupBy("table_name").agg(
+        F.bool_or((F.col("enabled") == "Y") & (F.col("direction") != "DISABLED")).alias("active"))
+    blocked = catalog_issues(spark, root, check_data=False).filter("severity = 'BLOCKING'").select(
+        "table_name", F.lit(True).alias("blocked")).distinct()
+    tables = cut_lineage(gaps.join(known, "table_name", "left").join(blocked, "table_name", "left").select(
+        "table_name", "diff", F.when(~F.col("active"), "DISABLED").when(F.col("blocked"), "BLOCKED").alias("decided")))
+
+    names = [r["table_name"] for r in tables.filter("decided IS NULL").select("table_name").collect()]
+    readable = [t for t in names if all(try_read_side(spark, root, t, side) is not None for side in ("A", "B"))]
+    ran = [(t, FAILED, "no copy of the table in the store") for t in names if t not in readable]
+    if readable:
+        run = sync_tables(spark, root, readable, dry_run=True, expand=False, policies=policies, audit=audit)
+        ran += [(o.table_name, o.outcome, o.message) for o in run.outcomes]
+    audit.append_rows(spark, "event", [
+        {"run_id": run_id, "table_name": t, "event_type": "TABLE_FAILED", "severity": "ERROR", "detail": message,
+         "logged_at": logged} for t, outcome, message in ran if outcome == FAILED])
+    outcomes = spark.createDataFrame(ran, "table_name string, outcome string, message string").drop("message")
+    return tables.join(outcomes, "table_name", "left").select(
+        "table_name", "diff", F.coalesce("decided", "outcome").alias("outcome"))
+
+
+def resume_recorded_run(spark: SparkSession, root: str, run_id: int) -> DataFrame:
+    """Finish a business-table run of ``audit_run``: one row per table, KEPT as recorded or RUN now.
+
+    Tables that the run has synced stay as they are, though they may receive parents that others
+    need; the rest are synced from the store under a new run that names the resumed one.
+    """
+    if read_table(spark, root, "audit_run").filter(F.col("run_id") == run_id).isEmpty():
+        raise ValueError(f"unknown run {run_id}")
+    done = {r["table_name"]: r["status"] for r in read_table(spark, root, "audit_table_log").filter(
+        (F.col("run_id") == run_id) & F.col("table_name").isin(*BUSINESS_TABLES)
+        & F.col("status").isin("SUCCESS", "SUCCESS_WITH_CONFLICTS")).select("table_name", "status").collect()}
+    run = sync_tables(spark, root, list(BUSINESS_TABLES), done=frozenset(done), resumes=str(run_id))
+    return spark.createDataFrame(
+        [(run_id, o.table_name, "KEPT" if o.table_name in done else "RUN", done.get(o.table_name, o.outcome))
+         for o in run.outcomes if o.table_name in BUSINESS_TABLES], RESUMED_COLUMNS)
+
+
+def resume_stopped_run(spark: SparkSession, root: str) -> DataFrame:
+    """Finish the latest recorded business-table run that an error stopped, if there is one."""
+    stopped = read_table(spark, root, "audit_run").filter(
+        (F.col("run_type") == "SYNC_TABLES") & (F.col("dry_run") == "N") & (F.col("error_mode") == "STOP")
+        & F.col("status").isin("PARTIAL", "FAILED")).agg(F.max("run_id")).first()[0]
+    return spark.createDataFrame([], RESUMED_COLUMNS) if stopped is None else resume_recorded_run(spark, root, stopped)
+
+
 def resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
     """Run the business-table sync in STOP mode, then resume it by its run id: tables
     synced before the stop are kept (their new copies are read, not rewritten)

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duosync.sources.audit import AuditStore, empty
+from duosync.session import workspace_dir
+from duosync.sources.audit import AuditStore, empty, new_id
+from duosync.sources.files import read_table, table_path
 
 
 def conflict_stream(spark: SparkSession, audit: AuditStore, max_files_per_trigger: int = 100) -> DataFrame:
@@ -33,3 +35,27 @@ def conflicts_per_window(stream: DataFrame, window: str = "1 day", watermark: st
     timed = timed.withWatermark("event_time", watermark) if watermark else timed
     return (timed.groupBy(F.window("event_time", window).alias("window"), "table_name", "strategy", "dry_run")
             .agg(F.count(F.lit(1)).alias("conflicts")))
+
+
+def conflict_stream_counts(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Recorded conflicts per table and strategy, kept up to date as ``audit_conflict`` grows.
+
+    Reads what has arrived since the last call with the same ``state`` folder and returns the counts
+    over all records so far.  They are read from the stream's own state, which Spark commits with
+    the position in its input: a record counts once, also when a call is stopped and repeated.
+    """
+    state = state or f"{workspace_dir(spark)}/streams/{new_id('conflicts')}"
+    # As a pattern the path may be a folder of files or a single one.
+    records = spark.readStream.schema(read_table(spark, root, "audit_conflict").schema).parquet(
+        table_path(root, "{audit_conflict}"))
+    (records.groupBy("table_name", "strategy").count().writeStream.outputMode("update").format("noop")
+     .option("checkpointLocation", state).trigger(availableNow=True).start().awaitTermination())
+    return spark.read.format("statestore").load(state).select(
+        "key.table_name", "key.strategy", F.col("value.count").alias("conflicts"))
+
+
+# Reference SQL (DuckDB dialect) stating what the job above returns.
+
+CONFLICT_STREAM_COUNTS_SQL = """
+SELECT table_name, strategy, count(*) AS conflicts FROM audit_conflict GROUP BY table_name, strategy
+"""
