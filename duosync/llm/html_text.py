@@ -3,13 +3,16 @@
 Markup is stripped so that each block element becomes a line; elements that never hold the
 article (menus, forms, adverts, ...) leave empty lines.  The text lengths of a few consecutive
 lines, summed up in a sliding window, surge where an article begins and dive to nothing where
-it ends.  The lines between the two points stay, short ones included.
+it ends.  The lines between the two points stay, short ones included, and so does all else in
+the element that holds the article, whatever interrupts it there.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -29,6 +32,20 @@ BLOCKS = frozenset("""address article blockquote body center dd details div dl d
 ARTICLES = frozenset(("article", "main"))
 NAMED_BESIDE = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|newsletter
     |subscribe|sidebar|menu|nav\w*|breadcrumbs?|comments?|replies|related|share|social|footer|header|masthead)(?![a-z])""", re.I | re.X)
+# What stands around the articles of a page; the rest of what is removed also stands between their paragraphs.
+PAGE_EDGE = re.compile(r"(?:nav\w*|menu|breadcrumbs?|sidebar|footer|header|masthead)\Z", re.I)
+
+
+@dataclass(slots=True, eq=False)
+class Element:
+    """A block element with its range of lines and the number of page edges in it."""
+
+    name: str
+    around: Element | None
+    first: int
+    edges: int
+    last: int = 0
+    titled: bool = False
 
 
 def _end_of(tags: list[re.Match], first: int) -> int:
@@ -42,22 +59,35 @@ def _end_of(tags: list[re.Match], first: int) -> int:
     return first
 
 
-def page_lines(html: str) -> list[tuple[str, int]]:
-    """The lines of a page with their text and its length outside links; gaps are runs of empty lines."""
+def page_lines(html: str) -> list[tuple[str, int, Element | None]]:
+    """The lines of a page with their text, its length outside links and, outside articles, their element.
+
+    Gaps are runs of empty lines.
+    """
     html = UNSEEN.sub(" ", html)
     tags = list(TAG.finditer(html))
-    lines: list[tuple[str, int]] = []
+    lines: list[tuple[str, int, Element | None]] = []
     text: list[str] = []
-    at = i = linked = in_link = in_article = 0
+    at = i = linked = in_link = in_article = edges = 0
+    inside = [Element("", None, 0, 0)]
+    n_open = Counter([""])
 
     def end_line() -> None:
         nonlocal linked
         line = " ".join(unescape("".join(text)).split())
         if line:
-            lines.append((line, max(0, len(line) - linked)))
+            lines.append((line, max(0, len(line) - linked), None if in_article else inside[-1]))
         text.clear()
         linked = 0
 
+    def leave(name: str) -> None:
+        while n_open[name]:
+            element = inside.pop()
+            element.last, element.edges = len(lines), edges - element.edges
+            n_open[element.name] -= 1
+            if element.name == name:
+                break
+
     while i < len(tags):
         tag = tags[i]
         piece = html[at:tag.start()]
@@ -70,34 +100,78 @@ def page_lines(html: str) -> list[tuple[str, int]]:
             text.append(" ")
         elif name == "a":
             in_link = not closes
-        if not closes and (name in BESIDE_TEXT or name in BLOCKS - ARTICLES - {"body", "html"} and NAMED_BESIDE.search(tag[3])):
+        beside = None
+        if not closes:
+            beside = name if name in BESIDE_TEXT else name in BLOCKS - ARTICLES - {"body", "html"} and NAMED_BESIDE.search(tag[3])
+        if beside:
             i = _end_of(tags, i)
+            edges += bool(PAGE_EDGE.search(beside if beside is name else beside[0]))
             # What an article is interrupted by does not end it.
-            lines.extend([("", 0)] * (0 if in_article else WINDOW_LINES))
-        elif name in ARTICLES:
-            in_article = max(0, in_article + (-1 if closes else 1))
-            lines.extend([("", 0)] * (0 if in_article > 1 - closes else WINDOW_LINES))
+            lines.extend([("", 0, None)] * (0 if in_article else WINDOW_LINES))
+        elif name in BLOCKS:
+            if closes:
+                leave(name)
+            elif inside[-1].name == "p":
+                leave("p")
+            if name in ARTICLES:
+                in_article = max(0, in_article + (-1 if closes else 1))
+                lines.extend([("", 0, None)] * (0 if in_article > 1 - closes else WINDOW_LINES))
+            if not closes and name != "hr":
+                inside[-1].titled |= name == "h1"
+                inside.append(Element(name, inside[-1], len(lines), edges))
+                n_open[name] += 1
         at, i = tags[i].end(), i + 1
     text.append(html[at:])
     end_line()
+    leave("")
     return lines
 
 
+def _containers(elements: list[Element]) -> list[Element]:
+    """The elements that hold whole articles, from those of their long lines.
+
+    An article reaches up to where the edges of the page begin, or further to its title.
+    """
+    found, seen = [], set()
+    for element in elements:
+        if element.around and element.last - element.first <= 1:
+            element = element.around
+        while element not in seen:
+            seen.add(element)
+            around = element.around
+            if not around or around.edges > element.edges and not around.titled:
+                found.append(element)
+                break
+            element = around
+    return found
+
+
 def main_text(html: str) -> str:
-    """The lines between surges and dives; if nothing surges, those of the longest stretch."""
+    """The lines between surges and dives with all others of the same article; if nothing surges, those of the longest stretch."""
     lines = page_lines(html)
     stretches, begin = [], None
     for i in range(len(lines) + 1):
         window = lines[i:i + WINDOW_LINES]
         if begin is None and window and window[0][0]:
             begin = i
-        elif begin is not None and not any(line for line, _ in window):
-            sizes = [n for _, n in lines[begin:i]]
+        elif begin is not None and not any(line for line, _, _ in window):
+            sizes = [n for _, n, _ in lines[begin:i]]
             peak = max(sum(sizes[k:k + WINDOW_LINES]) for k in range(len(sizes)))
             stretches.append((peak, sum(sizes), begin, i))
             begin = None
-    surging = [s for s in stretches if s[0] >= SURGE_CHARS] or sorted(stretches, key=lambda s: (-s[1], s[2]))[:1]
-    return "\n\n".join(line for _, _, first, last in surging for line, _ in lines[first:last] if line)
+    main = [s for s in stretches if s[0] >= SURGE_CHARS] or sorted(stretches, key=lambda s: (-s[1], s[2]))[:1]
+    ranges = [(first, last) for _, _, first, last in main]
+    # A marked article is whole already.
+    if len(main) < len(stretches) and all(lines[first][2] for first, _ in ranges):
+        longest = []
+        for peak, _, first, last in main:
+            for k in range(first, last):
+                window = lines[k:min(k + WINDOW_LINES, last)]
+                if sum(n for _, n, _ in window) >= min(peak, SURGE_CHARS):
+                    longest.append(max(window, key=lambda line: line[1])[2])
+        ranges += [(element.first, element.last) for element in _containers(longest)]
+    kept = sorted({k for first, last in ranges for k in range(first, last)})
+    return "\n\n".join(lines[k][0] for k in kept if lines[k][0])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -206,6 +206,18 @@ def test_main_text_of_made_up_pages(spark):
     assert "Short." in {r.text for r in got} and all(r.n_chars == len(r.text) for r in got)
 
 
+def test_short_lines_of_an_unmarked_article_stay():
+    long, advert = "<p>" + "word " * 30 + "</p>", "<div class=ad>Buy</div>"
+    whole = "Title\n\n" + ("word " * 30).strip() + "\n\nShort."
+    article = f"<h1>Title</h1>{advert}{long}<aside>Quote</aside><form>Mail</form><p>Short.</p>"
+    menu, footer = "<div>Slogan</div><nav><a>Home</a></nav>", "<footer>f</footer><div>Imprint</div>"
+    assert html_text.main_text(f"<body>{menu}<div>{article}</div>{footer}</body>") == whole
+    assert html_text.main_text(f"<body><nav>Home</nav>{article}<footer>f</footer></body>") == whole
+    nested = f"<div><div><b>Title</b></div>{advert}<div>{long}</div>{advert}<ul><li>Short.</ul></div>"
+    assert html_text.main_text(f"<body>{menu}{nested}{footer}</body>") == whole
+    assert html_text.main_text(f"<body>{menu}<article>{article}</article>{advert}<p>Teaser</p></body>") == whole
+
+
 def test_preferences_share_their_prompt(spark):
     # Made-up turns; the second conversation has nothing in common, the third is the same twice.
     turns = "conv_id long, turn long, role string, text string"
