@@ -10,7 +10,7 @@ the element that holds the article, whatever interrupts it there.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -24,7 +24,7 @@ from duosync.sources.files import read_table
 WINDOW_LINES = 3
 SURGE_CHARS = 80
 # Elements whose content is not text, and everything that no closing tag ends.
-UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head|textarea|select|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>", re.S | re.I)
+UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>", re.S | re.I)
 TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""")
 BESIDE_TEXT = frozenset("nav header footer aside form button menu dialog".split())
 BLOCKS = frozenset("""address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html
@@ -35,6 +35,12 @@ NAMED_BESIDE = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(
 # What stands around the articles of a page; the rest of what is removed also stands between their paragraphs.
 PAGE_EDGE = re.compile(r"(?:nav\w*|menu|breadcrumbs?|sidebar|footer|header|masthead)\Z", re.I)
 
+# A head without its closing tag ends where the first block begins.
+HEAD = re.compile(rf"<head\b[^>]*>(?:(?:(?!<body\b).)*?</head\s*>|(?:[^<]+|<title\b[^>]*>.*?</title\s*>|<)*?(?=<(?:{'|'.join(sorted(BLOCKS))})\b|\Z))", re.S | re.I)
+# An attribute that is nothing but one name, and names of blocks that are often longer than the article.
+ONE_NAME = re.compile(r"""\w+\s*=\s*(?:"[a-z]+"|'[a-z]+'|[a-z]+(?=[\s/]|\Z))""", re.I)
+OFTEN_LONG = re.compile(r"(?:comments?|replies|related|footer)\Z", re.I)
+
 
 @dataclass(slots=True, eq=False)
 class Element:
@@ -48,15 +54,72 @@ class Element:
     titled: bool = False
 
 
-def _end_of(tags: list[re.Match], first: int) -> int:
-    """The tag that closes ``tags[first]``; the tag itself if none does."""
-    name, depth = tags[first][2].lower(), 0
-    for i in range(first, len(tags)):
-        if tags[i][2].lower() == name:
-            depth += -1 if tags[i][1] else 1
-            if not depth:
-                return i
-    return first
+def _beside(tag: re.Match) -> str:
+    """The name or attribute by which an opening tag begins a block beside the text; empty for other tags."""
+    name = tag[2].lower()
+    if tag[1] or name in BESIDE_TEXT:
+        return "" if tag[1] else name
+    named = name in BLOCKS - ARTICLES - {"body", "html"} and NAMED_BESIDE.search(tag[3])
+    return named[0] if named else ""
+
+
+class Blocks:
+    """Tells blocks beside the text from wrappers of the text that are named after such blocks."""
+
+    def __init__(self, html: str, tags: list[re.Match]) -> None:
+        self.tags = tags
+        # The tag that closes each one; the tag itself if none does.
+        self.ends = list(range(len(tags)))
+        # Up to each tag: articles, titles, and the text outside links, of articles alone if the page has any.
+        self.articles, self.titles, everything, marked = [0], [0], [0], [0]
+        opened: defaultdict[str, list[int]] = defaultdict(list)
+        at = in_link = 0
+        for i, tag in enumerate(tags):
+            name, closes = tag[2].lower(), bool(tag[1])
+            size = 0 if in_link else len(html[at:tag.start()].strip())
+            everything.append(everything[-1] + size)
+            marked.append(marked[-1] + (size if opened["article"] or opened["main"] else 0))
+            self.articles.append(self.articles[-1] + (name in ARTICLES and not closes))
+            self.titles.append(self.titles[-1] + (name in ("h1", "main") and not closes))
+            if name == "a":
+                in_link = not closes
+            if not closes:
+                opened[name].append(i)
+            elif opened[name]:
+                self.ends[opened[name].pop()] = i
+            at = tag.end()
+        rest = len(html[at:].strip())
+        everything.append(everything[-1] + rest)
+        marked.append(marked[-1] + (rest if opened["article"] or opened["main"] else 0))
+        self.text = marked if self.articles[-1] else everything
+        self.free = self._free(0, len(tags))
+
+    def _free(self, first: int, last: int) -> int:
+        """The text between two tags that is in no block beside the text."""
+        size, i = self.text[last + 1] - self.text[first], first
+        while i < last:
+            if _beside(self.tags[i]):
+                size -= self.text[self.ends[i] + 1] - self.text[i + 1]
+                i = self.ends[i]
+            i += 1
+        return size
+
+    def wraps_text(self, i: int, beside: str) -> bool:
+        """Whether the block that tag ``i`` begins holds an article or most of the text, whatever its name."""
+        tag, end = self.tags[i], self.ends[i]
+        articles, titles = (marks[end + 1] - marks[i] for marks in (self.articles, self.titles))
+        inside = self.text[end + 1] - self.text[i + 1]
+        most = 2 * inside > self.text[-1]
+        if not inside or not (articles or most and (beside == "form" or beside not in BESIDE_TEXT)):
+            return False
+        named = NAMED_BESIDE.search(tag[3])
+        if beside in BESIDE_TEXT - {"form"} or named and ONE_NAME.match(tag[3], named.start()):
+            wraps = not self.free or most and titles > 0
+        else:
+            wraps = titles > 0 or self.free < SURGE_CHARS or most and not OFTEN_LONG.search(beside)
+        if wraps:
+            self.free += self._free(i + 1, end)
+        return wraps
 
 
 def page_lines(html: str) -> list[tuple[str, int, Element | None]]:
@@ -64,8 +127,9 @@ def page_lines(html: str) -> list[tuple[str, int, Element | None]]:
 
     Gaps are runs of empty lines.
     """
-    html = UNSEEN.sub(" ", html)
+    html = HEAD.sub(" ", UNSEEN.sub(" ", html))
     tags = list(TAG.finditer(html))
+    blocks = Blocks(html, tags)
     lines: list[tuple[str, int, Element | None]] = []
     text: list[str] = []
     at = i = linked = in_link = in_article = edges = 0
@@ -100,12 +164,10 @@ def page_lines(html: str) -> list[tuple[str, int, Element | None]]:
             text.append(" ")
         elif name == "a":
             in_link = not closes
-        beside = None
-        if not closes:
-            beside = name if name in BESIDE_TEXT else name in BLOCKS - ARTICLES - {"body", "html"} and NAMED_BESIDE.search(tag[3])
-        if beside:
-            i = _end_of(tags, i)
-            edges += bool(PAGE_EDGE.search(beside if beside is name else beside[0]))
+        beside = _beside(tag)
+        if beside and not blocks.wraps_text(i, beside):
+            i = blocks.ends[i]
+            edges += bool(PAGE_EDGE.search(beside))
             # What an article is interrupted by does not end it.
             lines.extend([("", 0, None)] * (0 if in_article else WINDOW_LINES))
         elif name in BLOCKS:

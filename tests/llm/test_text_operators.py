@@ -218,6 +218,23 @@ def test_short_lines_of_an_unmarked_article_stay():
     assert html_text.main_text(f"<body>{menu}<article>{article}</article>{advert}<p>Teaser</p></body>") == whole
 
 
+def test_wrappers_named_after_what_is_beside_the_text_stay():
+    text = "word " * 30
+    whole, post = "Title\n\n" + text.strip(), f"<h1>Title</h1><p>{text}</p>"
+    sidebar, comments = "<div class=sidebar><p>Latest</p></div>", f"<div id=comments><p>{'nice ' * 90}</p></div>"
+    for inner in (f"<article>{post}</article>", f"<div>{post}</div>", post):
+        for name in ("page with-sidebar", "no-comments", "notice"):
+            assert html_text.main_text(f"<body><div><p>Slogan</p></div><nav>Home</nav><div class='{name}'>{inner}{sidebar}{comments}</div><footer>{'legal ' * 20}</footer>") == whole
+        assert html_text.main_text(f"<form id=all>{inner}{sidebar}</form>") == whole
+        assert html_text.main_text(f"<body>{inner}{comments}<div class='site-footer'>{'legal ' * 90}</div></body>") == whole
+
+
+def test_an_unclosed_head_ends_at_the_first_block():
+    for begin in ("<body>", "", "<div>"):
+        assert html_text.main_text(f"<html><head><title>a <p> b</title><script>'<div>'</script><meta x>{begin}<p>Text.</p>") == "Text."
+    assert html_text.main_text("<head><title>t</title></head>Text.") == "Text."
+
+
 def test_preferences_share_their_prompt(spark):
     # Made-up turns; the second conversation has nothing in common, the third is the same twice.
     turns = "conv_id long, turn long, role string, text string"
