@@ -121,11 +121,16 @@ class Grammar:
 CLAUSE_END = re.compile(r"[.!?;\n]")
 
 
+def _covers(term: str, other: str) -> bool:
+    """Whether ``term`` matches every word that ``other`` matches; a whole word matches only itself."""
+    return term[-1] == "*" and other != term and other.startswith(term[:-1]) and len(other) >= len(term)
+
+
 def learn_insults(labelled: DataFrame) -> dict[str, float]:
     """Words and beginnings of words by their weight in toxic texts, from ``doc_id, text, toxic``.
 
     A term counts from 1.5 % of the toxic texts on, if it is ten times as frequent there as elsewhere.
-    Of terms that contain each other, the most telling one stays.
+    Of terms that match the same words, the most telling one stays.
     """
     sizes = dict(labelled.groupBy("toxic").count().collect())
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
@@ -142,8 +147,7 @@ def learn_insults(labelled: DataFrame) -> dict[str, float]:
              .orderBy(F.desc(F.col("toxic") * F.col("weight")), "term").limit(20 * MOST_TERMS).collect())
     chosen: dict[str, float] = {}
     for term, weight, _ in found:
-        stem = term.rstrip("*")
-        if len(chosen) < MOST_TERMS and not any(stem.startswith(c.rstrip("*")) or c.startswith(stem) for c in chosen):
+        if len(chosen) < MOST_TERMS and not any(_covers(c, term) or _covers(term, c) for c in chosen):
             chosen[term] = weight
     return chosen
 

@@ -184,6 +184,14 @@ def test_clauses_weigh_insults_by_what_stands_around_them():
     assert grammar.text("I will hurt you") > 0 == grammar.text("It can hurt. Did you eat?")
 
 
+def test_a_learned_word_leaves_room_for_longer_ones(spark):
+    # Made-up texts and insults.
+    for often, seldom in (("grob", "grobian"), ("grobian", "grob")):
+        rows = [(i, text_of(i, 20) + ("" if i % 2 else f" {seldom if i % 6 == 0 else often}"), 1 - i % 2) for i in range(120)]
+        learned = toxicity.learn_insults(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+        assert set(learned) == {"grob", "grob*"}
+
+
 def test_toxicity_of_held_out_texts(spark, docs, no_docs):
     draw = random.Random(9)
     rows = [(i, text_of(i, 40) + (" you grobian" * 3 if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(300)]
