@@ -7,15 +7,17 @@ over a text yields the exact count at each of its characters.  Whether a text is
 limit, and where it must end to be within it, is then looked up, not encoded again.
 
 No piece has a space after another character, hence words can be counted one by one, and
-each distinct word is worked out once.
+each distinct word is worked out once and remembered with the counts of its prefixes.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 from math import inf
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,6 +29,7 @@ from duosync.sources.files import read_table
 
 SPACE = "▁"
 WORDS_REMEMBERED = 1_000_000
+CHARS_REMEMBERED = 32_000_000
 TEXT_BYTES = 8 << 20
 
 
@@ -47,7 +50,8 @@ class PrefixCounts:
         self.endings = {piece[i:]: False for piece in pieces for i in range(len(piece))} | dict.fromkeys(pieces, True)
         self.merges = _Remembered(self._merges)
         self.fitting = _Remembered(self._fit)
-        self.words: dict[str, int] = {}
+        self.words: dict[str, Sequence[int]] = {}
+        self.n_chars = 0
         self.text, self.upto, self.last = "", [0], [""]
 
     def _merges(self, piece: str) -> list[tuple[float, str, str]]:
@@ -125,24 +129,35 @@ class PrefixCounts:
         # A line break is in no piece, and what follows it has no space before it.
         return text.replace("\n", " \n").split(" ")
 
+    def _remember(self, word: str) -> Sequence[int]:
+        """The token count at each prefix of a part of a text, its space included."""
+        counts = self.counts(word if word[:1] in (SPACE, "\n") else SPACE + word)
+        self.n_chars += len(counts)
+        try:
+            self.words[word] = bytes(counts)
+        except ValueError:
+            self.words[word] = array("I", counts)
+        return self.words[word]
+
     def totals(self, texts: list[str]) -> list[int]:
         """The token count of each text; new words are taken in order, so that neighbours share prefixes."""
-        if len(self.words) > WORDS_REMEMBERED:
+        if len(self.words) > WORDS_REMEMBERED or self.n_chars > CHARS_REMEMBERED:
             self.words.clear()
+            self.n_chars = 0
         words = [self._words(text) for text in texts]
         for word in sorted(word for word in set().union(*words) if word not in self.words):
-            self.words[word] = self.counts(word if word[:1] in (SPACE, "\n") else SPACE + word)[-1]
-        return [sum(map(self.words.__getitem__, one)) for one in words]
+            self._remember(word)
+        return [sum(map(itemgetter(-1), map(self.words.__getitem__, one))) for one in words]
 
     def within(self, text: str, limit: int) -> int:
         """The length of the longest prefix of ``text`` that has at most ``limit`` tokens."""
         done = n_chars = 0
-        for unit in self._units(text):
-            inside = self.counts(unit)
+        for word in self._words(text):
+            inside = self.words.get(word) or self._remember(word)
             if done + inside[-1] > limit:
                 n_chars += max(i for i, n in enumerate(inside) if done + n <= limit)
                 break
-            done, n_chars = done + inside[-1], n_chars + len(unit)
+            done, n_chars = done + inside[-1], n_chars + len(inside) - 1
         return max(0, n_chars - 1)
 
 

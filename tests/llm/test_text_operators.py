@@ -162,6 +162,17 @@ def test_token_counts_match_the_tokenizer_at_every_prefix(docs):
             assert counter.within(text, limit) == max(i for i, n in enumerate(sizes) if n <= limit)
 
 
+def test_cut_points_are_looked_up(monkeypatch):
+    counter = token_counts.PrefixCounts({"▁": -9.0, "a": -9.0, "b": -9.0, "ab": -1.0, "▁ab": -2.0})
+    texts = ["ab aab\nab", " ab  ba", "ab " + "b" * 300]
+    sizes = [counter.totals([text[:i] for i in range(len(text) + 1)]) for text in texts]
+    assert [n[-1] for n in sizes] == counter.totals(texts)
+    monkeypatch.setattr(counter, "counts", None)
+    for text, counts in zip(texts, sizes):
+        for limit in range(counts[-1] + 2):
+            assert counter.within(text, limit) == max(i for i, n in enumerate(counts) if n <= limit)
+
+
 def test_languages_of_held_out_texts(spark, docs):
     sounds = {"aa": ["ka", "lo", "mi"], "bb": ["str", "ech", "ung"]}
     draw = random.Random(3)
