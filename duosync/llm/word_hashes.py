@@ -54,11 +54,16 @@ class Powers:
 
 
 class Block(NamedTuple):
-    """Texts ``first`` to ``first + len(bounds) - 1`` of a column: text i has ``words[bounds[i]:bounds[i + 1]]``."""
+    """Texts ``first`` to ``first + len(bounds) - 1`` of a column: text i has ``words[bounds[i]:bounds[i + 1]]``.
+
+    Word k is made of the bytes ``begin[k]`` to ``end[k]`` after the start of text ``first``.
+    """
 
     first: int
     bounds: np.ndarray
     words: np.ndarray
+    begin: np.ndarray
+    end: np.ndarray
 
 
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -95,7 +100,7 @@ def word_blocks(texts: pa.Array, in_word: np.ndarray, powers: Powers) -> Iterato
         up, down = powers.upto(len(raw) + 1)
         sums = np.zeros(len(raw) + 1, np.uint64)
         np.cumsum(_LETTER[raw] * up[:len(raw)], out=sums[1:])
-        yield Block(first, np.searchsorted(begin, edges), mixed((sums[end] - sums[begin]) * down[begin]))
+        yield Block(first, np.searchsorted(begin, edges), mixed((sums[end] - sums[begin]) * down[begin]), begin, end)
 
 
 def runs(words: np.ndarray, length: int) -> np.ndarray:
