@@ -90,13 +90,13 @@ def column_compatibility(columns: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def table_compatibility(tables: DataFrame, policies: DataFrame, non_unique: DataFrame | None = None) -> DataFrame:
-    """Table-level issues of every table named in the table inventory.
+    """The first issue of every table named in the table inventory, if it has one.
 
-    First match, BLOCKING, ends the table's checks: MISSING_IN_A, MISSING_IN_B,
-    PK_MISSING, KEY_NOT_UNIQUE (from ``non_unique``: table names whose data
-    holds a key with two different rows on some side).  Then PK_MISMATCH when
-    A declares a key and B's declared key is not the same ordered list:
-    WARNING if B declares none, else BLOCKING.
+    In order, all BLOCKING: MISSING_IN_A, also for a table that neither side has
+    or that is a view there; MISSING_IN_B; PK_MISSING; KEY_NOT_UNIQUE (from
+    ``non_unique``: table names whose data holds a key with two different rows on
+    some side).  Last PK_MISMATCH, when A declares a key and B's declared key is
+    not the same ordered list: WARNING if B declares none, else BLOCKING.
     """
     names = tables.select("table_name").distinct()
     a = side_tables(tables, "A").groupBy("table_name").agg(
@@ -110,21 +110,15 @@ def table_compatibility(tables: DataFrame, policies: DataFrame, non_unique: Data
                    "table_name", "left")
     else:
         j = j.withColumn("dup", F.lit(None).cast("boolean"))
-    on_a = F.col("on_a").isNotNull()
-    on_b = F.col("on_b").isNotNull()
-    first = (F.when(~on_a & on_b, F.lit("MISSING_IN_A"))
-             .when(on_a & ~on_b, F.lit("MISSING_IN_B"))
-             .when(F.col("key_a").isNull() & F.col("key_p").isNull(), F.lit("PK_MISSING"))
-             .when(F.col("dup").isNotNull(), F.lit("KEY_NOT_UNIQUE")))
     mismatch = F.col("key_a").isNotNull() & ~F.coalesce(F.col("key_a") == F.col("key_b"), F.lit(False))
-    second = F.when(mismatch, F.struct(
-        F.lit("PK_MISMATCH").alias("issue_type"),
-        F.when(F.col("key_b").isNull(), F.lit(WARNING)).otherwise(F.lit(BLOCKING)).alias("severity")))
-    issues = F.array(
-        F.when(first.isNotNull(), F.struct(first.alias("issue_type"), F.lit(BLOCKING).alias("severity"))),
-        second)
-    return (j.select("table_name", F.explode(F.filter(issues, lambda x: x.isNotNull())).alias("i"))
-            .select("table_name", "i.issue_type", "i.severity"))
+    issue = (F.when(F.col("on_a").isNull(), "MISSING_IN_A")
+             .when(F.col("on_b").isNull(), "MISSING_IN_B")
+             .when(F.col("key_a").isNull() & F.col("key_p").isNull(), "PK_MISSING")
+             .when(F.col("dup").isNotNull(), "KEY_NOT_UNIQUE")
+             .when(mismatch, "PK_MISMATCH"))
+    undeclared = (F.col("issue_type") == "PK_MISMATCH") & F.col("key_b").isNull()
+    return (j.withColumn("issue_type", issue).filter(F.col("issue_type").isNotNull())
+            .select("table_name", "issue_type", F.when(undeclared, WARNING).otherwise(BLOCKING).alias("severity")))
 
 
 def catalog_issues(tables: DataFrame, columns: DataFrame, policies: DataFrame,

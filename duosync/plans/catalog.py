@@ -226,14 +226,15 @@ WITH t AS (SELECT DISTINCT * FROM catalog_table),
                   key_a, key_b, key_p, d.table_name IS NOT NULL AS is_dup
            FROM names n LEFT JOIN a ON a.table_name = n.table_name LEFT JOIN b ON b.table_name = n.table_name
            LEFT JOIN p ON p.table_name = n.table_name LEFT JOIN d ON d.table_name = n.table_name),
-     f AS (SELECT table_name,
-                  CASE WHEN NOT on_a AND on_b THEN 'MISSING_IN_A' WHEN on_a AND NOT on_b THEN 'MISSING_IN_B'
+     f AS (SELECT table_name, key_b,
+                  CASE WHEN NOT on_a THEN 'MISSING_IN_A' WHEN NOT on_b THEN 'MISSING_IN_B'
                        WHEN key_a IS NULL AND key_p IS NULL THEN 'PK_MISSING'
-                       WHEN is_dup THEN 'KEY_NOT_UNIQUE' END AS issue_type FROM j)
-SELECT table_name, issue_type, 'BLOCKING' AS severity FROM f WHERE issue_type IS NOT NULL
-UNION ALL
-SELECT table_name, 'PK_MISMATCH', CASE WHEN key_b IS NULL THEN 'WARNING' ELSE 'BLOCKING' END
-FROM j WHERE key_a IS NOT NULL AND (key_b IS NULL OR key_a <> key_b)
+                       WHEN is_dup THEN 'KEY_NOT_UNIQUE'
+                       WHEN key_a IS NOT NULL AND (key_b IS NULL OR key_a <> key_b) THEN 'PK_MISMATCH' END AS issue_type
+           FROM j)
+SELECT table_name, issue_type,
+       CASE WHEN issue_type = 'PK_MISMATCH' AND key_b IS NULL THEN 'WARNING' ELSE 'BLOCKING' END AS severity
+FROM f WHERE issue_type IS NOT NULL
 """
 
 CHECK_CATALOG_COMPATIBILITY_SQL = f"""

@@ -16,10 +16,15 @@ from duosync.sources.audit import AuditStore, empty, new_id
 from duosync.sources.files import read_table, table_path
 
 
+# A file counts whenever it arrives; by default Spark skips those a week older than the newest one.
+ANY_AGE = "100000d"
+
+
 def conflict_stream(spark: SparkSession, audit: AuditStore, max_files_per_trigger: int = 100) -> DataFrame:
     """Conflict records as an unbounded stream over the audit store."""
     return (spark.readStream.schema(empty(spark, "conflict").schema)
             .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("maxFileAge", ANY_AGE)
             .option("basePath", audit.path("conflict"))
             .parquet(audit.path("conflict")))
 
@@ -46,8 +51,8 @@ def conflict_stream_counts(spark: SparkSession, root: str, state: str | None = N
     """
     state = state or f"{workspace_dir(spark)}/streams/{new_id('conflicts')}"
     # As a pattern the path may be a folder of files or a single one.
-    records = spark.readStream.schema(read_table(spark, root, "audit_conflict").schema).parquet(
-        table_path(root, "{audit_conflict}"))
+    records = spark.readStream.schema(read_table(spark, root, "audit_conflict").schema).option(
+        "maxFileAge", ANY_AGE).parquet(table_path(root, "{audit_conflict}"))
     (records.groupBy("table_name", "strategy").count().writeStream.outputMode("update").format("noop")
      .option("checkpointLocation", state).trigger(availableNow=True).start().awaitTermination())
     return spark.read.format("statestore").load(state).select(

@@ -1,8 +1,10 @@
+import os
 import tempfile
+import time
 from datetime import datetime
 
 from duosync.sources.audit import AuditStore
-from duosync.streaming.audit_stream import conflict_stream, conflicts_per_window
+from duosync.streaming.audit_stream import conflict_stream, conflict_stream_counts, conflicts_per_window
 
 
 def test_conflict_counts_follow_appends(spark):
@@ -30,3 +32,20 @@ def test_conflict_counts_follow_appends(spark):
         assert latest == {"ACCOUNT": 5, "PRODUCT": 4}
     finally:
         q.stop()
+
+
+def test_a_file_that_arrives_late_counts_once(spark):
+    root = tempfile.mkdtemp(prefix="duosync-late-")
+    folder, state = f"{root}/audit_conflict.parquet", f"{root}/state"
+
+    def arrive(table, days_ago):
+        before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+        spark.createDataFrame([(table, "SOURCE_A_WINS")] * 10, "table_name string, strategy string").coalesce(1).write.mode("append").parquet(folder)
+        for name in set(os.listdir(folder)) - before:
+            os.utime(f"{folder}/{name}", times=(time.time() - days_ago * 86400,) * 2)
+
+    arrive("ACCOUNT", 0)
+    assert conflict_stream_counts(spark, root, state).collect() == [("ACCOUNT", "SOURCE_A_WINS", 10)]
+    arrive("ACCOUNT", 30)
+    for _ in range(2):
+        assert conflict_stream_counts(spark, root, state).collect() == [("ACCOUNT", "SOURCE_A_WINS", 20)]
