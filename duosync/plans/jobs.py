@@ -31,39 +31,38 @@ from duosync.session import cut_lineage, workspace_dir
 from duosync.sources.audit import KINDS, AuditStore, new_id, utc_now
 from duosync.sources.catalog import active_policies, catalog_columns, catalog_tables, sync_policies
 from duosync.sources.files import read_table, try_read_side
+from duosync.sources.series import Series
 
 TABLE_LOG_COLUMNS = ("table_name", "load_order", "outcome", "inserts_to_a", "inserts_to_b", "updates_to_a",
                      "updates_to_b", "conflicts")
 RESUMED_COLUMNS = "resumed_run_id bigint, table_name string, action string, outcome string"
 
 
-def _plan_rows(spark: SparkSession, root: str, outcome, key) -> DataFrame:
+def _plan_rows(spark: SparkSession, root: str, run, key) -> DataFrame:
     """Every differing key with its planned action, also of a table that the catalog blocks."""
-    plan = outcome.plan
+    outcome = run.outcomes[0]
+    plan, table = outcome.plan, outcome.table_name
     if plan is None:
-        ctx = table_context(spark, root, outcome.table_name)
+        ctx = table_context(spark, root, table, a=run.copies.get(table, "A"), b=run.copies.get(table, "B"))
         plan = plan_table(ctx.a, ctx.b, ctx.spec, ctx.policy.direction, ctx.policy.conflict_strategy).filter(
             F.col("action").isNotNull())
     return plan.select(*key, "action", F.col("logged_strategy").alias("strategy"))
 
 
-def sync_one(spark: SparkSession, root: str, table: str, **kw):
-    """Sync one table alone (no ancestor expansion); returns (run, its table outcome)."""
-    run = sync_tables(spark, root, [table], expand=False, **kw)
-    return run, run.outcomes[0]
-
-
 def sync_account_copies(spark: SparkSession, root: str) -> DataFrame:
-    """Reconcile the account copies under their policy and write both new sides;
-    one row per differing account with the action taken."""
-    _, o = sync_one(spark, root, "ACCOUNT")
-    return _plan_rows(spark, root, o, ["account_id"])
+    """Reconcile the account copies under their policy and write both new sides.
+
+    One row per differing account with the action taken, so none when it is called again: the next
+    run of a job starts from the sides that its last one wrote.
+    """
+    run = sync_tables(spark, root, ["ACCOUNT"], expand=False, series="sync_account_copies")
+    return _plan_rows(spark, root, run, ["account_id"])
 
 
 def sync_product_copies(spark: SparkSession, root: str) -> DataFrame:
     """Reconcile the product copies; differing products stay as standing conflicts."""
-    _, o = sync_one(spark, root, "PRODUCT")
-    return _plan_rows(spark, root, o, ["product_id"])
+    run = sync_tables(spark, root, ["PRODUCT"], expand=False, series="sync_product_copies")
+    return _plan_rows(spark, root, run, ["product_id"])
 
 
 def sync_purchase_copies(spark: SparkSession, root: str) -> DataFrame:
@@ -72,21 +71,20 @@ def sync_purchase_copies(spark: SparkSession, root: str) -> DataFrame:
     Returns those keys per side with how many different rows hold them; when
     there are none the table has been synced and written.
     """
-    ctx = table_context(spark, root, "PURCHASE")
+    run = sync_tables(spark, root, ["PURCHASE"], expand=False, series="sync_purchase_copies")
+    ctx = table_context(spark, root, "PURCHASE", a=run.copies.get("PURCHASE", "A"), b=run.copies.get("PURCHASE", "B"))
     parts = []
     for side, df in (("A", ctx.a), ("B", ctx.b)):
         parts.append(repeated_keys(df.select(*ctx.spec.synced), ctx.spec.key)
                      .filter(F.col("reason") == "KEY_NOT_UNIQUE")
                      .select(F.lit(side).alias("side"), "purchase_id", "distinct_rows"))
-    conflicting = cut_lineage(parts[0].unionByName(parts[1]))
-    sync_one(spark, root, "PURCHASE")
-    return conflicting
+    return parts[0].unionByName(parts[1])
 
 
 def sync_purchase_line_copies(spark: SparkSession, root: str) -> DataFrame:
     """Reconcile purchase lines on their composite key, copying missing parents into B first."""
-    _, o = sync_one(spark, root, "PURCHASE_LINE")
-    return _plan_rows(spark, root, o, ["purchase_id", "line_no"])
+    run = sync_tables(spark, root, ["PURCHASE_LINE"], expand=False, series="sync_purchase_line_copies")
+    return _plan_rows(spark, root, run, ["purchase_id", "line_no"])
 
 
 def _table_log(run) -> DataFrame:
@@ -95,7 +93,7 @@ def _table_log(run) -> DataFrame:
 
 def sync_business_tables(spark: SparkSession, root: str) -> DataFrame:
     """Sync the purchase lines with all their FK ancestors, parents first; one outcome per table."""
-    run = sync_tables(spark, root, ["PURCHASE_LINE"], error_mode="CONTINUE")
+    run = sync_tables(spark, root, ["PURCHASE_LINE"], series="sync_business_tables")
     return run.tables.select("table_name", "load_order", "outcome")
 
 
@@ -118,7 +116,7 @@ def conflict_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def business_run_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Run status of the business-table sync from its table outcomes."""
-    run = sync_tables(spark, root, ["PURCHASE_LINE"], error_mode="CONTINUE")
+    run = sync_tables(spark, root, ["PURCHASE_LINE"], series="business_run_rollup")
     return run_rollup(run.tables).select("total_tables", "excluded_tables", "failed_tables", "run_status")
 
 
@@ -153,7 +151,7 @@ def account_second_run_counters(spark: SparkSession, root: str) -> DataFrame:
 
 def sync_all_enabled_tables(spark: SparkSession, root: str) -> DataFrame:
     """Sync every enabled configured table with its ancestors, parents first; one outcome per table."""
-    return _table_log(sync_all(spark, root))
+    return _table_log(sync_all(spark, root, series="sync_all_enabled_tables"))
 
 
 def _with_gap_profile(spark: SparkSession, root: str, candidates: DataFrame) -> DataFrame:
@@ -182,10 +180,10 @@ def gap_driven_sync(spark: SparkSession, root: str, real: bool = False) -> DataF
         return spark.createDataFrame([], "phase string, table_name string, load_order int, outcome string, "
                                          "inserts_to_a bigint, inserts_to_b bigint, updates_to_a bigint, "
                                          "updates_to_b bigint, conflicts bigint")
-    dry = sync_tables(spark, root, names, dry_run=True, policies=run_policies)
+    dry = sync_tables(spark, root, names, dry_run=True, policies=run_policies, series="gap_driven_sync")
     out = dry.tables.select(F.lit("DRY_RUN").alias("phase"), *TABLE_LOG_COLUMNS)
     if real:
-        done = sync_tables(spark, root, names, policies=run_policies)
+        done = sync_tables(spark, root, names, policies=run_policies, series="gap_driven_sync")
         out = out.unionByName(done.tables.select(F.lit("REAL").alias("phase"), *TABLE_LOG_COLUMNS))
     return out
 
@@ -241,7 +239,8 @@ def resume_recorded_run(spark: SparkSession, root: str, run_id: int) -> DataFram
     done = {r["table_name"]: r["status"] for r in read_table(spark, root, "audit_table_log").filter(
         (F.col("run_id") == run_id) & F.col("table_name").isin(*BUSINESS_TABLES)
         & F.col("status").isin("SUCCESS", "SUCCESS_WITH_CONFLICTS")).select("table_name", "status").collect()}
-    run = sync_tables(spark, root, list(BUSINESS_TABLES), done=frozenset(done), resumes=str(run_id))
+    run = sync_tables(spark, root, list(BUSINESS_TABLES), done=frozenset(done), resumes=str(run_id),
+                      series="resume_stopped_run")
     return spark.createDataFrame(
         [(run_id, o.table_name, "KEPT" if o.table_name in done else "RUN", done.get(o.table_name, o.outcome))
          for o in run.outcomes if o.table_name in BUSINESS_TABLES], RESUMED_COLUMNS)
@@ -259,7 +258,7 @@ def resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
     """Run the business-table sync in STOP mode, then resume it by its run id: tables
     synced before the stop are kept (their new copies are read, not rewritten)
     and all others run.  One row per table and attempt."""
-    first = sync_tables(spark, root, ["PURCHASE_LINE"], error_mode="STOP")
+    first = sync_tables(spark, root, ["PURCHASE_LINE"], error_mode="STOP", series="resume_after_stop")
     second = resume_run(spark, root, first.run_id)
     return (first.tables.select(F.lit(1).alias("attempt"), "run_id", *TABLE_LOG_COLUMNS)
             .unionByName(second.tables.select(F.lit(2).alias("attempt"), "run_id", *TABLE_LOG_COLUMNS)))
@@ -352,10 +351,15 @@ def backfill_account_parents(spark: SparkSession, root: str) -> DataFrame:
 
 def volume_around_sync(spark: SparkSession, root: str) -> DataFrame:
     """Exact business table sizes before and after the business-table sync."""
-    before = volume_check(spark, root)
-    run = sync_tables(spark, root, ["PURCHASE_LINE"], error_mode="CONTINUE")
-    frames = {(t, s): run.copies.get(t, s) for t in BUSINESS_TABLES for s in ("A", "B")}
-    after = volume_check(spark, root, frames=frames)
+    copies = Copies(spark, root, f"{workspace_dir(spark)}/tables/{new_id('run')}",
+                    Series(spark, audit_store(spark), root, "volume_around_sync"))
+
+    def sizes() -> DataFrame:
+        return volume_check(spark, root, frames={(t, s): copies.get(t, s) for t in BUSINESS_TABLES for s in ("A", "B")})
+
+    before = sizes()
+    sync_tables(spark, root, ["PURCHASE_LINE"], copies=copies)
+    after = sizes()
     return (before.select(F.lit("BEFORE").alias("phase"), "*")
             .unionByName(after.select(F.lit("AFTER").alias("phase"), "*")))
 

@@ -15,6 +15,7 @@ from duosync.session import cut_lineage, workspace_dir
 from duosync.sources.audit import new_id, utc_now
 from duosync.sources.catalog import catalog_columns, forget_lookups, sync_policies
 from duosync.sources.files import column_map, read_side, side_file, table_path
+from duosync.sources.series import Series
 
 # The parents whose row each business row needs, with the column that names it on both tables.
 NEEDED_PARENTS = {
@@ -66,8 +67,7 @@ def provision_side_b(spark: SparkSession, root: str) -> DataFrame:
         audit.append_rows(spark, "event", [{
             "run_id": run_id, "table_name": table, "event_type": "TABLE_CREATED_IN_B", "severity": "WARNING",
             "detail": ",".join(d["column_name"] for d in declared), "logged_at": now}])
-        audit.append_rows(spark, "copy", [{"run_id": run_id, "table_name": table, "side": "B", "part": 0, "path": path,
-                                           "logged_at": now}])
+        Series(spark, audit, root, "provision_side_b").record(run_id, {(table, "B"): (path,)}, now)
     return spark.createDataFrame(report, "table_name string, load_order int, rows_loaded bigint, rows_quarantined bigint")
 
 
@@ -78,7 +78,9 @@ def repair_purchase_keys(spark: SparkSession, root: str) -> DataFrame:
     keeps.  The replaced rows go to the conflict records; the event KEYS_REPAIRED, or the issue
     KEY_NOT_UNIQUE if keys are undecided, tells whether the table may sync.
     """
-    ctx = table_context(spark, root, "PURCHASE")
+    audit = audit_store(spark)
+    series = Series(spark, audit, root, "repair_purchase_keys")
+    ctx = table_context(spark, root, "PURCHASE", a=series.read("PURCHASE", "A"), b=series.read("PURCHASE", "B"))
     key, values = ["purchase_id"], [c for c in ctx.a.columns if c in ctx.b.columns and c != "purchase_id"]
     torn = repeated_keys(ctx.b, key).filter(F.col("reason") == "KEY_NOT_UNIQUE").select(*key)
     # The least of A's rows, so that the choice is the same each time should A repeat a key.
@@ -91,7 +93,6 @@ def repair_purchase_keys(spark: SparkSession, root: str) -> DataFrame:
     path = table_path(f"{workspace_dir(spark)}/tables/{run_id}", side_file("PURCHASE", "B"))
     (semi_join(ctx.b, taken, key, "left_anti").unionByName(taken, allowMissingColumns=True)
      .write.mode("errorifexists").parquet(path))
-    audit = audit_store(spark)
     replaced = semi_join(ctx.b, taken, key).distinct()
     audit.append("conflict", replaced.select(
         F.lit(run_id).alias("run_id"), F.lit("PURCHASE").alias("table_name"), key_hash(replaced, key).alias("pk_hash_key"),
@@ -99,7 +100,7 @@ def repair_purchase_keys(spark: SparkSession, root: str) -> DataFrame:
         F.lit("SOURCE_A_WINS").alias("strategy"), F.lit("A").alias("resolved_side"), F.lit(False).alias("dry_run"),
         F.lit(now.isoformat(sep=" ")).alias("logged_at")))
     common = {"run_id": run_id, "check_id": run_id, "table_name": "PURCHASE", "logged_at": now}
-    audit.append_rows(spark, "copy", [{**common, "side": "B", "part": 0, "path": path}])
+    series.record(run_id, {("PURCHASE", "B"): (path,)}, now)
     if decided.filter("resolution = 'UNDECIDED'").isEmpty():
         audit.append_rows(spark, "event", [{**common, "event_type": "KEYS_REPAIRED", "severity": "INFO"}])
     else:

@@ -40,6 +40,7 @@ from duosync.sources.catalog import (
     active_policies, catalog_tables, fk_constraints, forget_lookups, sync_policies,
 )
 from duosync.sources.files import column_map, read_copy, side_file, table_path, try_read_side
+from duosync.sources.series import Series
 
 SUCCESS = "SUCCESS"
 SUCCESS_WITH_CONFLICTS = "SUCCESS_WITH_CONFLICTS"
@@ -53,17 +54,22 @@ DONE_EARLIER = "DONE_EARLIER"
 class Copies:
     """The current copies of the tables of a run.
 
-    A copy is one or more datasets read together: the store's own until a job
-    writes.  Updates write a whole new copy; rows that are only added go into
-    a dataset beside those already there.  A write counts once ``use`` names
-    its datasets, so a table that fails half-way leaves both sides as they were.
+    A copy is one or more datasets read together: the newest of the ``series``,
+    or the store's own.  Updates write a whole new copy; rows that are only
+    added go into a dataset beside those already there, up to ``MOST_PARTS``.  A
+    write counts once ``put`` names its datasets, so a table that fails half-way
+    leaves both sides as they were.
     """
 
-    def __init__(self, spark: SparkSession, root: str, out: str):
-        self.spark, self.root, self.out = spark, root, out
+    MOST_PARTS = 16
+
+    def __init__(self, spark: SparkSession, root: str, out: str, series: Series | None = None):
+        self.spark, self.root, self.out, self.series = spark, root, out, series
         self.frames: dict[tuple[str, str], DataFrame | None] = {}
         self.paths: dict[tuple[str, str], tuple[str, ...]] = {}
         self.writes: dict[tuple[str, str], int] = {}
+        for (table, side), paths in (series.paths() if series else {}).items():
+            self.use(table, side, paths)
 
     def get(self, table: str, side: str) -> DataFrame | None:
         k = (table, side)
@@ -75,11 +81,20 @@ class Copies:
         self.paths[(table, side)] = tuple(paths)
         self.frames[(table, side)] = read_copy(self.spark, paths)
 
+    def put(self, copies: dict, run_id: str, now: datetime) -> None:
+        """Put a table's new copies, and those of parents written with it, in force for this and later runs."""
+        if self.series and copies:
+            self.series.record(run_id, copies, now)
+        for (table, side), paths in copies.items():
+            self.use(table, side, paths)
+
     def write(self, table: str, side: str, df: DataFrame, added: bool = False) -> tuple[str, ...]:
         """Write a whole copy, or rows ``added`` to the current one; returns the datasets of the new copy."""
         k = (table, side)
         n = self.writes[k] = self.writes.get(k, 0) + 1
         path = f"{self.out}/{side_file(table, side)}" + ("" if n == 1 else f".{n - 1}") + ".parquet"
+        if added and len(self.paths.get(k, ())) >= self.MOST_PARTS:
+            df, added = self.get(table, side).unionByName(df), False
         df.write.mode("errorifexists").parquet(path)
         if not added:
             return (path,)
@@ -268,8 +283,7 @@ def sync_table(spark: SparkSession, root: str, ctx: TableContext, *, copies: Cop
             paths[(ctx.name, side)] = copies.write(ctx.name, side, new)
     for events in copied:
         audit.append("event", events)
-    for (table, side), datasets in paths.items():
-        copies.use(table, side, datasets)
+    copies.put(paths, run_id, now)
     return TableOutcome(ctx.name, status, counters, plan_rows, "written" if paths else "nothing to write", paths)
 
 
@@ -302,9 +316,11 @@ def sync_tables(spark: SparkSession, root: str, tables, *, dry_run: bool = False
                 audit: AuditStore | None = None, run_id: str | None = None, now: datetime | None = None,
                 done: frozenset = frozenset(), copies: Copies | None = None,
                 policies: DataFrame | None = None, cycle_handling: str = "DISABLE_FK",
-                resumes: str | None = None) -> RunResult:
+                resumes: str | None = None, series: str = "main") -> RunResult:
     """Sync the listed tables and their ancestors, parents first.
 
+    The run starts from the copies that its ``series`` wrote last (see ``duosync.sources.series``).
+
     Each requested table must have an active policy.  Ancestors without one
     are enrolled for the run (inherited direction); disabled ones are left
     out.  Tables with a BLOCKING compatibility issue are BLOCKED, though a dry
@@ -326,7 +342,7 @@ def sync_tables(spark: SparkSession, root: str, tables, *, dry_run: bool = False
     run_id = run_id or new_id("run", now)
     audit = audit or audit_store(spark)
     out = out or f"{workspace_dir(spark)}/tables/{run_id}"
-    copies = copies or Copies(spark, root, out)
+    copies = copies or Copies(spark, root, out, Series(spark, audit, root, series))
     policies = policies if policies is not None else sync_policies(spark, root)
     requested = [t.strip().upper() for t in tables]
     act = {r["table_name"] for r in active_policies(policies)
@@ -368,7 +384,7 @@ def sync_tables(spark: SparkSession, root: str, tables, *, dry_run: bool = False
     run_policies.unpersist()
 
     audit.append_rows(spark, "run", [{"run_id": run_id, "started_at": now, "dry_run": dry_run,
-                                      "requested": requested, "expanded": expand, "resumed_run_id": resumes,
+                                      "requested": requested, "expanded": expand, "resumed_run_id": resumes, "series": series,
                                       "error_mode": error_mode, "sync_mode": mode, "status": "RUNNING",
                                       "total_tables": len(ordered)}])
     outcomes: list[TableOutcome] = []
@@ -401,13 +417,10 @@ def sync_tables(spark: SparkSession, root: str, tables, *, dry_run: bool = False
              "dry_run": dry_run, "logged_at": now,
              "errors": 1 if o.outcome == FAILED else 0} for o in outcomes]
     audit.append_rows(spark, "table_log", rows)
-    audit.append_rows(spark, "copy", [
-        {"run_id": run_id, "table_name": table, "side": side, "part": i, "path": path, "logged_at": now}
-        for (table, side), paths in copies.paths.items() for i, path in enumerate(paths)])
     table_df = audit.read(spark, "table_log").filter(F.col("run_id") == run_id)
     header = run_rollup(table_df).first().asDict()
     audit.append_rows(spark, "run", [{**header, "started_at": now, "ended_at": utc_now(), "dry_run": dry_run,
-                                      "requested": requested, "expanded": expand, "resumed_run_id": resumes,
+                                      "requested": requested, "expanded": expand, "resumed_run_id": resumes, "series": series,
                                       "error_mode": error_mode, "sync_mode": mode,
                                       "status": header["run_status"]}])
     return RunResult(run_id, header["run_status"], table_df, outcomes, copies)
@@ -415,7 +428,7 @@ def sync_tables(spark: SparkSession, root: str, tables, *, dry_run: bool = False
 
 def resume_run(spark: SparkSession, root: str, run_id: str, *, audit: AuditStore | None = None,
                error_mode: str = "CONTINUE", policies: DataFrame | None = None) -> RunResult:
-    """Finish a recorded run: tables it synced keep the copies it wrote, the others are synced from the store."""
+    """Finish a recorded run in its series: tables it synced keep their copies, the others are synced."""
     audit = audit or audit_store(spark)
     header = audit.read(spark, "run").filter((F.col("run_id") == run_id) & F.col("requested").isNotNull()).first()
     if header is None:
@@ -423,15 +436,9 @@ def resume_run(spark: SparkSession, root: str, run_id: str, *, audit: AuditStore
     done = {r["table_name"] for r in audit.read(spark, "table_log").filter(
         (F.col("run_id") == run_id) & F.col("outcome").isin(SUCCESS, SUCCESS_WITH_CONFLICTS, DONE_EARLIER))
         .select("table_name").collect()}
-    new_run = new_id("run")
-    copies = Copies(spark, root, f"{workspace_dir(spark)}/tables/{new_run}")
-    parts = audit.read(spark, "copy").filter(F.col("run_id") == run_id).groupBy("table_name", "side").agg(
-        F.array_sort(F.collect_list(F.struct("part", "path"))).alias("parts"))
-    for r in parts.collect():
-        copies.use(r["table_name"], r["side"], [p["path"] for p in r["parts"]])
     return sync_tables(spark, root, header["requested"], dry_run=header["dry_run"], error_mode=error_mode,
-                       mode=header["sync_mode"], expand=header["expanded"], audit=audit, run_id=new_run,
-                       done=frozenset(done), copies=copies, policies=policies, resumes=run_id)
+                       mode=header["sync_mode"], expand=header["expanded"], audit=audit, done=frozenset(done),
+                       policies=policies, resumes=run_id, series=header["series"] or "main")
 
 
 def sync_all(spark: SparkSession, root: str, **kw) -> RunResult:

@@ -21,6 +21,7 @@ from duosync.policy import CONFLICT_CANDIDATE, DIRECTION_FORCED
 from duosync.session import cut_lineage, workspace_dir
 from duosync.sources.audit import new_id, utc_now
 from duosync.sources.files import read_table, table_path
+from duosync.sources.series import Series
 
 # The id and the time of each kind of record.
 TRAIL_TABLES = {
@@ -52,39 +53,44 @@ def unexpired(trail: dict[str, DataFrame], now: datetime, keep_days: int) -> dic
 
 def purge_audit_trail(spark: SparkSession, root: str, now: datetime = datetime(2026, 1, 1),
                       keep_days: int = 365) -> DataFrame:
-    """Write the successor of the recorded trail without its expired records; one row per record left.
+    """Replace the recorded trail by its records that have not expired; one row per record left.
 
-    The numbers of deleted records and the new tables are logged under an id of their own.
+    A table without expired records stays as it is.  The others get a successor, which later purges
+    and, in a shared series, later reports read.  The numbers of deleted records are logged.
     """
-    trail = {t: read_table(spark, root, t) for t in TRAIL_TABLES}
+    audit = audit_store(spark)
+    series = Series(spark, audit, root, "purge_audit_trail")
+    trail = {t: series.read(t) for t in TRAIL_TABLES}
     purge_id, logged = new_id("purge"), utc_now()
-    events, copies, left = [], [], []
+    events, copies, left = [], {}, []
     for table, kept in unexpired(trail, now, keep_days).items():
-        path = table_path(f"{workspace_dir(spark)}/tables/{purge_id}", table)
-        kept.write.mode("errorifexists").parquet(path)
-        written = spark.read.schema(kept.schema).parquet(path)
-        deleted = trail[table].count() - written.count()
+        deleted = trail[table].count() - kept.count()
+        written = trail[table]
+        if deleted:
+            path = table_path(f"{workspace_dir(spark)}/tables/{purge_id}", table)
+            kept.write.mode("errorifexists").parquet(path)
+            written = spark.read.schema(kept.schema).parquet(path)
+            copies[(table, None)] = (path,)
         events.append({"run_id": purge_id, "table_name": table, "event_type": "RECORDS_PURGED", "severity": "INFO",
                        "detail": f"{deleted} records", "logged_at": logged})
-        copies.append({"run_id": purge_id, "table_name": table, "part": 0, "path": path, "logged_at": logged})
         left.append(written.select(F.lit(table).alias("audit_table"), F.col(TRAIL_TABLES[table][0]).alias("record_id")))
-    audit = audit_store(spark)
     audit.append_rows(spark, "event", events)
-    audit.append_rows(spark, "copy", copies)
+    series.record(purge_id, copies, logged)
     return left[0].union(left[1]).union(left[2])
 
 
 def recorded_run_report(spark: SparkSession, root: str) -> DataFrame:
     """Every recorded run with the totals of its records and the status that follows from them."""
+    series = Series(spark, audit_store(spark), root, "recorded_run_report")
     sums = ("inserts_to_a", "inserts_to_b", "updates_to_a", "updates_to_b")
-    logs = read_table(spark, root, "audit_table_log").groupBy("run_id").agg(
+    logs = series.read("audit_table_log").groupBy("run_id").agg(
         F.count(F.lit(1)).alias("logged_tables"), F.count_if(F.col("status") == "FAILED").alias("failed_tables"),
         *[F.sum(c).alias(c) for c in sums])
-    conflicts = (read_table(spark, root, "audit_conflict").filter(F.col("strategy") != DIRECTION_FORCED)
+    conflicts = (series.read("audit_conflict").filter(F.col("strategy") != DIRECTION_FORCED)
                  .groupBy("run_id").agg(F.count(F.lit(1)).alias("conflicts"),
                                         F.count_if(F.col("resolved_side").isNull()).alias("unresolved")))
     counts = ("logged_tables", "failed_tables", *sums, "conflicts", "unresolved")
-    runs = (read_table(spark, root, "audit_run").join(logs, "run_id", "left").join(conflicts, "run_id", "left")
+    runs = (series.read("audit_run").join(logs, "run_id", "left").join(conflicts, "run_id", "left")
             .fillna(0, list(counts)))
     processed = F.col("total_tables") - F.col("tables_excluded")
     derived = (F.when(F.col("ended_at").isNull(), "IN_PROGRESS")
@@ -125,8 +131,8 @@ def _account_values(record: str) -> tuple[Column, Column, Column]:
             F.try_variant_get(value, "$.EMAIL", "string"))
 
 
-def overwritten_accounts(spark: SparkSession, root: str, since: datetime) -> DataFrame:
-    """Accounts of B that recorded syncs overwrote since a time, with the values before the first of them.
+def overwritten_accounts(spark: SparkSession, root: str, accounts: DataFrame, since: datetime) -> DataFrame:
+    """Those of B's ``accounts`` that recorded syncs overwrote since a time, with the values before the first of them.
 
     ``action`` is RESTORE, CHANGED_SINCE if B no longer holds what the last of them wrote, or
     UNREADABLE if the recorded row has no name.
@@ -145,7 +151,7 @@ def overwritten_accounts(spark: SparkSession, root: str, since: datetime) -> Dat
     _, written_name, written_email = _account_values("last.value_a")
     values = records.select("pk_display", readable.alias("readable"), name.alias("old_name"), email.alias("old_email"),
                             written_name.alias("written_name"), written_email.alias("written_email"))
-    held = (read_table(spark, root, "account_b").select("account_id", "full_name", "email")
+    held = (accounts.select("account_id", "full_name", "email")
             .withColumn("pk_display", F.concat(F.lit("ACCOUNT_ID="), F.col("account_id").cast("string"))))
     same = F.col("full_name").eqNullSafe(F.col("written_name")) & F.col("email").eqNullSafe(F.col("written_email"))
     found = held.join(values, "pk_display").groupBy("account_id", "readable", "old_name", "old_email").agg(
@@ -158,19 +164,21 @@ def overwritten_accounts(spark: SparkSession, root: str, since: datetime) -> Dat
 
 def restore_accounts_b(spark: SparkSession, root: str, since: datetime = datetime(2025, 1, 1)) -> DataFrame:
     """Write B's accounts with the values that syncs since a time overwrote, as a run of its own."""
-    decided = cut_lineage(overwritten_accounts(spark, root, since))
+    audit = audit_store(spark)
+    series = Series(spark, audit, root, "restore_accounts_b")
+    accounts = series.read("ACCOUNT", "B")
+    decided = cut_lineage(overwritten_accounts(spark, root, accounts, since))
     back = decided.filter("action = 'RESTORE'").select(
         "account_id", F.col("full_name").alias("old_name"), F.col("email").alias("old_email"), F.lit(True).alias("back"))
-    accounts = read_table(spark, root, "account_b")
     new = accounts.join(back, "account_id", "left").withColumns({
         "full_name": F.when(F.col("back"), F.col("old_name")).otherwise(F.col("full_name")),
         "email": F.when(F.col("back"), F.col("old_email")).otherwise(F.col("email"))}).select(*accounts.columns)
     run_id, now = new_id("restore"), utc_now()
     path = table_path(f"{workspace_dir(spark)}/tables/{run_id}", "account_b")
     new.write.mode("errorifexists").parquet(path)
-    audit, restored = audit_store(spark), back.count()
+    restored = back.count()
+    series.record(run_id, {("ACCOUNT", "B"): (path,)}, now)
     common = {"run_id": run_id, "table_name": "ACCOUNT", "logged_at": now, "dry_run": False, "updates_to_b": restored}
-    audit.append_rows(spark, "copy", [{**common, "side": "B", "part": 0, "path": path}])
     audit.append_rows(spark, "table_log", [{**common, "outcome": "SUCCESS", "load_order": 1, "message": "restored"}])
     audit.append_rows(spark, "run", [{**common, "started_at": now, "ended_at": utc_now(), "requested": ["ACCOUNT"],
                                       "status": "SUCCESS", "total_tables": 1}])

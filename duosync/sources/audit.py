@@ -30,7 +30,7 @@ KINDS = {
 
 SCHEMAS = {
     "run": ("run_id string, started_at timestamp_ntz, ended_at timestamp_ntz, dry_run boolean, "
-            "requested array<string>, expanded boolean, resumed_run_id string, "
+            "requested array<string>, expanded boolean, resumed_run_id string, series string, "
             "error_mode string, sync_mode string, status string, total_tables bigint, "
             "excluded_tables bigint, failed_tables bigint, inserts_to_a bigint, inserts_to_b bigint, "
             "updates_to_a bigint, updates_to_b bigint, conflicts bigint"),
@@ -42,7 +42,8 @@ SCHEMAS = {
                  "logged_at timestamp_ntz"),
     "event": ("run_id string, table_name string, event_type string, severity string, reference string, "
               "detail string, logged_at timestamp_ntz"),
-    "copy": "run_id string, table_name string, side string, part int, path string, logged_at timestamp_ntz",
+    "copy": ("run_id string, store string, series string, table_name string, side string, part int, path string, "
+             "written bigint, logged_at timestamp_ntz"),
     "issue": ("check_id string, table_name string, column_name string, issue_type string, severity string, "
               "logged_at timestamp_ntz"),
     "gap_report": ("report_id string, created_at timestamp_ntz, total_tables bigint, equal_tables bigint, "
@@ -77,10 +78,11 @@ class AuditStore:
         (conform(df, kind).write.mode("append").partitionBy(KINDS[kind]).parquet(self.path(kind)))
 
     def append_rows(self, spark: SparkSession, kind: str, rows: list[dict]) -> None:
+        """Append a few rows as one file, so that readers see all of them or none."""
         if rows:
             schema = empty(spark, kind).schema
             self.append(kind, spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows],
-                                                    schema))
+                                                    schema).coalesce(1))
 
     def read(self, spark: SparkSession, kind: str) -> DataFrame:
         try:
