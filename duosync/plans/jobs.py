@@ -25,6 +25,7 @@ from duosync.plans.catalog import audit_store, catalog_issues
 from duosync.plans.checks import account_backfill, volume_check
 from duosync.plans.context import BUSINESS_TABLES, table_context
 from duosync.plans.gaps import FRESHNESS_MAX_AGE_HOURS, FRESHNESS_NOW, stats_freshness, store_gap_report
+from duosync.plans.graph import run_options
 from duosync.plans.sync import FAILED, Copies, resume_run, sync_all, sync_table, sync_tables
 from duosync.policy import INSERT_TO_A, INSERT_TO_B, UPDATE_TO_A, UPDATE_TO_B
 from duosync.session import cut_lineage, workspace_dir
@@ -154,6 +155,28 @@ def sync_all_enabled_tables(spark: SparkSession, root: str) -> DataFrame:
     return _table_log(sync_all(spark, root, series="sync_all_enabled_tables"))
 
 
+def sync_under_options(spark: SparkSession, root: str, tables) -> DataFrame:
+    """Sync tables with their ancestors under the run options stored with the tables.
+
+    The options decide whether tables that B lacks are created, whether missing parents are copied,
+    whatever became of their own tables, and what FK cycles lead to.  One row per table: its
+    outcome, whether this run created it, and how many different rows B then has.
+    """
+    options = run_options(spark, root)
+    try:
+        retries = float(options["MAX_FK_RETRY"])
+    except ValueError:
+        retries = 0
+    run = sync_tables(spark, root, tables, series="sync_under_options", cycle_handling=options["CYCLE_HANDLING"],
+                      create_missing=options["AUTO_CREATE_MISSING_TABLE"] == "Y",
+                      backfill=options["AUTO_BACKFILL_PARENTS"] == "Y" and retries > 1, backfill_closed=True)
+    rows = []
+    for o in run.outcomes:
+        b = run.copies.get(o.table_name, "B")
+        rows.append((o.table_name, o.load_order, o.outcome, o.created, None if b is None else b.distinct().count()))
+    return spark.createDataFrame(rows, "table_name string, load_order int, outcome string, created boolean, rows_b bigint")
+
+
 def _with_gap_profile(spark: SparkSession, root: str, candidates: DataFrame) -> DataFrame:
     """The stored policies and the default one for each candidate table without any."""
     policies = sync_policies(spark, root)

@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from duosync.functions.times import wall_clock
 from duosync.operators import graph
 from duosync.operators.apply import apply_changes, change_set, conflict_log, pk_display
-from duosync.operators.compat import BLOCKING, discover_tables
+from duosync.operators.compat import (
+    BLOCKING, UNSUPPORTED_CATALOG_TYPES, bootstrap_plan, discover_tables, effective_keys,
+)
 from duosync.operators.diff import counter_columns, mode_filter, plan_table
 from duosync.operators.runs import run_rollup
 from duosync.operators.references import fk_violations, missing_parents, write_violations
@@ -37,7 +39,7 @@ from duosync.policy import (
 from duosync.session import cut_lineage, workspace_dir
 from duosync.sources.audit import AuditStore, new_id, utc_now
 from duosync.sources.catalog import (
-    active_policies, catalog_tables, fk_constraints, forget_lookups, sync_policies,
+    active_policies, catalog_columns, catalog_tables, fk_constraints, forget_lookups, sync_policies,
 )
 from duosync.sources.files import column_map, read_copy, side_file, table_path, try_read_side
 from duosync.sources.series import Series
@@ -68,6 +70,8 @@ class Copies:
         self.frames: dict[tuple[str, str], DataFrame | None] = {}
         self.paths: dict[tuple[str, str], tuple[str, ...]] = {}
         self.writes: dict[tuple[str, str], int] = {}
+        # Tables that B's catalog lacks, since this series created them: A's declarations hold for them.
+        self.created: set[str] = set()
         for (table, side), paths in (series.paths() if series else {}).items():
             self.use(table, side, paths)
 
@@ -81,6 +85,10 @@ class Copies:
         self.paths[(table, side)] = tuple(paths)
         self.frames[(table, side)] = read_copy(self.spark, paths)
 
+    def limits(self, table: str, side: str, df: DataFrame) -> list:
+        """What the declarations of a table's side demand of the columns of ``df``."""
+        return declared_limits(self.spark, self.root, table, "A" if table in self.created else side, df)
+
     def put(self, copies: dict, run_id: str, now: datetime) -> None:
         """Put a table's new copies, and those of parents written with it, in force for this and later runs."""
         if self.series and copies:
@@ -111,6 +119,7 @@ class TableOutcome:
     paths: dict = field(default_factory=dict)
     component: str | None = None
     load_order: int = 0
+    created: bool = False
 
     def row(self) -> dict:
         c = self.counters
@@ -162,7 +171,7 @@ def _backfill(spark, root, copies: Copies, table: str, bound_for_b: DataFrame, c
             continue
         copy = _cut(copy)
         spec = table_context(spark, root, fk.parent, a=pa, b=pb).spec
-        limits = [x for x in declared_limits(spark, root, fk.parent, "B", pb) if x.column in spec.synced]
+        limits = [x for x in copies.limits(fk.parent, "B", pb) if x.column in spec.synced]
         problems.append(write_violations(copy, list(spec.key), limits).select(
             F.concat(F.lit(f"B:{fk.parent}:"), F.col("violation"), F.lit(":"), F.col("column_name")).alias("p")))
         out[fk.parent] = copy if already is None else already.unionByName(copy)
@@ -220,7 +229,7 @@ def sync_table(spark: SparkSession, root: str, ctx: TableContext, *, copies: Cop
         for side, rows, target in (("A", to_a, a), ("B", to_b, b)):
             if rows is None:
                 continue
-            limits = [x for x in declared_limits(spark, root, ctx.name, side, target) if x.column in rows.columns]
+            limits = [x for x in copies.limits(ctx.name, side, target) if x.column in rows.columns]
             if limits:
                 problems.append(write_violations(rows, key, limits).select(
                     F.concat(F.lit(f"{side}:"), F.col("violation"), F.lit(":"), F.col("column_name")).alias("p")))
@@ -304,6 +313,32 @@ def run_scope(spark: SparkSession, root: str, tables, expand: bool = True) -> Da
     return graph.ancestor_closure(graph.edge_pairs(fk_constraints(spark, root)), seeds)
 
 
+def _creatable(spark: SparkSession, root: str, policies: DataFrame) -> dict[str, list[str]]:
+    """The columns of each table that B lacks and can be given: those with a key that can be compared."""
+    tables, columns = catalog_tables(spark, root), catalog_columns(spark, root)
+    keys = {r["table_name"]: r["key_columns"] for r in effective_keys(tables, policies).collect()}
+    found: dict[str, dict[str, str]] = {}
+    for r in bootstrap_plan(tables, columns, policies).orderBy("table_name", "column_id").collect():
+        found.setdefault(r["table_name"], {})[r["column_name"].upper()] = r["data_type"]
+    return {table: list(types) for table, types in found.items()
+            if keys.get(table) and not any(types.get(k.upper()) in UNSUPPORTED_CATALOG_TYPES for k in keys[table])}
+
+
+def _create_in_b(spark: SparkSession, copies: Copies, name: str, columns: list[str], audit: AuditStore, run_id: str,
+                 now: datetime) -> bool:
+    """Give B an empty copy of a table that A has data of; the table's own sync then fills it."""
+    a = copies.get(name, "A")
+    if a is None:
+        return False
+    kept = a.select(*[c for c in a.columns if c.upper() in columns])
+    copies.put({(name, "B"): copies.write(name, "B", kept.filter(F.lit(False)))}, run_id, now)
+    copies.created.add(name)
+    audit.append_rows(spark, "event", [{
+        "run_id": run_id, "table_name": name, "event_type": "TABLE_CREATED_IN_B", "severity": "WARNING",
+        "detail": ",".join(kept.columns).upper(), "logged_at": now}])
+    return True
+
+
 def _sync_named(spark: SparkSession, root: str, name: str, policy, *, copies: Copies, **kw) -> TableOutcome:
     a, b = copies.get(name, "A"), copies.get(name, "B")
     if a is None or b is None:
@@ -316,7 +351,8 @@ def sync_tables(spark: SparkSession, root: str, tables, *, dry_run: bool = False
                 audit: AuditStore | None = None, run_id: str | None = None, now: datetime | None = None,
                 done: frozenset = frozenset(), copies: Copies | None = None,
                 policies: DataFrame | None = None, cycle_handling: str = "DISABLE_FK",
-                resumes: str | None = None, series: str = "main") -> RunResult:
+                resumes: str | None = None, series: str = "main", create_missing: bool = False,
+                backfill: bool = True, backfill_closed: bool = False) -> RunResult:
     """Sync the listed tables and their ancestors, parents first.
 
     The run starts from the copies that its ``series`` wrote last (see ``duosync.sources.series``).
@@ -331,6 +367,11 @@ def sync_tables(spark: SparkSession, root: str, tables, *, dry_run: bool = False
     ``cycle_handling`` DISABLE_FK syncs FK cycles and relies on the write
     checks; BLOCK excludes every table of a component holding a cycle that
     is not deferrable.
+
+    With ``create_missing``, a table that B lacks is created in its turn and
+    filled like any other; otherwise it is BLOCKED.  With ``backfill``, parents
+    that rows bound for B need are copied first, with ``backfill_closed`` also
+    into tables that failed or are blocked; without, such rows fail their table.
     """
     if cycle_handling not in ("DISABLE_FK", "BLOCK"):
         raise ValueError("cycle_handling is DISABLE_FK or BLOCK")
@@ -378,8 +419,12 @@ def sync_tables(spark: SparkSession, root: str, tables, *, dry_run: bool = False
                              .select("table_name").collect()}
     # Keys held by different rows are found by each table's own diff pass.
     issues = catalog_issues(spark, root, check_data=False).join(nodes.select("table_name"), "table_name", "left_semi")
-    blocked = {r["table_name"] for r in issues.filter(F.col("severity") == BLOCKING)
-               .select("table_name").distinct().collect()}
+    blocked = {r["table_name"]: set(r["types"]) for r in issues.filter(F.col("severity") == BLOCKING)
+               .groupBy("table_name").agg(F.collect_set("issue_type").alias("types")).collect()}
+    missing_in_b = {t for t, types in blocked.items() if types == {"MISSING_IN_B"}}
+    creatable = _creatable(spark, root, run_policies) if create_missing and missing_in_b and not dry_run else {}
+    copies.created |= {t for t in missing_in_b if (t, "B") in copies.paths}
+    blocked = blocked.keys() - copies.created - (creatable.keys() & missing_in_b)
     pol_by_name = {r["table_name"]: policy_from_row(r) for r in run_policies.collect()}
     run_policies.unpersist()
 
@@ -400,12 +445,17 @@ def sync_tables(spark: SparkSession, root: str, tables, *, dry_run: bool = False
         elif name in cycle_blocked:
             o = TableOutcome(name, BLOCKED, {}, None, "FK cycle that is not deferrable")
         else:
+            created = False
             try:
+                if name in creatable.keys() & missing_in_b - copies.created:
+                    created = _create_in_b(spark, copies, name, creatable[name], audit, run_id, now)
                 o = _sync_named(spark, root, name, pol_by_name[name], copies=copies, audit=audit, run_id=run_id,
-                                now=now, dry_run=dry_run, mode=mode, closed=frozenset(closed))
+                                now=now, dry_run=dry_run, mode=mode, backfill=backfill,
+                                closed=frozenset() if backfill_closed else frozenset(closed))
             except Exception as e:
                 message = f"{type(e).__name__}: {str(e).partition(chr(10))[0]}"
                 o = TableOutcome(name, BLOCKED if name in blocked else FAILED, {}, None, message)
+            o.created = created
         stopped = stopped or (o.outcome == FAILED and error_mode == "STOP")
         if o.outcome in (FAILED, BLOCKED):
             closed.add(name)

@@ -62,20 +62,21 @@ def _write(path, schema, rows):
     pq.write_table(pa.table([pa.array(list(c), type=f.type) for c, f in zip(cols, schema)], schema=schema), path)
 
 
-def make_store(accounts=((), ()), products=((), ()), purchases=((), ()), lines=((), ()), policy_rows=None):
-    """Write a store folder and return its path."""
+def make_store(accounts=((), ()), products=((), ()), purchases=((), ()), lines=((), ()), policy_rows=None, not_in_b=None):
+    """Write a store folder and return its path; side B lacks the table ``not_in_b``."""
     root = tempfile.mkdtemp(prefix="duosync-store-")
     for name, schema, (a, b) in (("account", ACCOUNT, accounts), ("product", PRODUCT, products),
                                  ("purchase", PURCHASE, purchases), ("purchase_line", LINE, lines)):
         _write(os.path.join(root, f"{name}_a.parquet"), schema, list(a))
-        _write(os.path.join(root, f"{name}_b.parquet"), schema, list(b))
+        if name.upper() != not_in_b:
+            _write(os.path.join(root, f"{name}_b.parquet"), schema, list(b))
     cc = [(side, t, c[0], i + 1, c[1], c[2], c[3], c[4], c[5])
-          for side in ("A", "B") for t, cols in CATALOG_COLUMNS.items() for i, c in enumerate(cols)]
+          for side in ("A", "B") for t, cols in CATALOG_COLUMNS.items() for i, c in enumerate(cols) if side == "A" or t != not_in_b]
     _write(os.path.join(root, "catalog_column.parquet"), pa.schema([
         ("side", pa.string()), ("table_name", pa.string()), ("column_name", pa.string()), ("column_id", pa.int32()),
         ("data_type", pa.string()), ("data_length", pa.int32()), ("data_precision", pa.int32()),
         ("data_scale", pa.int32()), ("nullable", pa.string())]), cc)
-    ct = [(side, t, "TABLE", KEYS[t], 10, T0) for side in ("A", "B") for t in CATALOG_COLUMNS]
+    ct = [(side, t, "TABLE", KEYS[t], 10, T0) for side in ("A", "B") for t in CATALOG_COLUMNS if side == "A" or t != not_in_b]
     _write(os.path.join(root, "catalog_table.parquet"), pa.schema([
         ("side", pa.string()), ("table_name", pa.string()), ("table_kind", pa.string()),
         ("key_columns", pa.list_(pa.string())), ("num_rows", pa.int64()), ("last_analyzed", pa.timestamp("us"))]), ct)
