@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duosync.llm.rows import by_row, only
 from duosync.llm.word_hashes import Powers, bytes_outside, runs, word_blocks
 from duosync.session import cut_lineage
 from duosync.sources.files import read_table
@@ -118,8 +119,9 @@ def _fingerprint_table(table: DataFrame, key: str, lengths: list[int] | None, al
             n_words, prints = _fingerprints(batch.column(1), powers, lengths, bits)
             yield pa.RecordBatch.from_arrays([batch.column(0), n_words, prints], [key, "n_words", "prints"])
 
-    return table.select(F.col(key).cast("long"), "text").mapInArrow(
-        read, f"{key} long, n_words long, prints array<struct<hash:long,at:int,length:int,before:array<long>,after:array<long>>>")
+    kind = table.schema[key].dataType.simpleString()
+    return table.select(key, "text").mapInArrow(
+        read, f"{key} {kind}, n_words long, prints array<struct<hash:long,at:int,length:int,before:array<long>,after:array<long>>>")
 
 
 def _filter_of(prints: DataFrame) -> bytes:
@@ -185,9 +187,12 @@ def mark_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` with its own columns, without the contaminated documents."""
-    spoilt = mark_contaminated(docs, items).where("contaminated").select("doc_id")
-    return docs.join(spoilt, "doc_id", "left_anti")
+    """``docs`` with its own columns, without the contaminated ones.
+
+    Each row is judged by its own text, also where several share a ``doc_id``.  Texts without words,
+    null ones included, stay, and without items all do.
+    """
+    return only(docs, mark_contaminated(by_row(docs), items).where("contaminated"), "left_anti")
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:

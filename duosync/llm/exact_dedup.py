@@ -104,9 +104,16 @@ def mark_repeats(docs: DataFrame, in_history: Column) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame, in_history: Column) -> DataFrame:
-    """``docs`` with its own columns, one row for each distinct text."""
-    kept = mark_repeats(docs, in_history).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """``docs`` with its own columns, one row for each distinct text: one of the largest ``doc_id``.
+
+    Rows that repeat a document are copies like others, and a null text is one with an empty one.
+    Texts that share a ``doc_id`` all stay.  An empty table stays empty.
+    """
+    kept = mark_repeats(docs, in_history).where("kept").select(
+        F.col("doc_id").alias("kept id"), F.col("text_sha256").alias("kept text"))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    return (docs.join(kept, (F.col("doc_id") == F.col("kept id")) & (digest == F.col("kept text")), "left_semi")
+            .withColumn("kept text", digest).dropDuplicates(["kept text"]).drop("kept text"))
 
 
 def half_of_ids() -> Column:

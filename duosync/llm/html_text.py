@@ -23,23 +23,31 @@ from duosync.sources.files import read_table
 
 WINDOW_LINES = 3
 SURGE_CHARS = 80
-# Elements whose content is not text, and everything that no closing tag ends.
-UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>", re.S | re.I)
-TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""")
+# Elements whose content is not text.  What nothing closes reaches to the end of the page, so that each is read once.
+UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|iframe|object)\b[^>]*(?:>|\Z).*?(?:</\1\s*>|\Z)"
+                    r"|<[!?][^>]*(?:>|\Z)", re.S | re.I)
+# A quotation mark only counts at the start of a value, as browsers read it.
+TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:=\s*"[^"]*"|=\s*'[^']*'|=\s*[^\s"'>][^\s>]*|[^>])*+)(?:>|\Z)""")
 BESIDE_TEXT = frozenset("nav header footer aside form button menu dialog".split())
 BLOCKS = frozenset("""address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html
     li main ol p pre section summary table tbody td tfoot th thead tr ul""".split()) | BESIDE_TEXT
 ARTICLES = frozenset(("article", "main"))
-NAMED_BESIDE = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|newsletter
-    |subscribe|sidebar|menu|nav\w*|breadcrumbs?|comments?|replies|related|share|social|footer|header|masthead)(?![a-z])""", re.I | re.X)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Blocks that hold others, and whole names by which such a block is known to stand beside the text.
+HOLDERS = frozenset("div section ul ol dl table details center fieldset figure".split())
+_PART = "(?:site|page|main|top|bottom|left|right|global|article|post|blog|user|reader|social|box|bar|list|section|container|wrapper|area|widget|block|links?|posts|articles|stories|buttons?|icons?)"
+NAMED_BESIDE = re.compile(rf"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![\w-])(?:{_PART}[-_])*(?P<name>ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?
+    |consent|notice|popup|newsletter|subscribe|sidebar|menu|nav\w*|breadcrumbs?|comments?|replies|discussion|related|share|sharing|social|footer|header
+    |masthead)(?:[-_]{_PART})*(?![\w-])""", re.I | re.X)
 # What stands around the articles of a page; the rest of what is removed also stands between their paragraphs.
 PAGE_EDGE = re.compile(r"(?:nav\w*|menu|breadcrumbs?|sidebar|footer|header|masthead)\Z", re.I)
 
+TITLE = re.compile(r"<title\b[^>]*>.*?</title\s*>", re.S | re.I)
 # A head without its closing tag ends where the first block begins.
-HEAD = re.compile(rf"<head\b[^>]*>(?:(?:(?!<body\b).)*?</head\s*>|(?:[^<]+|<title\b[^>]*>.*?</title\s*>|<)*?(?=<(?:{'|'.join(sorted(BLOCKS))})\b|\Z))", re.S | re.I)
+HEAD = re.compile(rf"<head\b[^>]*>(?:(?:(?!<body\b).)*?</head\s*>|(?:[^<]+|<)*?(?=<(?:{'|'.join(sorted(BLOCKS))})\b|\Z))", re.S | re.I)
 # An attribute that is nothing but one name, and names of blocks that are often longer than the article.
 ONE_NAME = re.compile(r"""\w+\s*=\s*(?:"[a-z]+"|'[a-z]+'|[a-z]+(?=[\s/]|\Z))""", re.I)
-OFTEN_LONG = re.compile(r"(?:comments?|replies|related|footer)\Z", re.I)
+OFTEN_LONG = re.compile(r"(?:comments?|replies|discussion|related|footer)\Z", re.I)
 
 
 @dataclass(slots=True, eq=False)
@@ -55,12 +63,12 @@ class Element:
 
 
 def _beside(tag: re.Match) -> str:
-    """The name or attribute by which an opening tag begins a block beside the text; empty for other tags."""
+    """The element, or a dot and the name, by which an opening tag begins a block beside the text; empty for other tags."""
     name = tag[2].lower()
     if tag[1] or name in BESIDE_TEXT:
         return "" if tag[1] else name
-    named = name in BLOCKS - ARTICLES - {"body", "html"} and NAMED_BESIDE.search(tag[3])
-    return named[0] if named else ""
+    named = name in HOLDERS and NAMED_BESIDE.search(tag[3])
+    return f".{named['name']}" if named else ""
 
 
 class Blocks:
@@ -127,8 +135,11 @@ def page_lines(html: str) -> list[tuple[str, int, Element | None]]:
 
     Gaps are runs of empty lines.
     """
-    html = HEAD.sub(" ", UNSEEN.sub(" ", html))
-    tags = list(TAG.finditer(html))
+    html = UNSEEN.sub(" ", html)
+    titled = max(html.rfind("</title"), html.rfind("</TITLE")) + len("</title>")
+    html = HEAD.sub(" ", TITLE.sub(" ", html[:titled]) + html[titled:], count=1)
+    # What follows the last tag is text, whatever it contains.
+    tags = list(TAG.finditer(html, 0, html.rfind(">") + 1))
     blocks = Blocks(html, tags)
     lines: list[tuple[str, int, Element | None]] = []
     text: list[str] = []
@@ -166,6 +177,12 @@ def page_lines(html: str) -> list[tuple[str, int, Element | None]]:
             in_link = not closes
         beside = _beside(tag)
         if beside and not blocks.wraps_text(i, beside):
+            if in_article and name == "header":
+                # The header of an article holds its title.
+                for k in range(i, blocks.ends[i]):
+                    if tags[k][2].lower() in HEADINGS and not tags[k][1]:
+                        text.append(TAG.sub("", html[tags[k].end():tags[blocks.ends[k]].start()]))
+                        end_line()
             i = blocks.ends[i]
             edges += bool(PAGE_EDGE.search(beside))
             # What an article is interrupted by does not end it.
@@ -209,8 +226,14 @@ def _containers(elements: list[Element]) -> list[Element]:
 
 
 def main_text(html: str) -> str:
-    """The lines between surges and dives with all others of the same article; if nothing surges, those of the longest stretch."""
+    """The lines of a marked article; else those between surges and dives with all others of the same article.
+
+    If nothing surges, the longest stretch of lines stays.
+    """
     lines = page_lines(html)
+    marked = [(line, size) for line, size, element in lines if line and not element]
+    if sum(size for _, size in marked) >= SURGE_CHARS:
+        return "\n\n".join(line for line, _ in marked)
     stretches, begin = [], None
     for i in range(len(lines) + 1):
         window = lines[i:i + WINDOW_LINES]

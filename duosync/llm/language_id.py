@@ -166,7 +166,13 @@ def identify(docs: DataFrame, network: ByteNetwork) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame, network: ByteNetwork, least_score: float) -> DataFrame:
-    """``docs`` with its own columns, without texts of no language or one less certain than ``least_score``."""
+    """``docs`` with its own columns, without texts of no language or one less certain than ``least_score``.
+
+    Each row is judged by its own text; null texts and those without letters go.  A network that
+    knows no language, since nothing was labelled, cannot tell: then all rows stay.
+    """
+    if not network.languages:
+        return docs
     shared, place = docs.sparkSession.sparkContext.broadcast(network), docs.columns.index("text")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

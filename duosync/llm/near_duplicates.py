@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duosync.llm.components import connected_components
+from duosync.llm.rows import by_row, only
 from duosync.llm.word_hashes import Powers, bytes_outside, runs, word_blocks
 from duosync.session import cut_lineage
 from duosync.sources.files import read_table
@@ -114,16 +115,18 @@ def _may_match(percent: int, mine: str, theirs: str) -> Column:
     return (100 + percent) * left >= percent * both
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, keep: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets are similar, by the sketch of their union first."""
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, keep: int | None) -> DataFrame:
+    """The pairs ``a, b`` whose sets are similar, by the sketch of their union first if there are sketches."""
     def least(name: str) -> Column:
         return F.slice(name, 1, keep)
 
-    union = F.slice(F.array_sort(F.array_union(least("of_a"), least("of_b"))), 1, keep)
-    shared = F.size(F.array_intersect("of_a", "of_b"))
+    shared, likely = F.size(F.array_intersect("of_a", "of_b")), F.lit(True)
+    if keep:
+        union = F.slice(F.array_sort(F.array_union(least("of_a"), least("of_b"))), 1, keep)
+        likely = 2 * F.size(F.array_intersect(union, F.array_intersect(least("of_a"), least("of_b")))) >= F.size(union)
     return (pairs.join(sets.select(F.col("class").alias("a"), F.col("shingles").alias("of_a")), "a")
             .join(sets.select(F.col("class").alias("b"), F.col("shingles").alias("of_b")), "b")
-            .where(2 * F.size(F.array_intersect(union, F.array_intersect(least("of_a"), least("of_b")))) >= F.size(union))
+            .where(likely)
             .where(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared))
             .select("a", "b"))
 
@@ -132,7 +135,7 @@ def _pairs(found: DataFrame, mine: str, theirs: str) -> DataFrame:
     return found.select(F.least(mine, theirs).alias("a"), F.greatest(mine, theirs).alias("b")).distinct()
 
 
-def _connected_classes(sets: DataFrame, percent: int, keep: int) -> DataFrame:
+def _connected_classes(sets: DataFrame, percent: int, keep: int | None) -> DataFrame:
     """``class, component`` of every class that is similar to another one."""
     listed = cut_lineage(_rare_shingles(sets, percent))
     member = F.struct("at", "n", "class")
@@ -156,22 +159,28 @@ def _connected_classes(sets: DataFrame, percent: int, keep: int) -> DataFrame:
     return connected_components(groups.toDF("a", "b").union(more)).withColumnRenamed("node", "class")
 
 
-def mark_near_duplicates(docs: DataFrame, words: int, percent: int) -> DataFrame:
+def mark_near_duplicates(docs: DataFrame, words: int, percent: int, sketches: bool = True) -> DataFrame:
     """One row per document: the least ``doc_id`` that links of similar documents reach from it.
 
     Two documents are linked if their sets of ``words``-word shingles share at least ``percent``
     of a hundred of their union.  Words are what ASCII white space separates, with A-Z in lower
     case; a text of fewer words is one shingle.  ``docs`` needs ``doc_id`` and ``text``; other
     columns are not read.  A text that is null, empty or blank is linked with nothing.
+
+    Sketches save most of the work and miss a link at the very limit with a chance below
+    ``MISSED_LINKS``.  Without ``sketches``, and for limits outside 51 to 99, which they cannot
+    serve, full sets are compared from the start and no link is missed.
     Returns ``doc_id, n_shingles, component_id, kept``; rows that repeat a document each get one.
     """
-    keep = sketch_size(percent)
+    if not 1 <= percent <= 100:
+        raise ValueError("percent is 1 to 100")
+    keep = sketch_size(percent) if sketches and 50 < percent < 100 else None
     read = cut_lineage(_with_sets(docs, words, keep))
     # Short numbers for the classes keep the lists small; the checkpoint makes them final.
     classes = cut_lineage(read.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
                           .withColumn("class", F.monotonically_increasing_id()))
-    sketches = read.select("digest", "doc_id", "shingles").join(classes, ["digest", "doc_id"]).select("class", "shingles")
-    possible = cut_lineage(classes.join(_possible_classes(sketches), "class", "left_semi"))
+    sketched = read.select("digest", "doc_id", "shingles").join(classes, ["digest", "doc_id"]).select("class", "shingles")
+    possible = cut_lineage(classes.join(_possible_classes(sketched), "class", "left_semi")) if keep else classes
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(possible.select("doc_id"), "doc_id", "left_semi")
     sets = cut_lineage(_with_sets(texts, words, None).join(possible.select("digest", "class"), "digest")
                        .select("class", "shingles").dropDuplicates(["class"]))
@@ -185,9 +194,12 @@ def mark_near_duplicates(docs: DataFrame, words: int, percent: int) -> DataFrame
 
 
 def without_near_duplicates(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``docs`` with its own columns, one document of each group of near duplicates."""
-    kept = mark_near_duplicates(docs, words, percent).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """``docs`` with its own columns, one document of each group of near duplicates.
+
+    Each row is judged by its own text, also where several share a ``doc_id``; rows equal in both
+    share their fate.  Texts without words, null ones included, all stay.
+    """
+    return only(docs, mark_near_duplicates(by_row(docs), words, percent).where("kept"))
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

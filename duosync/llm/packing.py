@@ -64,7 +64,7 @@ def _pack_batch(pieces: pd.DataFrame, length: int) -> pd.DataFrame:
     target = pd.Series(best_fit(pieces["size"].tolist(), _bits(pieces["source"]), _bits(pieces["copies"]), length), dtype="int64")
     pieces["sequence_id"] = pieces["batch"] * (1 << 32) + target
     pieces["slot"] = pieces.groupby("sequence_id").cumcount()
-    return pieces[["doc_id", "piece", "start_char", "n_chars", "sequence_id", "slot"]]
+    return pieces[["doc_id", "piece", "start_char", "n_chars", "sequence_id", "slot", "text_hash"]]
 
 
 def pack_documents(docs: DataFrame, length: int = SEQUENCE_LENGTH, copies: Column | None = None) -> DataFrame:
@@ -78,9 +78,14 @@ def pack_documents(docs: DataFrame, length: int = SEQUENCE_LENGTH, copies: Colum
     packed like other copies.  Returns ``doc_id, piece, start_char, n_chars, sequence_id, slot``;
     the pieces of a document join to its whole text.
     """
+    return _packed(docs, length, copies).drop("text_hash")
+
+
+def _packed(docs: DataFrame, length: int, copies: Column | None = None) -> DataFrame:
+    """``pack_documents`` with a hash that tells texts of one ``doc_id`` apart."""
     most = length - 1
     n_chars = F.coalesce(F.char_length("text"), F.lit(0))
-    pieces = (docs.select("doc_id", "source", n_chars.alias("all_chars"),
+    pieces = (docs.select("doc_id", "source", n_chars.alias("all_chars"), F.xxhash64("text").alias("text_hash"),
                           (F.xxhash64("text") if copies is None else copies).alias("copies"))
               .withColumn("piece", F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil(F.col("all_chars") / most) - 1).cast("int"))))
               .withColumn("start_char", F.col("piece") * most)
@@ -91,13 +96,18 @@ def pack_documents(docs: DataFrame, length: int = SEQUENCE_LENGTH, copies: Colum
     return (pieces.withColumn("batch", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(batches)))
             .groupBy("batch").applyInPandas(
                 lambda one: _pack_batch(one, length),
-                "doc_id long, piece int, start_char int, n_chars int, sequence_id long, slot int"))
+                "doc_id long, piece int, start_char int, n_chars int, sequence_id long, slot int, text_hash long"))
 
 
 def packed_texts(docs: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """The pieces of ``pack_documents`` with their part of the text, ready to be written as sequences."""
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return (pack_documents(docs, length).join(texts, "doc_id")
+    """The pieces of ``pack_documents`` with their part of the text, ready to be written as sequences.
+
+    Every row of ``docs`` comes out once, in one or more pieces, also if rows repeat or share a
+    ``doc_id``; a null text comes out empty.  An empty table gives no pieces.
+    """
+    texts = (docs.groupBy("doc_id", F.xxhash64("text").alias("text_hash"))
+             .agg(F.coalesce(F.first("text"), F.lit("")).alias("text")))
+    return (_packed(docs, length).join(texts, ["doc_id", "text_hash"]).drop("text_hash")
             .withColumn("text", F.substring("text", F.col("start_char") + 1, F.col("n_chars"))))
 
 

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -265,3 +266,19 @@ def test_preferences_share_their_prompt(spark):
     assert [first.rejected[s.begin:s.end] for s in first.rejected_spans] == ["Bad<|end|>\n"]
     assert [first.chosen[s.begin:s.end] for s in first.chosen_spans] == ["Good<|end|>\n"]
     assert got[2].prompt == "" and got[2].chosen_spans == [] and got[3].chosen == got[3].rejected == ""
+
+
+def test_names_and_quotes_inside_an_article_lose_no_text():
+    text = "<p>" + "word " * 30 + "</p>"
+    comments = f"<div class='discussion'><p>{'nice ' * 90}</p></div>"
+    for inside, said in {"<p class='share-price'>Price</p>": "Price", "<p id='notice'>Note</p>": "Note", "<section id='related-work'>Work</section>": "Work",
+                         "<p title=it's>Its</p><p>own</p>": "Its\n\nown", "<a href=\"u\"\">link</a>": "link", "<header><h1>A <i>title</i></h1>by me</header>": "A title"}.items():
+        got = html_text.main_text(f"<nav>Home</nav><article>{text}{inside}{text}</article>{comments}")
+        assert got == "\n\n".join([("word " * 30).strip(), said, ("word " * 30).strip()])
+
+
+@pytest.mark.parametrize("broken", ["<script ", "<a ", '<a href="', "<!", "<head><p>", "<head><title>", "<div class=menu>", "<form><div class=ad>x"])
+def test_broken_pages_take_time_in_proportion(broken):
+    begin = time.process_time()
+    html_text.main_text(broken * (300_000 // len(broken)))
+    assert time.process_time() - begin < 3
