@@ -138,6 +138,51 @@ def dependency_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return labels.join(means, "component").select("table_name", "component", "mean_priority")
 
 
+def _least_reaching(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """``node, label``: the least label among each node and all that lead to it along ``links`` (``a`` to ``b``)."""
+    while True:
+        offers = links.join(labels, links["a"] == labels["node"]).groupBy("b").agg(F.min("label").alias("offer"))
+        new = _cut(labels.join(offers, labels["node"] == offers["b"], "left").select(
+            "node", F.least("label", "offer").alias("label"), F.col("label").alias("old")))
+        labels = new.select("node", "label")
+        if new.filter(~F.col("label").eqNullSafe(F.col("old"))).isEmpty():
+            return labels
+
+
+def _within_cycles(links: DataFrame) -> DataFrame:
+    """``links`` without those that start where none ends or end where none starts, over and over."""
+    links, before = _cut(links), -1
+    while before != (now := links.count()):
+        starts, ends = links.select(F.col("a").alias("b")).distinct(), links.select(F.col("b").alias("a")).distinct()
+        links, before = _cut(links.join(starts, "b", "left_semi").join(ends, "a", "left_semi").select("a", "b")), now
+    return links
+
+
+def strongly_connected(edges: DataFrame) -> DataFrame:
+    """``table_name, cycle`` of every table that leads back to itself; tables that reach each other share a cycle.
+
+    ``cycle`` is the least of their names.  In each round every table learns the least one that leads
+    to it.  Those that lead back to that one without leaving its followers form its cycle, and are
+    taken out; so one round finds a cycle in every part of the graph.
+    """
+    cycles = edges.filter("child = parent").select(F.col("child").alias("node"), F.col("child").alias("cycle")).distinct()
+    links = _within_cycles(edges.filter("child <> parent").select(F.col("child").alias("a"), F.col("parent").alias("b")).distinct())
+    while not links.isEmpty():
+        nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
+        least = _least_reaching(links, nodes.withColumn("label", F.col("node")))
+        first, second = least.toDF("a", "of_a"), least.toDF("b", "of_b")
+        back = _cut(links.join(first, "a").join(second, "b").filter("of_a = of_b").select(F.col("b").alias("a"), F.col("a").alias("b")))
+        own = least.select("node", F.when(F.col("node") == F.col("label"), F.col("label")).alias("label"))
+        found = _least_reaching(back, own).filter("label IS NOT NULL")
+        several = found.groupBy("label").count().filter("count > 1").select("label")
+        # A table that refers to itself belongs to the larger cycle it is in.
+        larger = found.join(several, "label").select("node", F.col("label").alias("cycle"))
+        cycles = _cut(cycles.join(larger, "node", "left_anti").unionByName(larger))
+        links = _within_cycles(links.join(found.select(F.col("node").alias("a")), "a", "left_anti")
+                               .join(found.select(F.col("node").alias("b")), "b", "left_anti").select("a", "b"))
+    return cycles.withColumnRenamed("node", "table_name")
+
+
 def dependency_levels(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Parents-first levels by peeling; a self reference counts as a parent, so cycle
     members and everything downstream of them keep level NULL.  ``position``

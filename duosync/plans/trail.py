@@ -20,6 +20,7 @@ from duosync.plans.context import table_context
 from duosync.policy import CONFLICT_CANDIDATE, DIRECTION_FORCED
 from duosync.session import cut_lineage, workspace_dir
 from duosync.sources.audit import new_id, utc_now
+from duosync.sources.catalog import active_policies, sync_policies
 from duosync.sources.files import read_table, table_path
 from duosync.sources.series import Series
 
@@ -100,6 +101,43 @@ def recorded_run_report(spark: SparkSession, root: str) -> DataFrame:
     return runs.select("run_id", "status", derived.alias("derived_status"), *counts)
 
 
+def _runs_upto(times: DataFrame, runs: DataFrame) -> DataFrame:
+    """``table_name, earlier``: how many ``runs`` (``began``) there are up to each table's ``last_success``."""
+    asked = times.filter("last_success IS NOT NULL").select(F.col("last_success").alias("at"), "table_name")
+    # A table's place among runs and tables, less its place among tables, is the number of runs before it.
+    order = [F.asc("at"), F.asc_nulls_first("table_name")]
+    both = global_position(asked.union(runs.select("began", F.lit(None).cast("string"))), order, "among_all")
+    alone = global_position(asked, order, "among_tables").drop("at")
+    return both.join(alone, "table_name").select("table_name", (F.col("among_all") - F.col("among_tables")).alias("earlier"))
+
+
+def table_sync_health(spark: SparkSession, root: str) -> DataFrame:
+    """For every active table, when a real run last synced it and what has gone wrong since.
+
+    ``failures`` are its failed attempts since then, ``last_error`` the message of the last one, and
+    ``skipped_runs`` the runs over all tables since then that did not get to it.
+    """
+    series = Series(spark, audit_store(spark), root, "table_sync_health")
+    active = active_policies(sync_policies(spark, root)).select("table_name").distinct()
+    real = series.read("audit_run").filter(F.col("dry_run") == "N")
+    log = (series.read("audit_table_log").join(real.select("run_id"), "run_id", "left_semi")
+           .select("table_name", "run_id", "status", "error_message", F.struct("started_at", "log_id").alias("at")))
+    best = log.filter("status <> 'FAILED'").groupBy("table_name").agg(F.max("at").alias("success"))
+    tables = cut_lineage(active.join(best, "table_name", "left").withColumn("last_success", F.col("success.started_at")))
+    since = log.join(tables, "table_name").filter("success IS NULL OR at > success").groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("failures"), F.max(F.struct("at", "error_message")).alias("last"))
+
+    runs = real.filter(F.col("run_type") == "SYNC_ALL").select("run_id", F.col("started_at").alias("began"))
+    reached = (log.select("table_name", "run_id").distinct().join(runs, "run_id").join(tables, "table_name")
+               .filter("last_success IS NULL OR began > last_success").groupBy("table_name").agg(F.count(F.lit(1)).alias("reached")))
+    found = tables
+    for part in (since, _runs_upto(tables, runs), reached):
+        found = found.join(part, "table_name", "left")
+    return found.fillna(0, ["failures", "earlier", "reached"]).select(
+        "table_name", "last_success", "failures", F.col("last.error_message").alias("last_error"),
+        (F.lit(runs.count()) - F.col("earlier") - F.col("reached")).cast("long").alias("skipped_runs"))
+
+
 def recorded_conflicts(spark: SparkSession, root: str, run_id: int) -> DataFrame:
     """The conflicts of one recorded run per table and strategy, largest first."""
     if read_table(spark, root, "audit_run").filter(F.col("run_id") == run_id).isEmpty():
@@ -196,6 +234,19 @@ UNION ALL SELECT 'audit_run', run_id FROM audit_run
 WHERE started_at >= TIMESTAMP '2025-01-01' OR run_id IN (SELECT run_id FROM c) OR run_id IN (SELECT run_id FROM l)
 """
 
+TABLE_SYNC_HEALTH_SQL = """
+WITH t AS (SELECT DISTINCT upper(trim(table_name)) AS table_name FROM sync_policy WHERE enabled = 'Y' AND direction <> 'DISABLED'),
+     l AS (SELECT l.* FROM audit_table_log l JOIN audit_run r USING (run_id) WHERE r.dry_run = 'N'),
+     s AS (SELECT table_name, max((started_at, log_id)) AS at FROM l WHERE status <> 'FAILED' GROUP BY 1),
+     f AS (SELECT l.table_name, count(*) AS failures, arg_max(struct_pack(m := error_message), (started_at, log_id)).m AS last_error
+           FROM l LEFT JOIN s USING (table_name) WHERE s.at IS NULL OR (l.started_at, l.log_id) > s.at GROUP BY 1),
+     u AS (SELECT t.table_name, s.at[1] AS last_success FROM t LEFT JOIN s USING (table_name))
+SELECT u.table_name, last_success, coalesce(failures, 0) AS failures, last_error,
+       (SELECT count(*) FROM audit_run r WHERE run_type = 'SYNC_ALL' AND dry_run = 'N' AND (last_success IS NULL OR started_at > last_success)
+          AND NOT EXISTS (SELECT 1 FROM audit_table_log x WHERE x.run_id = r.run_id AND x.table_name = u.table_name)) AS skipped_runs
+FROM u LEFT JOIN f USING (table_name)
+"""
+
 RECORDED_RUN_REPORT_SQL = """
 WITH l AS (SELECT r.run_id, count(log_id) AS logged_tables, count(*) FILTER (WHERE l.status = 'FAILED') AS failed_tables,
                   coalesce(sum(inserts_to_a), 0)::BIGINT AS inserts_to_a, coalesce(sum(inserts_to_b), 0)::BIGINT AS inserts_to_b,

@@ -10,6 +10,7 @@ CASES = [
     (g.dependency_components, g.DEPENDENCY_COMPONENTS_SQL),
     (g.dependency_levels, g.DEPENDENCY_LEVELS_SQL),
     (g.cycle_report, g.CYCLE_REPORT_SQL),
+    (g.dependency_cycles, g.DEPENDENCY_CYCLES_SQL),
     (g.run_order_plan, g.RUN_ORDER_PLAN_SQL),
 ]
 
@@ -87,3 +88,14 @@ def test_direction_passes_through_a_cycle_of_unconfigured_tables(spark):
     policies = spark.createDataFrame([("X", "Y", "A_TO_B")], "table_name string, enabled string, direction string")
     out = graph.lineage_enrollment(edges, closure, policies).collect()
     assert {r.table_name: r.direction for r in out} == {"C1": "A_TO_B", "C2": "A_TO_B", "P": "A_TO_B"}
+
+
+def test_cycles_are_told_from_what_hangs_on_them(spark):
+    # Two cycles with a bridge, one table in two cycles at once, a self reference, and chains before and behind.
+    pairs = [("B", "A"), ("A", "C"), ("C", "B"), ("C", "D"), ("D", "E"), ("E", "D"), ("X", "A"), ("E", "Y"), ("Y", "Z"), ("S", "S"),
+             ("S", "Y"), ("D", "D"), ("P", "Q"), ("Q", "P"), ("Q", "R"), ("R", "Q"), ("E", "M"), ("M", "P")]
+    want = {**dict.fromkeys("ABC", "A"), "D": "D", "E": "D", "S": "S", **dict.fromkeys("PQR", "P")}
+    for edges in (pairs, [(p, c) for c, p in reversed(pairs)]):
+        got = graph.strongly_connected(_edges(spark, edges)).collect()
+        assert len(got) == len(want) and {r.table_name: r.cycle for r in got} == want
+    assert graph.strongly_connected(_edges(spark, [("A", "B"), ("B", "C")])).count() == 0

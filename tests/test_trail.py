@@ -9,6 +9,7 @@ CASES = [
     (trail.purge_audit_trail, trail.PURGE_AUDIT_TRAIL_SQL),
     (trail.recorded_run_report, trail.RECORDED_RUN_REPORT_SQL),
     (trail.standing_conflict_worklist, trail.STANDING_CONFLICT_WORKLIST_SQL),
+    (trail.table_sync_health, trail.TABLE_SYNC_HEALTH_SQL),
     (trail.restore_accounts_b, trail.RESTORE_ACCOUNTS_B_SQL),
 ]
 
