@@ -64,7 +64,7 @@ def change_set(source: DataFrame, plan: DataFrame, spec: SyncSpec, actions,
 
 
 def apply_changes(target: DataFrame, changes: DataFrame, spec: SyncSpec,
-                  insert_action: str, update_action: str,
+                  insert_action: str | None, update_action: str | None,
                   target_unique: bool = False, changes_bytes: int | None = None) -> DataFrame:
     """New copy of a target after its planned inserts and updates.
 
@@ -77,8 +77,14 @@ def apply_changes(target: DataFrame, changes: DataFrame, spec: SyncSpec,
     otherwise both sides shuffle on the key.
     """
     t = dedupe(target, target_unique)
+    ins = changes.filter(F.col("action") == insert_action).drop("action") if insert_action else changes.limit(0)
+    inserted = ins.select(*[
+        (F.col(_match(ins.columns, c)) if _match(ins.columns, c) else F.lit(None)).cast(f.dataType).alias(c)
+        for c, f in ((f.name, f) for f in t.schema.fields)
+    ])
+    if update_action is None:
+        return t.unionByName(inserted)
     upd = changes.filter(F.col("action") == update_action).drop("action")
-    ins = changes.filter(F.col("action") == insert_action).drop("action")
     synced = {c.upper() for c in spec.columns}
     u = upd.select(*[F.col(c).alias(f"__src_{c}") for c in spec.synced]).withColumn("__matched", F.lit(True))
     u = broadcast_if_small(u, changes_bytes)
@@ -96,11 +102,7 @@ def apply_changes(target: DataFrame, changes: DataFrame, spec: SyncSpec,
         else:
             cols.append(t[c])
     updated = joined.select(*cols)
-    inserted = ins.select(*[
-        (F.col(_match(ins.columns, c)) if _match(ins.columns, c) else F.lit(None)).cast(f.dataType).alias(c)
-        for c, f in ((f.name, f) for f in t.schema.fields)
-    ])
-    return updated.unionByName(inserted)
+    return updated.unionByName(inserted) if insert_action else updated
 
 
 def _match(cols, name):
@@ -113,15 +115,13 @@ def _match(cols, name):
 def apply_inserts(target: DataFrame, source: DataFrame, plan: DataFrame, spec: SyncSpec,
                   insert_action: str) -> DataFrame:
     """Target plus the source rows of the keys it lacks; no target row changes."""
-    changes = change_set(source, plan, spec, [insert_action])
-    return apply_changes(target, changes, spec, insert_action, "__none__")
+    return apply_changes(target, change_set(source, plan, spec, [insert_action]), spec, insert_action, None)
 
 
 def apply_updates(target: DataFrame, source: DataFrame, plan: DataFrame, spec: SyncSpec,
                   update_action: str) -> DataFrame:
     """Target with its planned keys overwritten by the source's synced values."""
-    changes = change_set(source, plan, spec, [update_action])
-    return apply_changes(target, changes, spec, "__none__", update_action)
+    return apply_changes(target, change_set(source, plan, spec, [update_action]), spec, None, update_action)
 
 
 def apply_upsert(target: DataFrame, source: DataFrame, plan: DataFrame, spec: SyncSpec,
