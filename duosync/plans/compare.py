@@ -6,9 +6,12 @@ per table copy plus the control tables) and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duosync.operators import drift
 from duosync.operators.apply import (
     apply_inserts, apply_updates, apply_upsert, change_set, conflict_log, pk_display,
 )
@@ -196,6 +199,16 @@ def apply_upsert_purchase_lines_a(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+def drift_by_column(spark: SparkSession, root: str) -> DataFrame:
+    """For each business table, the columns that make its copies differ and how, to see what to exclude or clean."""
+    out = None
+    for table in BUSINESS_TABLES:
+        ctx = table_context(spark, root, table)
+        one = drift.drift_by_column(ctx.a, ctx.b, ctx.spec).select(F.lit(table).alias("table_name"), "*")
+        out = one if out is None else out.union(one)
+    return out
+
+
 def lob_only_account_changes(spark: SparkSession, root: str) -> DataFrame:
     """Accounts whose copies differ only in their large notes text, with the
     text size on each side: the traffic a sync spends on large objects alone.
@@ -251,6 +264,32 @@ WITH a AS (SELECT DISTINCT purchase_id, line_no, product_id, quantity FROM purch
 SELECT * FROM j
 """
 
+def _drift_sql(table: str, file: str, key: str, columns: str) -> str:
+    """Kinds of difference per column; ``columns`` marks those that are text with a star."""
+    names = [c.strip("*") for c in columns.split()]
+    same = " + ".join(f"(a.{c} IS DISTINCT FROM b.{c})::INT" for c in names)
+    one = ("(SELECT {k}, {cols} FROM (SELECT DISTINCT {k}, {cols} FROM {f}) QUALIFY count(*) OVER (PARTITION BY {k}) = 1)")
+    a, b = (one.format(k=key, cols=", ".join(names), f=f"{file}_{s}") for s in "ab")
+    parts = []
+    for c in columns.split():
+        name, text = c.strip("*"), c.endswith("*")
+        bare = [f"trim({s}.{name}, ' ')" for s in "ab"]
+        folded = [f"translate({x}, '{ascii_uppercase}', '{ascii_lowercase}')" for x in bare]
+        kind = f"WHEN coalesce(a.{name}, '') = coalesce(b.{name}, '') THEN 'EMPTY' " if text else ""
+        kind += f"WHEN a.{name} IS NULL OR b.{name} IS NULL THEN 'NULL' "
+        kind += f"WHEN {bare[0]} = {bare[1]} THEN 'SPACE' WHEN {folded[0]} = {folded[1]} THEN 'CASE' " if text else ""
+        parts.append(f"""SELECT '{table}' AS table_name, '{name.upper()}' AS column_name, CASE {kind} ELSE 'VALUE' END AS kind,
+       count(*) AS differing_keys, count(*) FILTER (WHERE {same} = 1) AS only_cause
+FROM {a} a JOIN {b} b USING ({key}) WHERE a.{name} IS DISTINCT FROM b.{name} GROUP BY ALL""")
+    return "\nUNION ALL\n".join(parts)
+
+
+DRIFT_BY_COLUMN_SQL = "\nUNION ALL\n".join([
+    _drift_sql("ACCOUNT", "account", "account_id", "full_name* email* notes*"),
+    _drift_sql("PRODUCT", "product", "product_id", "label* unit_price active*"),
+    _drift_sql("PURCHASE", "purchase", "purchase_id", "account_id purchased_at status* channel*"),
+    _drift_sql("PURCHASE_LINE", "purchase_line", "purchase_id, line_no", "product_id quantity")])
+
 DIRECTION_FILTER_A_TO_B_SQL = f"""
 SELECT purchase_id, line_no,
        CASE WHEN diff_type = 'CONFLICT_CANDIDATE' THEN 'UPDATE_TO_B' ELSE diff_type END AS action,

@@ -1,5 +1,7 @@
 import pytest
 
+from duosync.operators.drift import drift_by_column
+from duosync.operators.fingerprint import SyncSpec
 from duosync.plans import compare as c
 from tests.conftest import assert_same, duck, store
 
@@ -18,6 +20,7 @@ CASES = [
     (c.apply_inserts_products_b, c.APPLY_INSERTS_PRODUCTS_B_SQL),
     (c.apply_updates_accounts_b, c.APPLY_UPDATES_ACCOUNTS_B_SQL),
     (c.apply_upsert_purchase_lines_a, c.APPLY_UPSERT_PURCHASE_LINES_A_SQL),
+    (c.drift_by_column, c.DRIFT_BY_COLUMN_SQL),
     (c.lob_only_account_changes, c.LOB_ONLY_ACCOUNT_CHANGES_SQL),
 ]
 
@@ -45,3 +48,16 @@ def test_lob_fingerprint_law(spark):
         "SELECT count(*) FROM (SELECT DISTINCT account_id, full_name, email, notes FROM "
         "(SELECT * FROM account_a UNION ALL SELECT * FROM account_b))").fetchone()[0]
     assert n_hash == n_rows
+
+
+def test_kinds_of_drift(spark):
+    def side(values):
+        return spark.createDataFrame([(i, v, n) for i, (v, n) in enumerate(values)] + [(99, "x", 1)], "id long, v string, n int")
+
+    a = [("", 1), (None, 1), (" a", 1), ("a ", 1), ("a", 1), ("same", 1), ("É", 1), ("b", 1)]
+    b = [(None, 1), ("x", 1), ("a", 1), ("A", 1), ("b", 2), ("same", 1), ("é", 1), ("c", 1)]
+    spec, torn = SyncSpec("T", ("id",), ("v", "n")), spark.createDataFrame([(99, "y", 1)], "id long, v string, n int")
+    one, other = side(a), side(b).union(torn)
+    for x, y in ((one, other), (other, one)):
+        assert {tuple(r) for r in drift_by_column(x, y, spec).collect()} == {
+            ("V", "EMPTY", 1, 1), ("V", "NULL", 1, 1), ("V", "SPACE", 1, 1), ("V", "CASE", 1, 1), ("V", "VALUE", 3, 2), ("N", "VALUE", 1, 0)}
