@@ -9,6 +9,8 @@ by two different rows on one side.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +21,16 @@ from duosync.policy import (
     UPDATE_TO_A, UPDATE_TO_B,
 )
 
+RowHashes = Callable[[DataFrame, SyncSpec], DataFrame]
+
+
+def row_hashes(df: DataFrame, spec: SyncSpec, *more: Column) -> DataFrame:
+    """The key and the two comparison hashes ``h1``, ``h2`` of every row, and ``more`` columns."""
+    h1, h2 = comparison_hashes(df, spec.synced, spec.lobs)
+    return df.select(*spec.key, h1.alias("h1"), h2.alias("h2"), *more)
+
 
-def key_states(a: DataFrame, b: DataFrame, spec: SyncSpec) -> DataFrame:
+def key_states(a: DataFrame, b: DataFrame, spec: SyncSpec, hashes: RowHashes = row_hashes) -> DataFrame:
     """One row per key present on either side.
 
     ``copies_a``/``copies_b`` count the rows holding the key, repeats
@@ -28,14 +38,11 @@ def key_states(a: DataFrame, b: DataFrame, spec: SyncSpec) -> DataFrame:
     two 64-bit comparison hashes of the side's rows: a key whose minimum and
     maximum differ is held by two different rows on that side.  All buffers
     are fixed-width, so the grouping runs as a hash aggregate with a partial
-    (map-side) step.
+    (map-side) step.  ``hashes`` gives the rows' hashes, computed or kept from
+    earlier runs.
     """
     key = list(spec.key)
-    ha1, ha2 = comparison_hashes(a, spec.synced, spec.lobs)
-    hb1, hb2 = comparison_hashes(b, spec.synced, spec.lobs)
-    fa = a.select(*key, ha1.alias("h1"), ha2.alias("h2"), F.lit(True).alias("on_a"))
-    fb = b.select(*key, hb1.alias("h1"), hb2.alias("h2"), F.lit(False).alias("on_a"))
-    u = fa.unionByName(fb)
+    u = hashes(a, spec).withColumn("on_a", F.lit(True)).unionByName(hashes(b, spec).withColumn("on_a", F.lit(False)))
     on_a, on_b = F.col("on_a"), ~F.col("on_a")
     aggs = [F.count_if(on_a).alias("copies_a"), F.count_if(on_b).alias("copies_b")]
     for side, cond in (("a", on_a), ("b", on_b)):
@@ -79,9 +86,10 @@ def classify(states: DataFrame, key, keep_repeats: bool = False) -> DataFrame:
                     (F.col("copies_b") > 1).alias("repeated_b")))
 
 
-def table_diff(a: DataFrame, b: DataFrame, spec: SyncSpec, keep_repeats: bool = False) -> DataFrame:
+def table_diff(a: DataFrame, b: DataFrame, spec: SyncSpec, keep_repeats: bool = False,
+               hashes: RowHashes = row_hashes) -> DataFrame:
     """INSERT_TO_B (key only in A), INSERT_TO_A (only in B) or CONFLICT_CANDIDATE."""
-    return classify(key_states(a, b, spec), spec.key, keep_repeats)
+    return classify(key_states(a, b, spec, hashes), spec.key, keep_repeats)
 
 
 def direction_filter(diff: DataFrame, direction: str) -> DataFrame:
@@ -151,13 +159,13 @@ def mode_filter(plan: DataFrame, mode: str) -> DataFrame:
 
 
 def plan_table(a: DataFrame, b: DataFrame, spec: SyncSpec, direction: str, strategy: str,
-               keep_repeats: bool = False) -> DataFrame:
+               keep_repeats: bool = False, hashes: RowHashes = row_hashes) -> DataFrame:
     """Diff, direction filter and resolution: every planned or standing row of a table.
 
     With ``keep_repeats`` the plan also keeps marker rows (NULL ``diff_type``
     and ``action``) for repeated or conflicting keys that need no operation.
     """
-    kept = direction_filter(table_diff(a, b, spec, keep_repeats), direction)
+    kept = direction_filter(table_diff(a, b, spec, keep_repeats, hashes), direction)
     if not keep_repeats:
         kept = kept.filter(F.col("diff_type").isNotNull())
     return resolve_conflicts(kept, direction, strategy)

@@ -14,8 +14,11 @@ and reads the copies earlier tables wrote.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +29,8 @@ from duosync.operators.apply import apply_changes, change_set, conflict_log, pk_
 from duosync.operators.compat import (
     BLOCKING, UNSUPPORTED_CATALOG_TYPES, bootstrap_plan, discover_tables, effective_keys,
 )
-from duosync.operators.diff import counter_columns, mode_filter, plan_table
+from duosync.operators.diff import counter_columns, mode_filter, plan_table, row_hashes
+from duosync.operators.fingerprint import SyncSpec
 from duosync.operators.runs import run_rollup
 from duosync.operators.references import fk_violations, missing_parents, write_violations
 from duosync.plans.catalog import audit_store, catalog_issues
@@ -38,10 +42,12 @@ from duosync.policy import (
 )
 from duosync.session import cut_lineage, workspace_dir
 from duosync.sources.audit import AuditStore, new_id, utc_now
+from duosync.sources.buckets import Buckets, bucket_of
 from duosync.sources.catalog import (
     active_policies, catalog_columns, catalog_tables, fk_constraints, forget_lookups, sync_policies,
 )
 from duosync.sources.files import column_map, read_copy, side_file, table_path, try_read_side
+from duosync.sources.row_hashes import KeptHashes
 from duosync.sources.series import Series
 
 SUCCESS = "SUCCESS"
@@ -57,13 +63,16 @@ class Copies:
     """The current copies of the tables of a run.
 
     A copy is one or more datasets read together: the newest of the ``series``,
-    or the store's own.  Updates write a whole new copy; rows that are only
-    added go into a dataset beside those already there, up to ``MOST_PARTS``.  A
-    write counts once ``put`` names its datasets, so a table that fails half-way
-    leaves both sides as they were.
+    or the store's own.  Rows that are only added go into a dataset beside
+    those already there, up to ``MOST_PARTS``.  The first update of a table of
+    several times ``ROWS_PER_BUCKET`` lays its copy out in key buckets; later
+    ones rewrite only the buckets they touch.  A write counts once ``put`` names
+    its datasets, so a table that fails half-way leaves both sides as they were.
     """
 
     MOST_PARTS = 16
+    ROWS_PER_BUCKET = 1_000_000
+    MOST_BUCKETS = 4096
 
     def __init__(self, spark: SparkSession, root: str, out: str, series: Series | None = None):
         self.spark, self.root, self.out, self.series = spark, root, out, series
@@ -96,17 +105,53 @@ class Copies:
         for (table, side), paths in copies.items():
             self.use(table, side, paths)
 
-    def write(self, table: str, side: str, df: DataFrame, added: bool = False) -> tuple[str, ...]:
-        """Write a whole copy, or rows ``added`` to the current one; returns the datasets of the new copy."""
-        k = (table, side)
-        n = self.writes[k] = self.writes.get(k, 0) + 1
+    def parts(self, table: str, side: str) -> tuple[str, ...]:
+        return self.paths.get((table, side), (table_path(self.root, side_file(table, side)),))
+
+    def _save(self, table: str, side: str, df: DataFrame, layout: Buckets | None) -> tuple[str, ...]:
+        n = self.writes[(table, side)] = self.writes.get((table, side), 0) + 1
         path = f"{self.out}/{side_file(table, side)}" + ("" if n == 1 else f".{n - 1}") + ".parquet"
-        if added and len(self.paths.get(k, ())) >= self.MOST_PARTS:
-            df, added = self.get(table, side).unionByName(df), False
+        if layout:
+            return layout.write(df, path)
         df.write.mode("errorifexists").parquet(path)
-        if not added:
-            return (path,)
-        return (*self.paths.get(k, (table_path(self.root, side_file(table, side)),)), path)
+        return (path,)
+
+    def _buckets(self, df: DataFrame) -> int:
+        """How many buckets suit a copy; its number of rows stands in the files' footers."""
+        return min(df.count() // self.ROWS_PER_BUCKET, self.MOST_BUCKETS)
+
+    def row_hashes(self, df: DataFrame, spec: SyncSpec) -> DataFrame:
+        """The hashes of a copy's rows; those of large tables are kept for later runs of any series."""
+        if self.series and self._buckets(df) > 1:
+            return KeptHashes(f"{self.series.audit.root}/row_hashes").row_hashes(df, spec)
+        return row_hashes(df, spec)
+
+    def write(self, table: str, side: str, df: DataFrame, key=()) -> tuple[str, ...]:
+        """Write a whole copy, in buckets of ``key`` if the table is large; returns its datasets."""
+        buckets = self._buckets(self.get(table, side)) if key else 0
+        return self._save(table, side, df, Buckets(tuple(key), buckets) if buckets > 1 else None)
+
+    def add(self, table: str, side: str, rows: DataFrame, key) -> tuple[str, ...]:
+        """Write rows of new keys beside the current ones; returns the datasets of the new copy.
+
+        Where ``MOST_PARTS`` datasets have gathered, in a bucket or in the whole copy, they become one.
+        """
+        parts = self.parts(table, side)
+        full = {b for b, n in Counter(map(bucket_of, parts)).items() if n >= self.MOST_PARTS}
+        merged = [p for p in parts if bucket_of(p) in full]
+        if merged:
+            rows = read_copy(self.spark, merged).unionByName(rows)
+        return (*(p for p in parts if p not in merged), *self._save(table, side, rows, Buckets.behind(parts, key)))
+
+    def update(self, table: str, side: str, changes: DataFrame, key, applied: Callable[[DataFrame], DataFrame]) -> tuple[str, ...]:
+        """Write what ``changes`` touch; ``applied`` gives the new rows for old ones that hold all touched keys."""
+        parts, old = self.parts(table, side), self.get(table, side)
+        layout = Buckets.behind(parts, key)
+        touched = layout.touched(changes, old) if layout else set()
+        if not layout or len(touched) == layout.count:
+            return self.write(table, side, applied(old), key)
+        replaced = [p for p in parts if bucket_of(p) in touched]
+        return (*(p for p in parts if p not in replaced), *self._save(table, side, applied(read_copy(self.spark, replaced)), layout))
 
 
 @dataclass
@@ -189,7 +234,8 @@ def sync_table(spark: SparkSession, root: str, ctx: TableContext, *, copies: Cop
     policy = ctx.policy.with_mode(mode)
     spec, a, b = ctx.spec, ctx.a, ctx.b
     key = list(spec.key)
-    plan = _cut(plan_table(a, b, spec, policy.direction, policy.conflict_strategy, keep_repeats=True))
+    plan = _cut(plan_table(a, b, spec, policy.direction, policy.conflict_strategy, keep_repeats=True,
+                           hashes=copies.row_hashes))
     stats = plan.agg(
         *counter_columns(policy.sync_mode),
         F.count_if(F.coalesce(F.col("conflicting_a"), F.lit(False))
@@ -273,7 +319,7 @@ def sync_table(spark: SparkSession, root: str, ctx: TableContext, *, copies: Cop
             continue
         pb = copies.get(parent, "B")
         pspec = table_context(spark, root, parent, a=copies.get(parent, "A"), b=pb).spec
-        paths[(parent, "B")] = copies.write(parent, "B", _align(rows.select(*pspec.synced), pb), added=True)
+        paths[(parent, "B")] = copies.add(parent, "B", _align(rows.select(*pspec.synced), pb), pspec.key)
         copied.append(rows.select(
             F.lit(run_id).alias("run_id"), F.lit(parent).alias("table_name"),
             F.lit("PARENT_BACKFILLED").alias("event_type"), F.lit("INFO").alias("severity"),
@@ -285,11 +331,13 @@ def sync_table(spark: SparkSession, root: str, ctx: TableContext, *, copies: Cop
             continue
         unique = stats[f"repeated_{side.lower()}"] == 0
         if unique and counters[f"updates_to_{side.lower()}"] == 0:
-            paths[(ctx.name, side)] = copies.write(ctx.name, side, _align(rows.drop("action"), target), added=True)
-        else:
-            new = apply_changes(target, rows, spec, insert, update, target_unique=unique,
-                                changes_bytes=measured_bytes(rows))
-            paths[(ctx.name, side)] = copies.write(ctx.name, side, new)
+            paths[(ctx.name, side)] = copies.add(ctx.name, side, _align(rows.drop("action"), target), spec.key)
+            continue
+        applied = partial(apply_changes, changes=rows, spec=spec, insert_action=insert, update_action=update,
+                          target_unique=unique, changes_bytes=measured_bytes(rows))
+        # Repeated rows may stand in any bucket, so dropping them takes the whole table.
+        paths[(ctx.name, side)] = (copies.update(ctx.name, side, rows, spec.key, applied) if unique
+                                   else copies.write(ctx.name, side, applied(target), spec.key))
     for events in copied:
         audit.append("event", events)
     copies.put(paths, run_id, now)

@@ -46,12 +46,9 @@ def try_read_side(spark: SparkSession, root: str, table_name: str, side: str) ->
 
 
 def read_copy(spark: SparkSession, paths) -> DataFrame:
-    """One copy of a table kept in several datasets: a whole copy and the rows added to it since."""
-    parts = [spark.read.parquet(p) for p in paths]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """One copy of a table kept in several datasets of the same columns, read in one scan."""
+    first = spark.read.parquet(paths[0])
+    return spark.read.schema(first.schema).parquet(*paths) if len(paths) > 1 else first
 
 
 def column_map(df: DataFrame, names) -> list[str]:
