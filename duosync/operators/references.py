@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duosync.functions.sizing import broadcast_if_small, key_row_bytes
+from duosync.functions.key_filter import likely_in
+from duosync.functions.sizing import broadcast_if_small, broadcast_limit, key_row_bytes
 from duosync.operators.apply import semi_join
 from duosync.session import cut_lineage
 
@@ -32,12 +33,17 @@ def missing_parents(children: DataFrame, child_cols, parent_src: DataFrame, pare
     """Parents to copy from ``parent_src`` into ``parent_dst`` for the given children.
 
     Returns (rows of ``parent_src`` that the children reference and the
-    destination lacks, referenced keys that neither side has).
+    destination lacks, referenced keys that neither side has).  The lacking
+    keys are broadcast if they are few; otherwise a Bloom filter over them
+    drops most of ``parent_src`` before it is shuffled.
     """
-    refs = references(children, child_cols, parent_cols)
-    lacking = semi_join(refs, parent_dst, list(parent_cols), "left_anti")
-    copy = semi_join(parent_src, lacking, list(parent_cols)).dropDuplicates(list(parent_cols))
-    failed = semi_join(lacking, parent_src, list(parent_cols), "left_anti")
+    key = list(parent_cols)
+    lacking = cut_lineage(semi_join(references(children, child_cols, key), parent_dst, key, "left_anti"))
+    n = lacking.count()
+    if n * key_row_bytes(lacking, key) > broadcast_limit(lacking):
+        parent_src = likely_in(parent_src, lacking, key)
+    copy = semi_join(parent_src, lacking, key, key_rows=n).dropDuplicates(key)
+    failed = semi_join(lacking, parent_src, key, "left_anti")
     return copy, failed
 
 
