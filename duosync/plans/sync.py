@@ -46,7 +46,7 @@ from duosync.sources.buckets import Buckets, bucket_of
 from duosync.sources.catalog import (
     active_policies, catalog_columns, catalog_tables, fk_constraints, forget_lookups, sync_policies,
 )
-from duosync.sources.files import column_map, read_copy, side_file, table_path, try_read_side
+from duosync.sources.files import column_map, read_copy, side_file, stored_datasets, table_path, try_read_side
 from duosync.sources.row_hashes import KeptHashes
 from duosync.sources.series import Series
 
@@ -79,6 +79,7 @@ class Copies:
         self.frames: dict[tuple[str, str], DataFrame | None] = {}
         self.paths: dict[tuple[str, str], tuple[str, ...]] = {}
         self.writes: dict[tuple[str, str], int] = {}
+        self.stored = stored_datasets(spark, root)
         # Tables that B's catalog lacks, since this series created them: A's declarations hold for them.
         self.created: set[str] = set()
         for (table, side), paths in (series.paths() if series else {}).items():
@@ -87,7 +88,8 @@ class Copies:
     def get(self, table: str, side: str) -> DataFrame | None:
         k = (table, side)
         if k not in self.frames:
-            self.frames[k] = try_read_side(self.spark, self.root, table, side)
+            held = side_file(table, side) in self.stored
+            self.frames[k] = try_read_side(self.spark, self.root, table, side) if held else None
         return self.frames[k]
 
     def use(self, table: str, side: str, paths) -> None:
@@ -434,8 +436,7 @@ def sync_tables(spark: SparkSession, root: str, tables, *, dry_run: bool = False
     copies = copies or Copies(spark, root, out, Series(spark, audit, root, series))
     policies = policies if policies is not None else sync_policies(spark, root)
     requested = [t.strip().upper() for t in tables]
-    act = {r["table_name"] for r in active_policies(policies)
-           .filter(F.col("table_name").isin(*requested)).select("table_name").distinct().collect()}
+    act = {r["table_name"] for r in active_policies(policies).select("table_name").distinct().collect()}
     missing = [t for t in requested if t not in act]
     if missing:
         raise ValueError(f"tables without an active policy: {missing}")

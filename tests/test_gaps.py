@@ -1,10 +1,15 @@
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from duosync.operators import volume
 from duosync.plans import gaps as g
+from duosync.plans import jobs
+from duosync.sources import files
 from tests.conftest import assert_same, duck, store
+from tests.fixtures import acc, make_store
 
 CASES = [
     (g.count_gap_detail, g.COUNT_GAP_DETAIL_SQL),
@@ -44,3 +49,29 @@ def test_all_four_flags_and_rounding(spark):
     half = [("A", "H", "TABLE", None, 800, t), ("B", "H", "TABLE", None, 799, t)]
     # 1 * 100 / 800 = 0.125 exactly: half away from zero gives 0.13, not 0.12.
     assert volume.count_gap_detail(_tables(spark, half)).first().diff_pct == 0.13
+
+
+def _name_more_tables(root, count):
+    """Add made-up tables without data to both catalogs, with other estimates on each side, and policies for them."""
+    def extend(name, rows):
+        table = pq.read_table(f"{root}/{name}.parquet")
+        pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(rows, table.schema)]), f"{root}/{name}.parquet")
+
+    t = datetime(2025, 12, 30)
+    names = [f"MADE_UP_{n}" for n in range(count)]
+    extend("catalog_table", [{"side": s, "table_name": name, "table_kind": "TABLE", "key_columns": ["ID"], "num_rows": n, "last_analyzed": t}
+                             for name in names for s, n in (("A", 1), ("B", 2))])
+    extend("sync_policy", [{"table_name": name, "enabled": "Y", "direction": "BIDIRECTIONAL", "sync_mode": "INSERT",
+                            "conflict_strategy": "ERROR_ON_CONFLICT", "priority": 10, "created_at": t} for name in names])
+    return set(names)
+
+
+@pytest.mark.parametrize("job,outcome", [(jobs.sync_all_enabled_tables, "NO_DATA"), (jobs.gap_driven_sync, "NO_DATA")], ids=lambda x: getattr(x, "__name__", x))
+def test_files_are_sought_only_for_tables_in_the_store(spark, monkeypatch, job, outcome):
+    root = make_store(accounts=([acc(1)], [acc(1)]))
+    names, sought = _name_more_tables(root, 5), []
+    read = files.read_side
+    monkeypatch.setattr(files, "read_side", lambda s, r, table, side: sought.append(table) or read(s, r, table, side))
+    found = {r.table_name: r.outcome for r in job(spark, root).collect()}
+    assert {found[n] for n in names} == {outcome}
+    assert not names & set(sought)
