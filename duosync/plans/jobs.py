@@ -196,7 +196,7 @@ def gap_driven_sync(spark: SparkSession, root: str, real: bool = False) -> DataF
     ``real``.  One row per table and phase.
     """
     candidates = count_gap_detail(catalog_tables(spark, root)).where("flag = 'DIFF'").select("table_name")
-    run_policies = _with_gap_profile(spark, root, candidates)
+    run_policies = cut_lineage(_with_gap_profile(spark, root, candidates))
     names = [r["table_name"] for r in active_policies(run_policies).join(candidates, "table_name", "left_semi")
              .select("table_name").collect()]
     if not names:
