@@ -31,7 +31,7 @@ from duosync.policy import INSERT_TO_A, INSERT_TO_B, UPDATE_TO_A, UPDATE_TO_B
 from duosync.session import cut_lineage, workspace_dir
 from duosync.sources.audit import KINDS, AuditStore, new_id, utc_now
 from duosync.sources.catalog import active_policies, catalog_columns, catalog_tables, sync_policies
-from duosync.sources.files import read_table, try_read_side
+from duosync.sources.files import read_table, side_file, stored_datasets, try_read_side
 from duosync.sources.series import Series
 
 TABLE_LOG_COLUMNS = ("table_name", "load_order", "outcome", "inserts_to_a", "inserts_to_b", "updates_to_a",
@@ -238,7 +238,9 @@ def fresh_gap_sync(spark: SparkSession, root: str, now: datetime = FRESHNESS_NOW
         "table_name", "diff", F.when(~F.col("active"), "DISABLED").when(F.col("blocked"), "BLOCKED").alias("decided")))
 
     names = [r["table_name"] for r in tables.filter("decided IS NULL").select("table_name").collect()]
-    readable = [t for t in names if all(try_read_side(spark, root, t, side) is not None for side in ("A", "B"))]
+    stored = stored_datasets(spark, root)
+    readable = [t for t in names if all(
+        side_file(t, side) in stored and try_read_side(spark, root, t, side) is not None for side in ("A", "B"))]
     ran = [(t, FAILED, "no copy of the table in the store") for t in names if t not in readable]
     if readable:
         run = sync_tables(spark, root, readable, dry_run=True, expand=False, policies=policies, audit=audit)

@@ -66,7 +66,8 @@ def _name_more_tables(root, count):
     return set(names)
 
 
-@pytest.mark.parametrize("job,outcome", [(jobs.sync_all_enabled_tables, "NO_DATA"), (jobs.gap_driven_sync, "NO_DATA")], ids=lambda x: getattr(x, "__name__", x))
+@pytest.mark.parametrize("job,outcome", [(jobs.sync_all_enabled_tables, "NO_DATA"), (jobs.gap_driven_sync, "NO_DATA"),
+                                         (jobs.fresh_gap_sync, "FAILED")], ids=lambda x: getattr(x, "__name__", x))
 def test_files_are_sought_only_for_tables_in_the_store(spark, monkeypatch, job, outcome):
     root = make_store(accounts=([acc(1)], [acc(1)]))
     names, sought = _name_more_tables(root, 5), []
