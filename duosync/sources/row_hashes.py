@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from duosync.functions.sizing import broadcast_if_small, measured_bytes
 from duosync.operators.diff import row_hashes
 from duosync.operators.fingerprint import SyncSpec
+from duosync.session import cut_lineage
 from duosync.sources.audit import new_id
 
-# Raise this whenever the hashes of equal rows change.
-VERSION = 1
-SOURCE_FILE = "concat_ws('|', _metadata.file_path, _metadata.file_size, unix_micros(_metadata.file_modification_time))"
+# Raise this whenever the hashes of equal rows change, or the way they are kept.
+VERSION = 2
+FILE_FACTS = ("file_path", "file_size", "file_modification_time")
 
 
 @dataclass(frozen=True)
@@ -46,20 +47,29 @@ class KeptHashes:
                 return spark.createDataFrame([], "file string, batch string")
 
         # Names of files only: no data pages are read, and Spark's driver lists them anyway.
-        files = df.select(F.expr(SOURCE_FILE).alias("file")).distinct()
-        new = [r.file.rsplit("|", 2)[0] for r in files.join(listed(), "file", "left_anti").collect()]
+        facts = df.select(*(f"_metadata.{f}" for f in FILE_FACTS)).distinct()
+        files = cut_lineage(facts.select(
+            F.concat_ws("|", "file_path", "file_size", F.unix_micros("file_modification_time")).alias("file"),
+            F.xxhash64(*FILE_FACTS).alias("number"), "file_path"))
+        new = files.join(listed(), "file", "left_anti").collect()
         if new:
             batch = new_id("hashes")
-            fresh = df.where(F.col("_metadata.file_path").isin(new))
-            hashed = row_hashes(fresh, spec, F.expr(SOURCE_FILE).alias("__file"), F.lit(batch).alias("__batch"))
+            fresh = df.where(F.col("_metadata.file_path").isin([r.file_path for r in new]))
+            number = F.xxhash64(*(f"_metadata.{f}" for f in FILE_FACTS))
+            hashed = row_hashes(fresh, spec, number.alias("__file"), F.lit(batch).alias("__batch"))
             hashed.write.mode("errorifexists").parquet(f"{folder}/{batch}")
-            (spark.read.parquet(f"{folder}/{batch}").select(F.col("__file").alias("file"), F.col("__batch").alias("batch")).distinct()
+            (spark.createDataFrame([(r.file, batch) for r in new], "file string, batch string")
              .coalesce(1).write.mode("append").parquet(f"{folder}/files"))
         # Runs at the same time may both have hashed a file: one batch counts.
-        current = files.join(listed(), "file").groupBy("file").agg(F.max("batch").alias("batch")).persist()
-        batches = [r.batch for r in current.select("batch").distinct().collect()]
+        current = cut_lineage(files.join(listed(), "file").groupBy("file", "number").agg(F.max("batch").alias("batch")))
+        batches = {r["batch"]: r["count"] for r in current.groupBy("batch").count().collect()}
         if not batches:
             return row_hashes(df, spec)
         kept = spark.read.parquet(*(f"{folder}/{b}" for b in batches))
-        current = broadcast_if_small(current.toDF("__file", "__batch"), measured_bytes(current))
+        held = {r["batch"]: r["count"] for r in listed().groupBy("batch").count().collect()}
+        if all(held[b] == n for b, n in batches.items()):
+            # Every file that these batches hold is in force.
+            return kept.drop("__file", "__batch")
+        current = current.select(F.col("number").alias("__file"), F.col("batch").alias("__batch"))
+        current = broadcast_if_small(current, measured_bytes(current))
         return kept.join(current, ["__file", "__batch"], "left_semi").drop("__file", "__batch")
