@@ -19,6 +19,8 @@ WORDS = WORDS_IN_CLASS * WORD_CLASSES
 ENDINGS = 64
 CLASSES = WORD_CLASSES + ENDINGS
 SYMBOLS = WORDS + ENDINGS
+ROWS_AT_ONCE = 1024
+WEIGHTS_AT_ONCE = 1 << 14
 SHAPES = {
     "x": (SYMBOLS, 3 * UNITS), "u": (UNITS, 3 * UNITS), "c": (UNITS, CLASSES), "c0": (CLASSES,),
     "w": (WORD_CLASSES, UNITS, WORDS_IN_CLASS), "w0": (WORD_CLASSES, WORDS_IN_CLASS),
@@ -75,25 +77,33 @@ class Lanes:
             yield first, min(first + length, len(self.at)), int((self.active > first).sum())
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
-
-
 def _states(p: dict, before: np.ndarray, h: np.ndarray, goes_on: np.ndarray, keep: bool) -> tuple[np.ndarray, list]:
     """The state from which each token of a window is predicted, and what the way back needs of it.
 
-    ``before`` are the symbols one step earlier; a text begins with a state of zeros.
+    ``before`` are the symbols one step earlier; a text begins with a state of zeros.  Units come
+    before lanes, so that each gate is one stretch of memory.
     """
-    states, trace = np.empty((*before.shape, UNITS), np.float32), []
-    given = p["x"][before]
+    states, trace = np.empty((len(before), *h.shape), np.float32), []
+    # A sigmoid is half a hyperbolic tangent of half its input, plus a half.
+    given, u = p["x"][before].transpose(0, 2, 1).copy(), p["u"].T.copy()
+    given[:, :2 * UNITS] *= 0.5
+    u[:2 * UNITS] *= 0.5
     for t in range(len(before)):
-        own = h @ p["u"]
-        gates = _sigmoid(given[t, :, :2 * UNITS] + own[:, :2 * UNITS])
-        reset, stay = gates[:, :UNITS], gates[:, UNITS:]
-        new = np.tanh(given[t, :, 2 * UNITS:] + reset * own[:, 2 * UNITS:])
+        own = u @ h
+        gates = given[t, :2 * UNITS] + own[:2 * UNITS]
+        np.tanh(gates, out=gates)
+        gates *= 0.5
+        gates += 0.5
+        reset, stay = gates[:UNITS], gates[UNITS:]
+        new = reset * own[2 * UNITS:]
+        new += given[t, 2 * UNITS:]
+        np.tanh(new, out=new)
+        moved = h - new
         if keep:
-            trace.append((h, own[:, 2 * UNITS:], reset, stay, new))
-        h = (new + stay * (h - new)) * goes_on[t, :, None]
+            trace.append((h, own[2 * UNITS:], reset, stay, new, moved))
+        h = stay * moved
+        h += new
+        h *= goes_on[t]
         states[t] = h
     return states, trace
 
@@ -102,57 +112,71 @@ def class_of(symbols: np.ndarray) -> np.ndarray:
     return np.where(symbols < WORDS, symbols // WORDS_IN_CLASS, symbols - WORDS + WORD_CLASSES)
 
 
+def _softmax(h: np.ndarray, w: np.ndarray, w0: np.ndarray, target: np.ndarray,
+             back: tuple[np.ndarray, np.ndarray] | None) -> tuple[np.ndarray, np.ndarray | None]:
+    """Natural log-probability of each target; with ``back``, adds to those gradients and gives that of ``h``."""
+    # States lie between -1 and 1 and biases start as shares, so no exponent comes near its limit.
+    rows, off = np.arange(len(target)), h @ w
+    off += w0
+    said = off[rows, target]
+    np.exp(off, out=off)
+    total = off @ np.ones(off.shape[1], off.dtype)
+    said -= np.log(total)
+    if back is None:
+        return said, None
+    # Rows are divided by their totals where they are narrow.
+    off[rows, target] -= total
+    part = 1 / total
+    back[0][:] += (h * part[:, None]).T @ off
+    back[1][:] += part @ off
+    return said, (off @ w.T) * part[:, None]
+
+
 def _surprise(p: dict, h: np.ndarray, symbols: np.ndarray, back: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Natural log-probability of each symbol given its state; with ``back``, also all gradients."""
-    def softmax(logits: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        # States lie between -1 and 1 and biases start as shares, so no exponent comes near its limit.
-        rows = np.arange(len(target))
-        said = logits[rows, target]
-        np.exp(logits, out=logits)
-        total = logits.sum(1)
-        if back is not None:
-            logits /= total[:, None]
-            logits[rows, target] -= 1
-        return said - np.log(total), logits
-
     classes = class_of(symbols)
-    said, off = softmax(h @ p["c"] + p["c0"], classes)
-    dh = None
-    if back is not None:
-        back["c"] += h.T @ off
-        back["c0"] += off.sum(0)
-        dh = off @ p["c"].T
-    order = np.argsort(classes, kind="stable")
-    edges = np.searchsorted(classes[order], np.arange(WORD_CLASSES + 1))
+    order = np.argsort(classes.astype(np.uint8), kind="stable")
+    h, classes, words = h[order], classes[order], symbols[order] % WORDS_IN_CLASS
+    said, dh = np.empty(len(h), h.dtype), None if back is None else np.empty_like(h)
+    for a in range(0, len(h), ROWS_AT_ONCE):
+        rows = slice(a, a + ROWS_AT_ONCE)
+        said[rows], d = _softmax(h[rows], p["c"], p["c0"], classes[rows], back and (back["c"], back["c0"]))
+        if back is not None:
+            dh[rows] = d
+    edges = np.searchsorted(classes, np.arange(WORD_CLASSES + 1))
     for k in np.flatnonzero(np.diff(edges)):
-        rows = order[edges[k]:edges[k + 1]]
-        mine = h[rows]
-        word, off = softmax(mine @ p["w"][k] + p["w0"][k], symbols[rows] % WORDS_IN_CLASS)
+        rows = slice(edges[k], edges[k + 1])
+        word, d = _softmax(h[rows], p["w"][k], p["w0"][k], words[rows], back and (back["w"][k], back["w0"][k]))
         said[rows] += word
         if back is not None:
-            back["w"][k] += mine.T @ off
-            back["w0"][k] += off.sum(0)
-            dh[rows] += off @ p["w"][k].T
-    return said, dh
+            dh[rows] += d
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    return said[place], None if dh is None else dh[place]
 
 
 def _through_time(p: dict, back: dict, before: np.ndarray, goes_on: np.ndarray, trace: list, dstates: np.ndarray) -> None:
     """Gradients of the recurrent weights; they end at the window's first token."""
     dh = np.zeros_like(dstates[0])
-    dgiven = np.empty((*before.shape, 3 * UNITS), np.float32)
+    dgiven = np.empty((len(before), 3 * UNITS, before.shape[1]), np.float32)
     for t in range(len(before) - 1, -1, -1):
-        h, own, reset, stay, new = trace[t]
-        dh = (dh + dstates[t]) * goes_on[t, :, None]
-        dnew = dh * (1 - stay) * (1 - new * new)
-        dstay = dh * (h - new) * stay * (1 - stay)
-        dreset = dnew * own * reset * (1 - reset)
-        dgiven[t] = np.concatenate([dreset, dstay, dnew], 1)
-        down = np.concatenate([dreset, dstay, dnew * reset], 1)
-        back["u"] += h.T @ down
-        dh = dh * stay + down @ p["u"].T
-    order = np.argsort(before, axis=None)
+        h, own, reset, stay, new, moved = trace[t]
+        dh += dstates[t]
+        dh *= goes_on[t]
+        down = dgiven[t]
+        dreset, dstay, dnew = down[:UNITS], down[UNITS:2 * UNITS], down[2 * UNITS:]
+        kept = dh * stay
+        np.multiply(dh - kept, 1 - new * new, out=dnew)
+        np.multiply(kept * moved, 1 - stay, out=dstay)
+        through = dnew * reset
+        np.multiply(through * own, 1 - reset, out=dreset)
+        down = np.concatenate([down[:2 * UNITS], through])
+        back["u"] += h @ down.T
+        dh = p["u"] @ down
+        dh += kept
+    order = np.argsort(before.astype(np.uint16), axis=None, kind="stable")
     symbols, first = np.unique(before.ravel()[order], return_index=True)
-    back["x"][symbols] += np.add.reduceat(dgiven.reshape(-1, 3 * UNITS)[order], first)
+    back["x"][symbols] += np.add.reduceat(dgiven.transpose(0, 2, 1).reshape(-1, 3 * UNITS)[order], first)
 
 
 def _each_window(p: dict, symbols: np.ndarray, bounds: np.ndarray, width: int, length: int, keep: bool):
@@ -160,15 +184,15 @@ def _each_window(p: dict, symbols: np.ndarray, bounds: np.ndarray, width: int, l
     lanes = Lanes(bounds, width)
     starts = np.zeros(len(symbols) + 1, bool)
     starts[bounds[:-1]] = True
-    h, last = np.zeros((lanes.at.shape[1], UNITS), np.float32), np.zeros(lanes.at.shape[1], np.int64)
+    h, last = np.zeros((UNITS, lanes.at.shape[1]), np.float32), np.zeros(lanes.at.shape[1], np.int64)
     for first, end, k in lanes.windows(length):
         at = lanes.at[first:end, :k]
         now = np.where(at >= 0, symbols[at], 0)
         before = np.concatenate([last[None, :k], now[:-1]])
         goes_on = ((at >= 0) & ~starts[at]).astype(np.float32)
-        states, trace = _states(p, before, h[:k], goes_on, keep)
+        states, trace = _states(p, before, h[:, :k], goes_on, keep)
         h, last = states[-1], now[-1]
-        yield at, now, before, goes_on, states, trace
+        yield at, now, before, goes_on, states.transpose(0, 2, 1), trace
 
 
 def log_probabilities(flat: np.ndarray, symbols: np.ndarray, bounds: np.ndarray, width: int = 256) -> np.ndarray:
@@ -195,21 +219,25 @@ class Trainer:
             real = at >= 0
             gradient[:] = 0
             back = views(gradient)
-            dstates = np.zeros_like(states)
+            dstates = np.zeros(states.shape, np.float32)
             _, dstates[real] = _surprise(p, states[real], now[real], back)
-            _through_time(p, back, before, goes_on, trace, dstates)
+            _through_time(p, back, before, goes_on, trace, dstates.transpose(0, 2, 1).copy())
             # Where only the longest texts go on, the step is as small as their part of a window.
             self._step(gradient / real.sum(), real.sum() / (width * length))
 
     def _step(self, gradient: np.ndarray, part: float) -> None:
         self.steps += 1
-        self.mean += 0.1 * (gradient - self.mean)
-        gradient *= gradient
-        gradient -= self.square
-        gradient *= 0.01
-        self.square += gradient
-        np.sqrt(self.square, out=gradient)
-        gradient += 1e-6
-        np.divide(self.mean, gradient, out=gradient)
-        gradient *= part * self.rate * np.sqrt(1 - 0.99 ** self.steps) / (1 - 0.9 ** self.steps)
-        self.flat -= gradient
+        rate = part * self.rate * np.sqrt(1 - 0.99 ** self.steps) / (1 - 0.9 ** self.steps)
+        # Stretches of the weights that stay in the processor's cache.
+        for a in range(0, len(gradient), WEIGHTS_AT_ONCE):
+            g, mean, square, flat = (x[a:a + WEIGHTS_AT_ONCE] for x in (gradient, self.mean, self.square, self.flat))
+            mean += 0.1 * (g - mean)
+            g *= g
+            g -= square
+            g *= 0.01
+            square += g
+            np.sqrt(square, out=g)
+            g += 1e-6
+            np.divide(mean, g, out=g)
+            g *= rate
+            flat -= g

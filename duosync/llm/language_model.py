@@ -9,9 +9,10 @@ words included.
 Frequent words are looked up in a table of bounded size that every task has.  What it lacks, a small
 part of all tokens, is asked of the full table in one join.
 
-The network is fitted by several trainers at once, each on texts of its own, whose weights are
-averaged after every round.  Their number grows with the square root of the corpus: each round reads
-about ``TOKENS_PER_TRAINER`` tokens for each of them, or the whole corpus if it is smaller.
+The network is fitted to all training texts by several trainers at once, each on texts of its own,
+whose weights are averaged after every round.  Their number grows with the square root of the corpus.
+The rounds share out the texts; where that leaves a trainer less than ``TOKENS_PER_TRAINER`` tokens a
+round, rounds read texts again.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ END = 0
 KNOWN_WORDS = 1 << 18
 TOKENS_AT_ONCE = 2_000_000
 TOKENS_PER_TRAINER = 1 << 16
+TOKENS_PER_LANE = 3600
 ROUNDS = 4
 RATE = 0.02
 _LOWER = np.arange(256)
@@ -159,7 +161,9 @@ def _training(known: Vocabulary, weights: np.ndarray, rate: float):
     def train(group: pa.Table) -> pa.Table:
         trainer, powers, size = network.Trainer(weights, rate), Powers(), 0
         for texts in tokens_of(group.column("text").combine_chunks(), powers):
-            trainer.read(known.find(texts.tokens)[1], texts.bounds)
+            # With more to read, steps are taken over more texts at once rather than more often.
+            width = min(256, max(32, len(texts.tokens) // TOKENS_PER_LANE))
+            trainer.read(known.find(texts.tokens)[1], texts.bounds, width)
             size += len(texts.tokens)
         return pa.table({"trainer": group.column("trainer")[:1], "size": [size],
                          "weights": pa.array([trainer.flat.tobytes()], pa.binary())})
@@ -167,15 +171,15 @@ def _training(known: Vocabulary, weights: np.ndarray, rate: float):
 
 
 def trained_network(texts: DataFrame, known: Vocabulary) -> np.ndarray:
-    """Weights fitted to the next tokens of ``texts`` (``doc_id, text``)."""
+    """Weights fitted to the next tokens of all ``texts`` (``doc_id, text``)."""
     weights = network.untrained(known.shares())
     trainers = math.ceil(math.sqrt(known.n_tokens / (4 * TOKENS_PER_TRAINER)))
-    part = trainers * TOKENS_PER_TRAINER / max(1, known.n_tokens)
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("round")), 33) / F.lit(float(1 << 31))
+    part = max(1 / ROUNDS, trainers * TOKENS_PER_TRAINER / max(1, known.n_tokens))
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit("round")), 33) / F.lit(float(1 << 31))
     for n in range(ROUNDS if trainers else 0):
-        # Each round begins elsewhere among the texts, so rounds share few as long as there are enough.
-        chosen = texts.where(F.pmod(draw + n * 0.618, F.lit(1.0)) < part).select(
-            F.pmod(F.xxhash64("doc_id", F.lit(n)), F.lit(trainers)).cast("int").alias("trainer"), "text")
+        # Each round begins where the one before would end if it read no text again.
+        chosen = texts.where(F.pmod(draw + n / ROUNDS, F.lit(1.0)) < part).select(
+            F.pmod(F.xxhash64("doc_id", "text", F.lit(n)), F.lit(trainers)).cast("int").alias("trainer"), "text")
         trained = cut_lineage(chosen.groupBy("trainer").applyInArrow(
             _training(known, weights, RATE / (n + 1)), "trainer int, size long, weights binary"))
         if not trained.isEmpty():

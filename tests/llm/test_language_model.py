@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duosync.llm import gated_network as network
+from duosync.llm import language_model
 from duosync.llm.language_model import Vocabulary, score_texts, tokens_of, vocabulary_of
 from duosync.llm.word_hashes import Powers
 
@@ -54,6 +55,19 @@ def test_context_makes_held_out_texts_likelier(spark):
     assert sum(r["score"] - r["base_score"] for r in rows) / sum(r["n_tokens"] for r in rows) > 0.2
 
 
+def test_the_network_is_fitted_to_every_training_text(spark, monkeypatch):
+    read, mean = [], language_model._mean_weights
+
+    def recorded(trained, trainers):
+        read.append(trained.agg(F.sum("size")).first()[0])
+        return mean(trained, trainers)
+
+    monkeypatch.setattr(language_model, "TOKENS_PER_TRAINER", 64)
+    monkeypatch.setattr(language_model, "_mean_weights", recorded)
+    first = score_texts(table(spark, two_languages(4, 300)), F.col("doc_id") % 7 != 2).first()
+    assert len(read) == language_model.ROUNDS and sum(read) == first["train_tokens"]
+
+
 def test_nothing_to_learn_from_and_no_texts(spark):
     rows = score_texts(table(spark, ["a b", None]), F.lit(None)).collect()
     assert [(r["n_known"], r["train_tokens"], r["base_score"]) for r in rows] == [(0, 0, 0.0)] * 2
