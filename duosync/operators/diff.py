@@ -10,11 +10,14 @@ by two different rows on one side.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duosync.functions.canonical import comparison_hashes
+from duosync.functions.dealing import dealt_out
 from duosync.operators.fingerprint import SyncSpec
 from duosync.policy import (
     CONFLICT, CONFLICT_CANDIDATE, DIRECTION_FORCED, INSERT_TO_A, INSERT_TO_B,
@@ -92,6 +95,29 @@ def table_diff(a: DataFrame, b: DataFrame, spec: SyncSpec, keep_repeats: bool =
     return classify(key_states(a, b, spec, hashes), spec.key, keep_repeats)
 
 
+def lob_only_changes(a: DataFrame, b: DataFrame, spec: SyncSpec) -> DataFrame:
+    """Keys on both sides whose rows differ in large objects and in nothing else.
+
+    ``lob_chars_a`` and ``lob_chars_b`` are the sizes of each side's large objects, the largest where
+    a side holds a key with several rows.  Texts are hashed and measured where they are read: only
+    numbers are shuffled, and nothing is joined.
+    """
+    def numbers(df: DataFrame, side: str) -> DataFrame:
+        plain, lobs = comparison_hashes(df, spec.plain_columns), comparison_hashes(df, spec.lobs, spec.lobs)
+        chars = sum((F.coalesce(F.length(c), F.lit(0)) for c in spec.lobs), F.lit(0)).cast("bigint")
+        return df.select(*spec.key, *(h.alias(f"__{n}") for n, h in zip(("p1", "p2", "l1", "l2"), (*plain, *lobs))),
+                         chars.alias(f"lob_chars_{side}"))
+
+    def varies(*hashes: str) -> Column:
+        return reduce(or_, (F.min(h) != F.max(h) for h in hashes))
+
+    rows = dealt_out(numbers(a, "a").unionByName(numbers(b, "b"), allowMissingColumns=True))
+    sizes = [F.max(c).alias(c) for c in ("lob_chars_a", "lob_chars_b")]
+    return (rows.groupBy(*spec.key).agg(*sizes, varies("__p1", "__p2").alias("__plain"), varies("__l1", "__l2").alias("__lobs"))
+            .filter(F.col("lob_chars_a").isNotNull() & F.col("lob_chars_b").isNotNull() & ~F.col("__plain") & F.col("__lobs"))
+            .drop("__plain", "__lobs"))
+
+
 def direction_filter(diff: DataFrame, direction: str) -> DataFrame:
     """A_TO_B drops INSERT_TO_A, B_TO_A drops INSERT_TO_B, BIDIRECTIONAL keeps both.
 

@@ -16,9 +16,9 @@ from duosync.operators.apply import (
     apply_inserts, apply_updates, apply_upsert, change_set, conflict_log, pk_display,
 )
 from duosync.operators.diff import (
-    counter_columns, plan_table, resolution, resolve_conflicts, sync_counters, table_diff,
+    counter_columns, lob_only_changes, plan_table, resolution, resolve_conflicts, sync_counters, table_diff,
 )
-from duosync.operators.fingerprint import SyncSpec, canonicalize, key_fingerprints, row_fingerprints
+from duosync.operators.fingerprint import canonicalize, key_fingerprints, row_fingerprints
 from duosync.plans.context import BUSINESS_TABLES, table_context
 from duosync.policy import (
     CONFLICT_CANDIDATE, INSERT_TO_A, INSERT_TO_B, MODES, UPDATE_TO_A, UPDATE_TO_B,
@@ -211,26 +211,10 @@ def drift_by_column(spark: SparkSession, root: str) -> DataFrame:
 
 def lob_only_account_changes(spark: SparkSession, root: str) -> DataFrame:
     """Accounts whose copies differ only in their large notes text, with the
-    text size on each side: the traffic a sync spends on large objects alone.
-
-    Keys that differ at all come from the full diff; keys that also differ
-    outside the large objects come from the diff without them; the rest
-    differ in large objects only.
-    """
+    text size on each side: the traffic a sync spends on large objects alone."""
     ctx = table_context(spark, root, "ACCOUNT")
-    key = list(ctx.spec.key)
-    lob = {c.upper() for c in ctx.spec.lobs}
-    plain = SyncSpec(ctx.spec.table_name, ctx.spec.key,
-                     tuple(c for c in ctx.spec.columns if c.upper() not in lob), ())
-    differing = table_diff(ctx.a, ctx.b, ctx.spec).filter(F.col("diff_type") == CONFLICT_CANDIDATE).select(*key)
-    only_lob = differing.join(table_diff(ctx.a, ctx.b, plain).select(*key), key, "left_anti")
-
-    def sizes(df: DataFrame, side: str) -> DataFrame:
-        chars = sum((F.coalesce(F.length(c), F.lit(0)) for c in ctx.spec.lobs), F.lit(0))
-        return (df.join(only_lob, key, "left_semi").select(*key, chars.cast("bigint").alias(f"lob_chars_{side}"))
-                .dropDuplicates(key))
-
-    return only_lob.join(sizes(ctx.a, "a"), key, "left").join(sizes(ctx.b, "b"), key, "left")
+    return lob_only_changes(ctx.a, ctx.b, ctx.spec)
+
 
 # Reference SQL (DuckDB dialect, tables registered as views under their file
 # names) stating what the jobs above return.

@@ -1,5 +1,6 @@
 import pytest
 
+from duosync.operators.diff import lob_only_changes
 from duosync.operators.drift import drift_by_column
 from duosync.operators.fingerprint import SyncSpec
 from duosync.plans import compare as c
@@ -61,3 +62,11 @@ def test_kinds_of_drift(spark):
     for x, y in ((one, other), (other, one)):
         assert {tuple(r) for r in drift_by_column(x, y, spec).collect()} == {
             ("V", "EMPTY", 1, 1), ("V", "NULL", 1, 1), ("V", "SPACE", 1, 1), ("V", "CASE", 1, 1), ("V", "VALUE", 3, 2), ("N", "VALUE", 1, 0)}
+
+
+def test_keys_that_differ_in_large_objects_alone(spark):
+    a = [(1, "x", "long"), (2, "x", "same"), (3, "x", None), (4, "x", "n"), (5, "x", "n"), (6, "r", "t"), (6, "r", "t"), (7, None, "")]
+    b = [(1, "x", "longer"), (2, "x", "same"), (3, "x", "new"), (4, "y", "m"), (8, "x", "n"), (6, "r", "tt"), (7, None, None)]
+    rows = [spark.createDataFrame(side, "id long, name string, notes string") for side in (a, b)]
+    found = lob_only_changes(*rows, SyncSpec("T", ("id",), ("name", "notes"), ("notes",)))
+    assert sorted(map(tuple, found.select("id", "lob_chars_a", "lob_chars_b").collect())) == [(1, 4, 6), (3, 0, 3), (6, 1, 2), (7, 0, 0)]

@@ -80,3 +80,11 @@ def test_small_measured_change_set_is_broadcast_into_the_target(spark):
     text = plan_text(new_b)
     assert "BroadcastHashJoin LeftOuter BuildRight" in text
     assert not re.findall(r"^\(\d+\) Exchange", text, re.M)
+
+
+def test_sizes_of_large_texts_are_compared_without_moving_the_texts(spark):
+    import re
+    text = plan_text(compare.lob_only_account_changes(spark, store("sf0.001")))
+    moved = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", text, re.M)
+    assert moved and all("notes" not in columns for columns in moved)
+    assert "Join" not in text
