@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from duosync.operators import graph
 from duosync.plans import graph as g
+from duosync.session import cut_small
 from tests.conftest import assert_same, duck, store
 
 CASES = [
@@ -99,3 +100,8 @@ def test_cycles_are_told_from_what_hangs_on_them(spark):
         got = graph.strongly_connected(_edges(spark, edges)).collect()
         assert len(got) == len(want) and {r.table_name: r.cycle for r in got} == want
     assert graph.strongly_connected(_edges(spark, [("A", "B"), ("B", "C")])).count() == 0
+
+
+def test_small_checkpoints_keep_no_empty_partitions(spark):
+    kept = cut_small(spark.range(100).groupBy(F.col("id") % 50).count())
+    assert kept.rdd.getNumPartitions() == 1 and kept.count() == 50
